@@ -1,0 +1,7 @@
+"""DuckDB statements that state some results independently of the Spark jobs.
+
+Tables are the landed inputs registered as views under their own names.
+These statements compute from the base columns and are used to test the jobs.
+"""
+
+STATEMENTS: dict[str, str] = {}
