@@ -49,7 +49,7 @@ USER_SCHEMA = T.StructType([
     T.StructField("username", T.StringType()),
 ])
 
-ENVELOPE = ["partition", "offset", "msg_time"]
+ENVELOPE = ["topic", "partition", "offset", "msg_time"]
 
 
 def message_text(value: Column) -> Column:

@@ -8,6 +8,7 @@ age text is readable.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,27 +30,28 @@ POST_FIELDS = ["symbol", "title", "url", "content", "time", "source"]
 DEFAULT_POST_LIMIT = 1
 
 
-def _row_id():
-    """Stable identity of a stored page row: a hash of its file and row index."""
-    return F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-
-
 def crawls(index_pages: DataFrame) -> DataFrame:
-    """Index pages with a stable ``crawl_id``; identical stored rows stay separate crawls."""
-    return index_pages.select(_row_id().alias("crawl_id"), "symbol", "url", "fetched_at", "html")
+    """Index pages with a ``crawl_id``; identical stored rows stay separate crawls.
+
+    The id is the page row's file and row index when the input is a file scan,
+    otherwise its position in the scan; either is stable for a given input.
+    """
+    try:
+        rid = index_pages.select(F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("crawl_id"),
+                                 "symbol", "url", "fetched_at", "html")
+    except AnalysisException:
+        rid = index_pages.select(F.monotonically_increasing_id().alias("crawl_id"), "symbol", "url", "fetched_at", "html")
+    return rid
 
 
 def crawl_links(crawl_rows: DataFrame) -> DataFrame:
-    """(crawl_id, pos, link) for every followed link of every crawl."""
-    return crawl_rows.select("crawl_id", "url", "html").mapInPandas(index_links_batches, INDEX_LINK_SCHEMA)
+    """(crawl_id, symbol, page_url, fetched_at, pos, link) for every followed link of every crawl."""
+    return crawl_rows.mapInPandas(index_links_batches, INDEX_LINK_SCHEMA)
 
 
 def news_links(index_pages: DataFrame) -> DataFrame:
     """Followed article links of each stored index page, in document order, made absolute."""
-    c = crawls(index_pages)
-    links = crawl_links(c)
-    return (links.join(c.select("crawl_id", "symbol", F.col("url").alias("page_url"), "fetched_at"), "crawl_id")
-            .select("symbol", "page_url", "fetched_at", "pos", "link"))
+    return crawl_links(crawls(index_pages)).select("symbol", "page_url", "fetched_at", "pos", "link")
 
 
 def _with_time(fields: DataFrame) -> DataFrame:
@@ -69,9 +71,8 @@ def articles(article_pages: DataFrame) -> DataFrame:
     The HTML is parsed once per page; the page text never leaves the task that
     parsed it.
     """
-    pages = article_pages.select(_row_id().alias("article_id"), "url", "fetched_at", "html")
-    extracted = pages.select("article_id", "html").mapInPandas(article_batches, ARTICLE_SCHEMA)
-    joined = pages.select("article_id", "url", "fetched_at").join(extracted, "article_id")
+    pages = article_pages.select(F.xxhash64("url", "fetched_at", "html").alias("article_id"), "url", "fetched_at", "html")
+    joined = pages.mapInPandas(article_batches, ARTICLE_SCHEMA)
     return _with_time(joined).withColumn(
         "fields_ok", F.col("title").isNotNull() & F.col("age").isNotNull() & F.col("source").isNotNull())
 
@@ -104,10 +105,8 @@ def post_records(index_pages: DataFrame, article_pages: DataFrame) -> DataFrame:
     crawl time (an as-of join on the URL).  A link fails when there is no such
     fetch or the article lacks a field or has an unreadable age.
     """
-    c = crawls(index_pages)
-    links = crawl_links(c).join(
-        c.select("crawl_id", F.col("symbol").alias("crawl_symbol"), F.col("fetched_at").alias("crawl_fetched_at")),
-        "crawl_id")
+    links = crawl_links(crawls(index_pages)).select(
+        "crawl_id", F.col("symbol").alias("crawl_symbol"), F.col("fetched_at").alias("crawl_fetched_at"), "pos", "link")
     art = articles(article_pages).select("url", "fetched_at", "article_id", "title", "source", "content", "time",
                                          (F.col("fields_ok") & F.col("time_ok")).alias("ok"))
     matched = asof_join(links, art.withColumnRenamed("url", "link"), key="link", left_time="crawl_fetched_at", right_time="fetched_at",

@@ -196,27 +196,33 @@ def parse_article(html: str | None) -> dict:
             "content": parser.content()}
 
 
-INDEX_LINK_SCHEMA = "crawl_id long, pos int, link string"
-ARTICLE_SCHEMA = "article_id long, title string, age string, source string, content string"
+INDEX_LINK_SCHEMA = "crawl_id long, symbol string, page_url string, fetched_at timestamp, pos int, link string"
+ARTICLE_SCHEMA = ("article_id long, url string, fetched_at timestamp, title string, age string, source string, "
+                  "content string")
 
 
 def index_links_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: (crawl_id, url, html) -> one row per followed link, with 1-based position."""
+    """mapInPandas body: one crawl per row -> one row per followed link, with its 1-based position."""
     for pdf in batches:
-        ids, positions, links = [], [], []
-        for crawl_id, url, html in zip(pdf["crawl_id"], pdf["url"], pdf["html"]):
+        picks, positions, links = [], [], []
+        for i, (url, html) in enumerate(zip(pdf["url"], pdf["html"])):
             for pos, href in enumerate(parse_index(html), start=1):
-                ids.append(crawl_id)
+                picks.append(i)
                 positions.append(pos)
                 links.append(None if href is None else urljoin(url, href))
-        yield pd.DataFrame({"crawl_id": pd.Series(ids, dtype="int64"), "pos": pd.Series(positions, dtype="int32"),
-                            "link": pd.Series(links, dtype="object")})
+        out = pdf.iloc[picks][["crawl_id", "symbol", "url", "fetched_at"]].reset_index(drop=True)
+        out = out.rename(columns={"url": "page_url"})
+        out["pos"] = pd.Series(positions, dtype="int32")
+        out["link"] = pd.Series(links, dtype="object")
+        yield out
 
 
 def article_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: (article_id, html) -> extracted title, age, source and content."""
+    """mapInPandas body: one stored page per row -> its extracted title, age, source and content."""
     for pdf in batches:
         rows = [parse_article(h) for h in pdf["html"]]
         out = pd.DataFrame(rows, columns=["title", "age", "source", "content"])
+        out.insert(0, "fetched_at", pdf["fetched_at"].to_numpy())
+        out.insert(0, "url", pdf["url"].to_numpy())
         out.insert(0, "article_id", pdf["article_id"].astype("int64").to_numpy())
         yield out

@@ -78,7 +78,7 @@ def refresh_coins(coins: DataFrame, refresh: DataFrame) -> DataFrame:
 def post_rows(decoded_posts: DataFrame) -> DataFrame:
     """One row per valid post message; repeated URLs and resent messages are separate posts."""
     return valid_posts(decoded_posts).select(
-        "partition", "offset", "msg_time", "url", "title", "content", F.col("time").alias("timestamp"),
+        "topic", "partition", "offset", "msg_time", "url", "title", "content", F.col("time").alias("timestamp"),
         F.col("source").alias("domain"), "symbol")
 
 
