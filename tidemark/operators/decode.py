@@ -58,10 +58,17 @@ def message_text(value: Column) -> Column:
 
 
 def _decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    """Envelope, raw text, the object-shape flag and the record fields.
+
+    ``from_json`` already yields all nulls for text that is not one JSON object
+    (arrays, scalars, truncated or empty text), so the record fields need no
+    separate shape test; ``is_object`` is only evaluated where a reject reason
+    is asked for.
+    """
     text = message_text(F.col("value"))
-    parsed = F.when(is_json_object(text), F.from_json(text, schema))
-    fields = [parsed.getField(f.name).alias(f.name) for f in schema.fields]
-    return messages.select(*ENVELOPE, text.alias("raw"), is_json_object(text).alias("is_object"), *fields)
+    parsed = messages.select(*ENVELOPE, text.alias("raw"), F.from_json(text, schema).alias("_record"))
+    fields = [F.col("_record").getField(f.name).alias(f.name) for f in schema.fields]
+    return parsed.select(*ENVELOPE, "raw", is_json_object(F.col("raw")).alias("is_object"), *fields)
 
 
 def decode_prices(messages: DataFrame) -> DataFrame:
@@ -84,17 +91,23 @@ def arrival() -> Column:
     return F.struct(F.col("msg_time"), F.col("partition"), F.col("offset"))
 
 
+def _first_failed(required: list[str], reasons: list[str]) -> Column:
+    """Null for records with every required field; else 'unparsable' or the first missing field's reason."""
+    complete = F.lit(True)
+    for c in required:
+        complete = complete & F.col(c).isNotNull()
+    reason = F.when(complete, F.lit(None).cast("string")).when(~F.col("is_object"), F.lit("unparsable"))
+    for c, r in zip(required, reasons):
+        reason = reason.when(F.col(c).isNull(), F.lit(r))
+    return reason
+
+
 def price_reject_reason() -> Column:
-    return (F.when(~F.col("is_object"), F.lit("unparsable"))
-            .when(F.col("symbol").isNull(), F.lit("missing_symbol"))
-            .when(F.col("timestamp").isNull(), F.lit("missing_timestamp")))
+    return _first_failed(["symbol", "timestamp"], ["missing_symbol", "missing_timestamp"])
 
 
 def post_reject_reason() -> Column:
-    return (F.when(~F.col("is_object"), F.lit("unparsable"))
-            .when(F.col("url").isNull(), F.lit("missing_url"))
-            .when(F.col("source").isNull(), F.lit("missing_source"))
-            .when(F.col("symbol").isNull(), F.lit("missing_symbol")))
+    return _first_failed(["url", "source", "symbol"], ["missing_url", "missing_source", "missing_symbol"])
 
 
 def user_shape_reason() -> Column:
@@ -115,9 +128,8 @@ def rejects(flagged: DataFrame) -> DataFrame:
 
 
 def valid_prices(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("is_object") & F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
+    return decoded.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
 
 
 def valid_posts(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("is_object") & F.col("url").isNotNull()
-                         & F.col("source").isNotNull() & F.col("symbol").isNotNull())
+    return decoded.where(F.col("url").isNotNull() & F.col("source").isNotNull() & F.col("symbol").isNotNull())
