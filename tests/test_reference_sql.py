@@ -1,0 +1,38 @@
+"""The Spark jobs against independent DuckDB statements of the same results."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from tidemark.plans import jobs
+from tidemark.plans.reference_sql import STATEMENTS
+from tidemark.sources.tables import TABLE_NAMES
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+@pytest.fixture(scope="module")
+def duck(medium):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(medium, name + '.parquet')}')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_equals_statement(spark, medium, duck, name):
+    df = getattr(jobs, name)(spark, medium)
+    rel = duck.sql(STATEMENTS[name])
+    assert [c.lower() for c in rel.columns] == df.columns
+    expected = sorted((tuple(_norm(v) for v in row) for row in rel.fetchall()), key=repr)
+    got = sorted((tuple(_norm(v) for v in row) for row in df.collect()), key=repr)
+    assert got == expected

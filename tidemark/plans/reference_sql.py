@@ -1,7 +1,121 @@
 """DuckDB statements that state some results independently of the Spark jobs.
 
-Tables are the landed inputs registered as views under their own names.
-These statements compute from the base columns and are used to test the jobs.
+The landed tables are registered as views under their own names.  The
+statements compute from the base columns with DuckDB's JSON functions, so they
+share no parsing code with the jobs; the tests compare the two.
 """
 
-STATEMENTS: dict[str, str] = {}
+# Valid price records: a JSON object with a text symbol and a readable time.
+_PRICE_RECORDS = """
+WITH m AS (
+  SELECT partition, "offset", msg_time, decode(value) AS v
+  FROM price_messages WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+), r AS (
+  SELECT partition, "offset", msg_time,
+         CASE WHEN json_type(v, '$.symbol') = 'VARCHAR' THEN json_extract_string(v, '$.symbol') END AS symbol,
+         try_cast(json_extract_string(v, '$.timestamp') AS TIMESTAMP) AS ts,
+         CASE WHEN json_type(v, '$.high') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(v, '$.high')::DOUBLE END AS high,
+         CASE WHEN json_type(v, '$.low') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(v, '$.low')::DOUBLE END AS low,
+         CASE WHEN json_type(v, '$.volume') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(v, '$.volume')::DOUBLE END AS volume,
+         CASE WHEN json_type(v, '$.close') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(v, '$.close')::DOUBLE END AS close
+  FROM m
+), valid AS (SELECT * FROM r WHERE symbol IS NOT NULL AND ts IS NOT NULL)
+"""
+
+_PRICE_TABLE = _PRICE_RECORDS + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY msg_time, partition, "offset") AS rn FROM valid
+), price AS (
+  SELECT symbol, ts AS "timestamp", high, low, volume, close AS price FROM ranked WHERE rn = 1
+)
+"""
+
+_POST_TABLE = """
+WITH m AS (
+  SELECT partition, "offset", msg_time, decode(value) AS v
+  FROM post_messages WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+), r AS (
+  SELECT partition, "offset", msg_time,
+         CASE WHEN json_type(v, '$.url') = 'VARCHAR' THEN json_extract_string(v, '$.url') END AS url,
+         CASE WHEN json_type(v, '$.title') = 'VARCHAR' THEN json_extract_string(v, '$.title') END AS title,
+         CASE WHEN json_type(v, '$.content') = 'VARCHAR' THEN json_extract_string(v, '$.content') END AS content,
+         try_cast(json_extract_string(v, '$.time') AS TIMESTAMP) AS "timestamp",
+         CASE WHEN json_type(v, '$.source') = 'VARCHAR' THEN json_extract_string(v, '$.source') END AS domain,
+         CASE WHEN json_type(v, '$.symbol') = 'VARCHAR' THEN json_extract_string(v, '$.symbol') END AS symbol
+  FROM m
+), post AS (SELECT * FROM r WHERE url IS NOT NULL AND domain IS NOT NULL AND symbol IS NOT NULL)
+"""
+
+PRICE_TABLE = _PRICE_TABLE + "SELECT * FROM price"
+
+CANDLES_PER_COIN = _PRICE_TABLE + """
+SELECT symbol, count(*) AS n_candles, max(price) AS max_price FROM price GROUP BY symbol
+"""
+
+SEEN_SYMBOLS = _PRICE_RECORDS + """
+, firsts AS (
+  SELECT symbol, arg_min(partition, (msg_time, partition, "offset")) AS first_partition,
+         arg_min("offset", (msg_time, partition, "offset")) AS first_offset,
+         min((msg_time, partition, "offset")) AS first_arrival
+  FROM valid GROUP BY symbol
+)
+SELECT symbol, row_number() OVER (ORDER BY first_arrival) AS rank, first_partition, first_offset FROM firsts
+"""
+
+CANDLE_CONFLICTS = _PRICE_RECORDS + """
+SELECT symbol, ts AS "timestamp", count(*) AS n_messages, count(DISTINCT close) AS n_closes,
+       arg_min_null(close, (msg_time, partition, "offset")) AS kept_price,
+       arg_max_null(close, (msg_time, partition, "offset")) AS last_close
+FROM valid GROUP BY symbol, ts HAVING count(DISTINCT close) >= 2
+"""
+
+POST_TABLE = _POST_TABLE + """
+SELECT partition, "offset", url, title, content, "timestamp", domain, symbol FROM post
+"""
+
+NEWS_PER_COIN = _POST_TABLE + """
+SELECT symbol, count(*) AS n_posts, count(DISTINCT url) AS n_urls, count(DISTINCT domain) AS n_platforms,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM post GROUP BY symbol
+"""
+
+POSTS_PER_PLATFORM = _POST_TABLE + """
+SELECT domain, count(*) AS n_posts, count(DISTINCT symbol) AS n_coins, count(DISTINCT url) AS n_urls
+FROM post GROUP BY domain
+"""
+
+REPOSTED_URLS = _POST_TABLE + """
+SELECT url, count(*) AS n_posts, count(DISTINCT symbol) AS n_symbols, count(DISTINCT title) AS n_titles,
+       arg_min(partition, (msg_time, partition, "offset")) AS first_partition,
+       arg_min("offset", (msg_time, partition, "offset")) AS first_offset
+FROM post GROUP BY url HAVING count(*) >= 2
+"""
+
+CLEAN_MARKET_LIST = r"""
+SELECT DISTINCT regexp_replace(value, '^\s+|\s+$', '', 'g') AS pair FROM pair_list
+WHERE regexp_replace(value, '^\s+|\s+$', '', 'g') <> ''
+"""
+
+
+def _replay(table: str) -> str:
+    return f"""
+SELECT partition, "offset", row_number() OVER (PARTITION BY partition ORDER BY "offset") AS n,
+       CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS value
+FROM {table}
+"""
+
+
+STATEMENTS: dict[str, str] = {
+    "price_stream_load": PRICE_TABLE,
+    "coin_candle_summary": CANDLES_PER_COIN,
+    "seen_symbols": SEEN_SYMBOLS,
+    "candle_conflicts": CANDLE_CONFLICTS,
+    "post_stream_load": POST_TABLE,
+    "coin_news_counts": NEWS_PER_COIN,
+    "platform_post_counts": POSTS_PER_PLATFORM,
+    "post_url_reposts": REPOSTED_URLS,
+    "valid_pairs": CLEAN_MARKET_LIST,
+    "price_topic_replay": _replay("price_messages"),
+    "post_topic_replay": _replay("post_messages"),
+    "user_topic_replay": _replay("user_messages"),
+}
