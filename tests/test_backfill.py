@@ -6,6 +6,9 @@ COLUMNS = ["platform_name", "domain", "title", "url", "content", "timestamp", "n
            "circulating_supply"]
 
 
+# Export rows are made up for these tests; one carries a corrupted time on purpose.
+
+
 def _export(spark, rows):
     data = [(i + 1, *r) for i, r in enumerate(rows)]
     return spark.createDataFrame(data, "position bigint, " + ", ".join(f"{c} string" for c in COLUMNS))

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 from tidemark.operators import decode, warehouse
 
 
+# Messages, ids and names below are made up for these tests; some are corrupted on purpose.
+
+
 def _messages(spark, values, times=None):
     base = dt.datetime(2026, 1, 1)
     rows = [("t", 0, i, (times[i] if times else base + dt.timedelta(seconds=i)),

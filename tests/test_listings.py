@@ -5,6 +5,9 @@ from decimal import Decimal
 from tidemark.operators import listings, warehouse
 
 
+# Listings, including the provider error text, are made up for these tests.
+
+
 def _listing_responses(spark, bodies):
     return spark.createDataFrame(
         [(f"p{i}", i, "listings", dt.datetime(2026, 1, 1 + i), b) for i, b in enumerate(bodies)],

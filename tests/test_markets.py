@@ -29,6 +29,9 @@ def test_resolve_direct_then_inverse_keeping_order_and_duplicates(spark):
     assert [r["symbol"] for r in unresolved.orderBy("position").collect()] == ["CCC", "AAa"]
 
 
+# Response bodies and frames below are made up for these tests; some are corrupted on purpose.
+
+
 def _responses(spark, rows):
     return spark.createDataFrame(
         [(f"p{i}", i, key, dt.datetime(2026, 1, 1), body) for i, (key, body) in enumerate(rows)],

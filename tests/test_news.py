@@ -3,6 +3,7 @@ import datetime as dt
 from tidemark.operators import news
 from tidemark.operators.pages import parse_article, parse_index
 
+# Pages below are made up for these tests.
 INDEX = """<div class="news">
   <div class="news-row news-row-link"><a class="click-area" href="/news/1"></a></div>
   <div class="news-row news-row-reddit"><a class="click-area" href="/news/2"></a></div>

@@ -111,3 +111,24 @@ def test_bad_export_writes_nothing(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "warehouse"))
     assert not loaders.load_export_backfill(wh, warehouse.typed_export_rows(rows))
     assert wh.read("post").count() == 0 and wh.read("coin").count() == 0
+
+
+def test_snapshot_stream_emits_first_good_candle_per_target(spark, small, scratch):
+    from tidemark.operators import markets
+    from tidemark.streaming.jobs import run_snapshot_stream
+
+    inputs = Inputs(spark, small)
+    folder = os.path.join(scratch, "frames")
+    os.makedirs(folder)
+    frames = pq.read_table(os.path.join(small, "kline_frames.parquet")).sort_by("seq")
+    half = frames.num_rows // 2
+    pq.write_table(frames.slice(0, half), os.path.join(folder, "part-000.parquet"))
+    pq.write_table(frames.slice(half), os.path.join(folder, "part-001.parquet"))
+    schema = inputs.table("kline_frames").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(folder)
+    wh = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    run_snapshot_stream(stream, inputs.targets(), wh, os.path.join(scratch, "checkpoint"))
+    cols = ["session", "symbol", "payload_id"]
+    assert _rows(wh.read("snapshot_emitted"), cols) == _rows(
+        markets.kline_snapshot(inputs.table("kline_frames"), inputs.targets()), cols)
+    assert wh.read("price").count() > 0

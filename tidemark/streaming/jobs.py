@@ -42,3 +42,22 @@ def start_user_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, writer:
     def handler(batch_df: DataFrame, batch_id: int) -> None:
         loaders.load_user_batch(wh, batch_df, batch_name(writer, batch_id))
     return _start(stream, checkpoint, handler, available_now, f"{writer}_stream")
+
+
+def run_snapshot_stream(stream: DataFrame, targets: DataFrame, wh: Warehouse, checkpoint: str,
+                        writer: str = "snapshot", available_now: bool = True) -> bool:
+    """Socket frames -> first good candle per session and target coin, stopping once every session is complete.
+
+    Returns whether the snapshot completed.
+    """
+    state = {"complete": False}
+
+    def handler(batch_df: DataFrame, batch_id: int) -> None:
+        state["complete"] = loaders.load_snapshot_batch(wh, batch_df, targets, batch_name(writer, batch_id))
+
+    query = _start(stream, checkpoint, handler, available_now, f"{writer}_stream")
+    while query.isActive and not state["complete"]:
+        query.awaitTermination(5)
+    if query.isActive:
+        query.stop()
+    return state["complete"]

@@ -148,3 +148,37 @@ def load_export_backfill(wh: Warehouse, typed_rows: DataFrame, batch: str = "exp
     finally:
         rows.unpersist()
     return True
+
+
+def load_snapshot_batch(wh: Warehouse, frames: DataFrame, targets: DataFrame, batch: str) -> bool:
+    """One batch of socket frames: emit the first good candle per (session, target coin) not yet emitted.
+
+    Frames of sessions that already cover every target are ignored.  Emitted
+    candles go to the price table through the same first-arrival rule as the
+    price stream (arrival = fetch time, then frame order).  Returns True when
+    every session seen so far covers all targets, so the caller can stop.
+    """
+    from tidemark.functions.text import pair_to_symbol
+    from tidemark.operators import markets
+
+    emitted_before = wh.read("snapshot_emitted", exclude_batch=batch)
+    n_targets = targets.select(pair_to_symbol(F.col("pair")).alias("symbol")).distinct().agg(F.count(F.lit(1)).alias("n"))
+    done = (emitted_before.groupBy("session").agg(F.count_distinct("symbol").alias("k"))
+            .where(F.col("k") == n_targets.scalar()).select("session"))
+    good = markets.good_target_frames(frames, targets).join(done, "session", "left_anti")
+    firsts = first_per_key(good, ["session", "symbol"], ["seq"],
+                           ["payload_id", "timestamp", "high", "low", "volume", "price"])
+    new = firsts.join(emitted_before.select("session", "symbol"), ["session", "symbol"], "left_anti").persist()
+    try:
+        wh.write_batch("snapshot_emitted", new, batch)
+        candles = (new.join(frames.select("payload_id", "fetched_at").distinct(), "payload_id")
+                   .select("symbol", "timestamp", F.col("fetched_at").alias("msg_time"),
+                           F.lit(-1).alias("partition"), F.col("seq").alias("offset"),
+                           "high", "low", "volume", "price")
+                   .where(F.col("timestamp").isNotNull()))
+        ensure_coins(wh, candles.select("symbol").distinct(), batch)
+        store_prices(wh, candles, batch)
+    finally:
+        new.unpersist()
+    coverage = wh.read("snapshot_emitted").groupBy("session").agg(F.count_distinct("symbol").alias("k"))
+    return coverage.where(F.col("k") < n_targets.scalar()).limit(1).count() == 0
