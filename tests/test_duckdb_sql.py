@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from tidemark.plans import jobs
-from tidemark.plans.reference_sql import STATEMENTS
+from tidemark.plans.duckdb_sql import STATEMENTS
 from tidemark.sources.tables import TABLE_NAMES
 
 
