@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dimension_key(*natural: Column) -> Column:
-    """64-bit surrogate key of a dimension's natural key (coin symbol, platform domain)."""
-    return F.xxhash64(*natural)
+def dimension_key(natural: Column) -> Column:
+    """64-bit surrogate key of a dimension's natural key (coin symbol, platform domain); null stays null."""
+    return F.when(natural.isNotNull(), F.xxhash64(natural))
 
 
 def text_key(*parts: Column) -> Column:

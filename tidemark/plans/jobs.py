@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import analytics, decode, encode, listings, markets, news, profiles, replay, warehouse
+from tidemark.functions.keys import dimension_key
 from tidemark.plans.inputs import Inputs
 
 # ---- topics: decode, quarantine, replay --------------------------------------
@@ -360,3 +361,53 @@ def candle_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def post_url_reposts(spark: SparkSession, root: str) -> DataFrame:
     """URLs the post stream stored more than once."""
     return analytics.post_url_reposts(Inputs(spark, root).stored_posts())
+
+
+# ---- the warehouse tables after the export backfill and both streams ---------
+
+
+def _stream_platforms_after_backfill(inp: Inputs) -> DataFrame:
+    backfilled = warehouse.backfill_platforms(inp.valid_export_rows())
+    streamed = warehouse.first_platforms(inp.stored_posts()).select("domain", "platform_name")
+    return backfilled.unionByName(streamed.join(backfilled.select("domain"), "domain", "left_anti"))
+
+
+def warehouse_coin(spark: SparkSession, root: str) -> DataFrame:
+    """The coin table with its surrogate key, after the export backfill, both streams and the listing refresh."""
+    return warehouse.coin_table(coin_dimension_current(spark, root))
+
+
+def warehouse_platform(spark: SparkSession, root: str) -> DataFrame:
+    """The platform table: export domains first (first name wins), then sources the post stream adds."""
+    return warehouse.platform_table(_stream_platforms_after_backfill(Inputs(spark, root)))
+
+
+def warehouse_price(spark: SparkSession, root: str) -> DataFrame:
+    """The price table keyed by (coin_id, timestamp)."""
+    prices = Inputs(spark, root).stored_prices()
+    return prices.select(dimension_key(F.col("symbol")).alias("coin_id"), "timestamp", "high", "low", "volume", "price")
+
+
+def warehouse_post(spark: SparkSession, root: str) -> DataFrame:
+    """The post table: one post per exported URL, then one per valid post message."""
+    inp = Inputs(spark, root)
+    exported = warehouse.backfill_post_table(warehouse.backfill_posts(inp.valid_export_rows()))
+    streamed = inp.stored_posts().select(
+        warehouse.stream_post_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("post_id"),
+        dimension_key(F.col("domain")).alias("platform_id"), "title", "url", "content", "timestamp")
+    return exported.unionByName(streamed)
+
+
+def warehouse_post_coin(spark: SparkSession, root: str) -> DataFrame:
+    """The post-coin bridge: exported URL-coin pairs, then one link per valid post message."""
+    inp = Inputs(spark, root)
+    exported = warehouse.backfill_post_coin_table(warehouse.backfill_links(inp.valid_export_rows()))
+    streamed = inp.stored_posts().select(
+        warehouse.stream_post_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("post_id"),
+        dimension_key(F.col("symbol")).alias("coin_id"))
+    return exported.unionByName(streamed)
+
+
+def warehouse_created_users(spark: SparkSession, root: str) -> DataFrame:
+    """The created_users table."""
+    return user_stream_load(spark, root)

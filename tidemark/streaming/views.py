@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.keys import dimension_key
 from tidemark.operators.ordering import first_per_key
 from tidemark.operators.warehouse import USER_COLUMNS, refresh_coins
 from tidemark.streaming.store import Warehouse
@@ -25,7 +26,7 @@ def coins(wh: Warehouse) -> DataFrame:
                              ["name", "market_cap", "circulating_supply"])
     current = refresh_coins(inserted.select("symbol", "name", "market_cap", "circulating_supply"),
                             wh.read("coin_refresh"))
-    return current.select(F.xxhash64("symbol").alias("coin_id"), "name", "symbol", "market_cap", "circulating_supply")
+    return current.select(dimension_key(F.col("symbol")).alias("coin_id"), "name", "symbol", "market_cap", "circulating_supply")
 
 
 def platforms(wh: Warehouse) -> DataFrame:
