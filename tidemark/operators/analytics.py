@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.asof import asof_join
 from tidemark.operators.decode import valid_posts, valid_prices
-from tidemark.operators.ordering import first_per_key, last_per_key
+from tidemark.operators.ordering import first_per_key, last_per_key, rank_in_blocks
 
 ARRIVAL = ["msg_time", "partition", "offset"]
 
@@ -84,13 +84,14 @@ def post_url_reposts(posts: DataFrame) -> DataFrame:
 def seen_symbols(decoded_prices: DataFrame) -> DataFrame:
     """Distinct valid symbols in first-seen order.
 
-    The ranking window runs over one row per distinct symbol (the coin
-    dimension's size), after the per-symbol minimum was aggregated map-side.
+    First arrivals are aggregated map-side per symbol, then ranked by arrival in
+    blocks of one UTC day with a running count of earlier days, so no single
+    task ranks every symbol.
     """
     firsts = first_per_key(valid_prices(decoded_prices), ["symbol"], ARRIVAL, [])
-    rank = F.row_number().over(Window.orderBy(*ARRIVAL))
-    return firsts.select("symbol", rank.cast("bigint").alias("rank"),
-                         F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset"))
+    ranked = rank_in_blocks(firsts, [], F.to_date("msg_time"), ARRIVAL, "rank")
+    return ranked.select("symbol", "rank", F.col("partition").alias("first_partition"),
+                         F.col("offset").alias("first_offset"))
 
 
 def stream_symbols(decoded_prices: DataFrame, decoded_posts: DataFrame) -> DataFrame:

@@ -45,18 +45,27 @@ def flag_first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             .drop("_first_order"))
 
 
-def rank_in_group(df: DataFrame, group: str, order: str, name: str = "n", block: int = 1 << 20) -> DataFrame:
-    """Exact 1-based rank of ``order`` (unique within ``group``) without sending a whole group to one task.
-
-    Rows are cut into blocks of ``order // block``; each block is ranked by its
-    own window, and the row counts of earlier blocks (one row per block) are
-    added from a running sum over the small per-block table.
+def rank_in_blocks(df: DataFrame, groups: Sequence[str], block, order: Sequence[str], name: str = "n") -> DataFrame:
+    """Exact 1-based rank of rows by ``order`` within ``groups``, without sending a whole group to one task.
+
+    ``block`` is a column expression that never decreases along ``order`` (such
+    as the day of a time, or an offset divided by a block size).  Each
+    (group, block) is ranked by its own window, and the row counts of earlier
+    blocks (one row per block) are added from a running sum over that small
+    per-block table.
     """
-    blocked = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
-    counts = blocked.groupBy(group, "_blk").agg(F.count(F.lit(1)).alias("_cnt"))
+    blocked = df.withColumn("_blk", block)
+    keys = [*groups, "_blk"]
+    counts = blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_blk") if not groups else Window.partitionBy(*groups).orderBy("_blk")
     starts = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(
-        Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_cnt")
-    within = F.row_number().over(Window.partitionBy(group, "_blk").orderBy(order))
-    return (blocked.withColumn("_in", within).join(starts, [group, "_blk"])
+        before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_cnt")
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return (blocked.withColumn("_in", within).join(starts, keys)
             .withColumn(name, (F.col("_before") + F.col("_in")).cast("bigint"))
             .drop("_blk", "_in", "_before"))
+
+
+def rank_in_group(df: DataFrame, group: str, order: str, name: str = "n", block: int = 1 << 20) -> DataFrame:
+    """Exact 1-based rank of a numeric ``order`` (unique within ``group``), in blocks of ``block`` values."""
+    return rank_in_blocks(df, [group], F.floor(F.col(order) / F.lit(block)), [order], name)
