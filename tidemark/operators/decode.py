@@ -66,9 +66,12 @@ def _decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
     is asked for.
     """
     text = message_text(F.col("value"))
-    parsed = messages.select(*ENVELOPE, text.alias("raw"), F.from_json(text, schema).alias("_record"))
-    fields = [F.col("_record").getField(f.name).alias(f.name) for f in schema.fields]
-    return parsed.select(*ENVELOPE, "raw", is_json_object(F.col("raw")).alias("is_object"), *fields)
+    # ``inline`` expands the one parsed record into columns.  Filters on those
+    # columns stay above it, so each message is parsed exactly once even when
+    # a later filter asks for valid records only.
+    parsed = messages.select(*ENVELOPE, text.alias("raw"), F.inline(F.array(F.from_json(text, schema))))
+    return parsed.select(*ENVELOPE, "raw", is_json_object(F.col("raw")).alias("is_object"),
+                         *[f.name for f in schema.fields])
 
 
 def decode_prices(messages: DataFrame) -> DataFrame:
