@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,12 @@ def json_kind(text: Column) -> Column:
             .when(first == "{", F.lit("object"))
             .when(first == "[", F.lit("array"))
             .otherwise(F.lit("scalar")))
+
+
+def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``parsed`` (a ``from_json`` result) as column ``name``, evaluated once per row.
+
+    The value is expanded with ``inline``, which filters on it cannot be pushed
+    below, so a later filter never makes Spark parse the text a second time.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))

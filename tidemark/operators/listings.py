@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.json import with_parsed
 from tidemark.operators.ordering import last_per_key
 from tidemark.sources.tables import once_per_payload
 
@@ -34,8 +35,8 @@ LISTING_COLUMNS = ["payload_id", "seq", "pos", "name", "symbol", "market_cap", "
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    return once_per_payload(responses).select(
-        "payload_id", "seq", "fetched_at", F.from_json("body", LISTING_BODY).alias("doc"))
+    rows = once_per_payload(responses).select("payload_id", "seq", "fetched_at", "body")
+    return with_parsed(rows, F.from_json("body", LISTING_BODY), "doc").drop("body")
 
 
 def flatten_listings(responses: DataFrame) -> DataFrame:

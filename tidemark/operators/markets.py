@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json import json_kind
+from tidemark.functions.json import json_kind, with_parsed
 from tidemark.functions.text import pair_to_symbol, strip_whitespace
 from tidemark.functions.time import millis_text_to_second
 from tidemark.operators.ordering import first_per_key, last_per_key
@@ -81,16 +81,22 @@ CANDLE_BODY = T.ArrayType(T.ArrayType(T.StringType()))
 
 
 def _candle_parts(responses: DataFrame) -> DataFrame:
+    """One row per response with its first candle, or the reason it has none.
+
+    The body is parsed once; the shape test that names a failure only runs for
+    bodies without a usable candle.
+    """
     body = F.col("body")
-    parsed = F.from_json(body, CANDLE_BODY)
-    kind = json_kind(body)
+    rows = with_parsed(once_per_payload(responses), F.from_json(body, CANDLE_BODY), "_candles")
+    parsed = F.col("_candles")
     first = F.get(parsed, 0)
-    reason = (F.when(kind.isNull(), F.lit("unparsable"))
+    kind = json_kind(body)
+    reason = (F.when(first.isNotNull() & (F.size(first) >= 6), F.lit(None).cast("string"))
+              .when(kind.isNull(), F.lit("unparsable"))
               .when(kind == "object", F.lit("error"))
-              .when((kind == "array") & (F.size(parsed) == 0), F.lit("empty"))
-              .when((kind != "array") | first.isNull() | (F.size(first) < 6), F.lit("not_candle")))
-    return once_per_payload(responses).select("payload_id", "seq", "request_key", "fetched_at",
-                                              reason.alias("reason"), first.alias("candle"))
+              .when((kind == "array") & (F.coalesce(F.size(parsed), F.lit(-1)) == 0), F.lit("empty"))
+              .otherwise(F.lit("not_candle")))
+    return rows.select("payload_id", "seq", "request_key", "fetched_at", reason.alias("reason"), first.alias("candle"))
 
 
 def candle_records(responses: DataFrame) -> DataFrame:
@@ -127,41 +133,33 @@ def latest_candle(responses: DataFrame) -> DataFrame:
 
 # ---- socket frames ------------------------------------------------------------
 
-# Only the kline fields used are declared; 't' (open time) and 'T' (close time)
-# are different keys and declaring both would make field access ambiguous.
+# The kline object is read as a map from field name to text: map keys are
+# case-sensitive, so 't' (open time) and 'T' (close time) stay distinct, and an
+# empty or non-object 'k' gives an empty or null map.
 FRAME_BODY = T.StructType([T.StructField("data", T.StructType([
-    T.StructField("k", T.StructType([
-        T.StructField("s", T.StringType()),
-        T.StructField("t", T.StringType()),
-        T.StructField("h", T.StringType()),
-        T.StructField("l", T.StringType()),
-        T.StructField("v", T.StringType()),
-        T.StructField("c", T.StringType()),
-    ])),
+    T.StructField("k", T.MapType(T.StringType(), T.StringType())),
 ]))])
 
 
-def _kline_present(body) -> F.Column:
-    """data.k is a non-empty JSON object."""
-    k_text = F.get_json_object(body, "$.data.k")
-    return F.coalesce(F.size(F.json_object_keys(k_text)) > 0, F.lit(False))
-
-
 def socket_candles(frames: DataFrame) -> DataFrame:
     """Frames that carry a candle, decoded to market, symbol, time, high, low, volume and price (no open)."""
-    body = F.col("body")
-    k = F.from_json(body, FRAME_BODY).getField("data").getField("k")
-    return (once_per_payload(frames)
-            .where(_kline_present(body))
+    k_map = F.from_json(F.col("body"), FRAME_BODY).getField("data").getField("k")
+    rows = with_parsed(once_per_payload(frames), k_map, "_k")
+    k = F.col("_k")
+
+    def field(name):
+        return F.try_element_at(k, F.lit(name))
+
+    return (rows.where(F.coalesce(F.size(k), F.lit(0)) > 0)
             .select("payload_id", F.col("request_key").alias("session"), "seq",
-                    k.getField("s").alias("market"),
-                    pair_to_symbol(k.getField("s")).alias("symbol"),
-                    millis_text_to_second(k.getField("t")).alias("timestamp"),
-                    k.getField("h").try_cast("double").alias("high"),
-                    k.getField("l").try_cast("double").alias("low"),
-                    k.getField("v").try_cast("double").alias("volume"),
-                    k.getField("c").try_cast("double").alias("price"),
-                    k.getField("t").alias("_t"), k.getField("c").alias("_c")))
+                    field("s").alias("market"),
+                    pair_to_symbol(field("s")).alias("symbol"),
+                    millis_text_to_second(field("t")).alias("timestamp"),
+                    field("h").try_cast("double").alias("high"),
+                    field("l").try_cast("double").alias("low"),
+                    field("v").try_cast("double").alias("volume"),
+                    field("c").try_cast("double").alias("price"),
+                    field("t").alias("_t"), field("c").alias("_c")))
 
 
 def good_target_frames(frames: DataFrame, targets: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json import json_kind
+from tidemark.functions.json import json_kind, with_parsed
 from tidemark.functions.keys import uuid_from
 from tidemark.sources.tables import once_per_payload
 
@@ -36,13 +36,14 @@ USER_RECORD_COLUMNS = ["id", "first_name", "last_name", "gender", "address", "po
 
 def _parts(responses: DataFrame) -> DataFrame:
     body = F.col("body")
-    results = F.from_json(body, PROFILE_BODY).getField("results")
+    rows = with_parsed(once_per_payload(responses), F.from_json(body, PROFILE_BODY).getField("results"), "_results")
+    results = F.col("_results")
     kind = json_kind(body)
-    reason = (F.when(kind.isNull(), F.lit("unparsable"))
+    reason = (F.when(F.coalesce(F.size(results), F.lit(-1)) > 0, F.lit(None).cast("string"))
+              .when(kind.isNull(), F.lit("unparsable"))
               .when(results.isNull(), F.lit("error"))
-              .when(F.size(results) == 0, F.lit("empty")))
-    return once_per_payload(responses).select("payload_id", "seq", "fetched_at", reason.alias("reason"),
-                                              F.get(results, 0).alias("u"))
+              .otherwise(F.lit("empty")))
+    return rows.select("payload_id", "seq", "fetched_at", reason.alias("reason"), F.get(results, 0).alias("u"))
 
 
 def profile_sweep(responses: DataFrame) -> DataFrame:
