@@ -86,3 +86,26 @@ def test_symbol_collisions_in_catalog_order(spark):
     rows = markets.symbol_collisions(cat).collect()
     assert [(r["symbol"], r["n_rows"], r["coin_ids"], r["names"]) for r in rows] == [
         ("MNT", 2, [10, 12], ["Mantle", "Mynt"])]
+
+
+def test_responses_landed_twice_yield_once(spark):
+    from tidemark.operators import listings, profiles
+
+    candle = '[[1732096800999,"1","3","0.5","2","9"]]'
+    rows = [("p0", 0, "AAAUSDT", dt.datetime(2026, 1, 1), candle)] * 2 + [
+        ("p1", 1, "AAAUSDT", dt.datetime(2026, 1, 1), "[]")] * 2
+    resp = spark.createDataFrame(rows, "payload_id string, seq bigint, request_key string, fetched_at timestamp, body string")
+    assert markets.candle_sweep(resp).count() == 1
+    assert markets.candle_rejects(resp).count() == 1
+    assert markets.latest_candle(resp).count() == 1
+    frames = spark.createDataFrame([("f0", 0, "ws-1", dt.datetime(2026, 1, 1), _frame("AAAUSDT", 1767226200000))] * 2,
+                                   "payload_id string, seq bigint, request_key string, fetched_at timestamp, body string")
+    assert markets.socket_candles(frames).count() == 1
+    listing = '{"data": [{"name": "A", "symbol": "AAA", "quote": {"USD": {"market_cap": 1}}}]}'
+    lresp = spark.createDataFrame([("l0", 0, "k", dt.datetime(2026, 1, 1), listing)] * 2,
+                                  "payload_id string, seq bigint, request_key string, fetched_at timestamp, body string")
+    assert listings.flatten_listings(lresp).count() == 1 and listings.top_listings(lresp).count() == 1
+    profile = '{"results": [{"name": {"first": "A", "last": "B"}, "email": "a@b.example"}]}'
+    presp = spark.createDataFrame([("u0", 0, "k", dt.datetime(2026, 1, 1), profile)] * 2,
+                                  "payload_id string, seq bigint, request_key string, fetched_at timestamp, body string")
+    assert profiles.profile_sweep(presp).count() == 1

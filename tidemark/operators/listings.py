@@ -35,24 +35,31 @@ LISTING_COLUMNS = ["payload_id", "seq", "pos", "name", "symbol", "market_cap", "
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    rows = once_per_payload(responses).select("payload_id", "seq", "fetched_at", "body")
+    rows = responses.select("payload_id", "seq", "fetched_at", "body")
     return with_parsed(rows, F.from_json("body", LISTING_BODY), "doc").drop("body")
 
 
-def flatten_listings(responses: DataFrame) -> DataFrame:
-    """One row per entry of every response with a data array, with its 0-based position."""
+def flatten_listings(responses: DataFrame, distinct: bool = True) -> DataFrame:
+    """One row per entry of every response with a data array, with its 0-based position.
+
+    A response landed twice yields its entries once (``distinct``, on
+    (payload_id, pos) after flattening); last-wins consumers pass False, as
+    repeats do not change them.
+    """
     exploded = _parsed(responses).select("payload_id", "seq", F.posexplode(F.col("doc.data")).alias("pos", "e"))
     quote = F.try_element_at(F.col("e.quote"), F.lit(QUOTE_CURRENCY))
-    return exploded.select(
+    entries = exploded.select(
         "payload_id", "seq", F.col("pos").cast("int").alias("pos"),
         F.col("e.name").alias("name"), F.col("e.symbol").alias("symbol"),
         quote.getField("market_cap").try_cast(MONEY).alias("market_cap"),
         F.col("e.circulating_supply").try_cast(MONEY).alias("circulating_supply"))
+    return entries.dropDuplicates(["payload_id", "pos"]) if distinct else entries
 
 
-def top_listings(responses: DataFrame, limit: int = LISTING_LIMIT) -> DataFrame:
+def top_listings(responses: DataFrame, limit: int = LISTING_LIMIT, distinct: bool = True) -> DataFrame:
     """The first ``limit`` entries of each response in provider order."""
-    return flatten_listings(responses).where(F.col("pos") < limit)
+    top = flatten_listings(responses, distinct=False).where(F.col("pos") < limit)
+    return top.dropDuplicates(["payload_id", "pos"]) if distinct else top
 
 
 def last_listing_per_symbol(listings: DataFrame) -> DataFrame:
@@ -77,7 +84,7 @@ def refresh_values(listings: DataFrame, seen: DataFrame) -> DataFrame:
 def listing_failures(responses: DataFrame) -> DataFrame:
     """Responses that carry no coin data, with the provider's error code and message."""
     p = _parsed(responses)
-    return p.where(F.col("doc.data").isNull()).select(
+    return once_per_payload(p.where(F.col("doc.data").isNull()).select(
         "payload_id", "seq", "fetched_at",
         F.col("doc.status.error_code").try_cast("bigint").alias("error_code"),
-        F.col("doc.status.error_message").alias("error_message"))
+        F.col("doc.status.error_message").alias("error_message")))

@@ -87,7 +87,7 @@ def _candle_parts(responses: DataFrame) -> DataFrame:
     bodies without a usable candle.
     """
     body = F.col("body")
-    rows = with_parsed(once_per_payload(responses), F.from_json(body, CANDLE_BODY), "_candles")
+    rows = with_parsed(responses, F.from_json(body, CANDLE_BODY), "_candles")
     parsed = F.col("_candles")
     first = F.get(parsed, 0)
     kind = json_kind(body)
@@ -99,20 +99,23 @@ def _candle_parts(responses: DataFrame) -> DataFrame:
     return rows.select("payload_id", "seq", "request_key", "fetched_at", reason.alias("reason"), first.alias("candle"))
 
 
-def candle_records(responses: DataFrame) -> DataFrame:
+def candle_records(responses: DataFrame, distinct: bool = True) -> DataFrame:
     """REST candle responses to price records: the first candle of each response that has one.
 
     ``timestamp`` is the open time truncated to whole seconds; prices are read
     from quoted decimal text; symbol is the upper-cased market without 'USDT'.
+    A response that landed twice yields one record (``distinct``); the
+    de-duplication shuffles the small records, not the response bodies.
     """
     parts = _candle_parts(responses).where(F.col("reason").isNull())
     c = F.col("candle")
-    return parts.select(
+    records = parts.select(
         "payload_id", "seq", F.col("request_key").alias("market"),
         pair_to_symbol(F.upper(F.col("request_key"))).alias("symbol"),
         millis_text_to_second(F.get(c, 0)).alias("timestamp"),
         *[F.get(c, i).try_cast("double").alias(name)
           for i, name in enumerate(["open", "high", "low", "close", "volume"], start=1)])
+    return once_per_payload(records) if distinct else records
 
 
 def candle_sweep(responses: DataFrame) -> DataFrame:
@@ -120,12 +123,16 @@ def candle_sweep(responses: DataFrame) -> DataFrame:
 
 
 def candle_rejects(responses: DataFrame) -> DataFrame:
-    return _candle_parts(responses).where(F.col("reason").isNotNull()).select("payload_id", "request_key", "reason")
+    return once_per_payload(
+        _candle_parts(responses).where(F.col("reason").isNotNull()).select("payload_id", "request_key", "reason"))
 
 
 def latest_candle(responses: DataFrame) -> DataFrame:
-    """Newest candle per market; ties on time go to the later landing (greater seq)."""
-    records = candle_records(responses).where(F.col("timestamp").isNotNull())
+    """Newest candle per market; ties on time go to the later landing (greater seq).
+
+    A response landed twice gives identical candidates, so no de-duplication is needed.
+    """
+    records = candle_records(responses, distinct=False).where(F.col("timestamp").isNotNull())
     return last_per_key(records, ["market"], ["timestamp", "seq"],
                         ["symbol", "payload_id", "open", "high", "low", "close", "volume"]).select(
         "market", "symbol", "payload_id", "timestamp", "open", "high", "low", "close", "volume")
@@ -141,17 +148,20 @@ FRAME_BODY = T.StructType([T.StructField("data", T.StructType([
 ]))])
 
 
-def socket_candles(frames: DataFrame) -> DataFrame:
-    """Frames that carry a candle, decoded to market, symbol, time, high, low, volume and price (no open)."""
+def socket_candles(frames: DataFrame, distinct: bool = True) -> DataFrame:
+    """Frames that carry a candle, decoded to market, symbol, time, high, low, volume and price (no open).
+
+    A frame landed twice yields one row (``distinct``), de-duplicated after decoding.
+    """
     k_map = F.from_json(F.col("body"), FRAME_BODY).getField("data").getField("k")
-    rows = with_parsed(once_per_payload(frames), k_map, "_k")
+    rows = with_parsed(frames, k_map, "_k")
     k = F.col("_k")
 
     def field(name):
         return F.try_element_at(k, F.lit(name))
 
-    return (rows.where(F.coalesce(F.size(k), F.lit(0)) > 0)
-            .select("payload_id", F.col("request_key").alias("session"), "seq",
+    decoded = (rows.where(F.coalesce(F.size(k), F.lit(0)) > 0)
+               .select("payload_id", F.col("request_key").alias("session"), "seq",
                     field("s").alias("market"),
                     pair_to_symbol(field("s")).alias("symbol"),
                     millis_text_to_second(field("t")).alias("timestamp"),
@@ -160,11 +170,16 @@ def socket_candles(frames: DataFrame) -> DataFrame:
                     field("v").try_cast("double").alias("volume"),
                     field("c").try_cast("double").alias("price"),
                     field("t").alias("_t"), field("c").alias("_c")))
+    return once_per_payload(decoded) if distinct else decoded
 
 
 def good_target_frames(frames: DataFrame, targets: DataFrame) -> DataFrame:
-    """Socket candles of target markets with an integer open time and a numeric close."""
-    candles = socket_candles(frames)
+    """Socket candles of target markets with an integer open time and a numeric close.
+
+    Frames landed twice are kept twice: callers take first frames or distinct
+    coins, which repeats do not change.
+    """
+    candles = socket_candles(frames, distinct=False)
     good = candles.where(F.col("_t").rlike(r"^[+-]?[0-9]+$") & F.col("price").isNotNull())
     target_pairs = targets.select(F.col("pair").alias("market")).distinct()
     return good.join(F.broadcast(target_pairs), "market", "left_semi").drop("_t", "_c")

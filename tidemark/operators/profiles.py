@@ -36,7 +36,7 @@ USER_RECORD_COLUMNS = ["id", "first_name", "last_name", "gender", "address", "po
 
 def _parts(responses: DataFrame) -> DataFrame:
     body = F.col("body")
-    rows = with_parsed(once_per_payload(responses), F.from_json(body, PROFILE_BODY).getField("results"), "_results")
+    rows = with_parsed(responses, F.from_json(body, PROFILE_BODY).getField("results"), "_results")
     results = F.col("_results")
     kind = json_kind(body)
     reason = (F.when(F.coalesce(F.size(results), F.lit(-1)) > 0, F.lit(None).cast("string"))
@@ -50,7 +50,8 @@ def profile_sweep(responses: DataFrame) -> DataFrame:
     """One user record per response whose results hold a profile; only the first profile counts.
 
     The id is a UUID derived from the payload id, so re-running the sweep gives
-    the same ids.  The address is '<number> <street>, <city>, <state>, <country>'
+    the same ids.  A response landed twice yields one user, de-duplicated on
+    the small flattened record rather than the response body.  The address is '<number> <street>, <city>, <state>, <country>'
     and is null when any part is missing.
     """
     u = F.col("u")
@@ -58,7 +59,7 @@ def profile_sweep(responses: DataFrame) -> DataFrame:
     street = loc.getField("street")
     address = F.concat(street.getField("number"), F.lit(" "), street.getField("name"), F.lit(", "),
                        loc.getField("city"), F.lit(", "), loc.getField("state"), F.lit(", "), loc.getField("country"))
-    return _parts(responses).where(F.col("reason").isNull()).select(
+    return once_per_payload(_parts(responses).where(F.col("reason").isNull()).select(
         "payload_id",
         uuid_from(F.col("payload_id")).alias("id"),
         u.getField("name").getField("first").alias("first_name"),
@@ -71,8 +72,8 @@ def profile_sweep(responses: DataFrame) -> DataFrame:
         u.getField("dob").getField("date").alias("dob"),
         u.getField("registered").getField("date").alias("registered_date"),
         u.getField("phone").alias("phone"),
-        u.getField("picture").getField("medium").alias("picture"))
+        u.getField("picture").getField("medium").alias("picture")))
 
 
 def profile_rejects(responses: DataFrame) -> DataFrame:
-    return _parts(responses).where(F.col("reason").isNotNull()).select("payload_id", "fetched_at", "reason")
+    return once_per_payload(_parts(responses).where(F.col("reason").isNotNull()).select("payload_id", "fetched_at", "reason"))

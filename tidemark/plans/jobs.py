@@ -102,7 +102,7 @@ def stream_platforms(spark: SparkSession, root: str) -> DataFrame:
 
 def _refresh(inp: Inputs) -> DataFrame:
     seen = warehouse.seen_price_symbols(inp.prices())
-    return listings.refresh_values(listings.top_listings(inp.table("listing_responses")), seen)
+    return listings.refresh_values(listings.top_listings(inp.table("listing_responses"), distinct=False), seen)
 
 
 def coin_dimension_from_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -233,7 +233,8 @@ def top_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def last_listing_per_symbol(spark: SparkSession, root: str) -> DataFrame:
     """Within each response, the last entry per symbol."""
-    return listings.last_listing_per_symbol(listings.top_listings(Inputs(spark, root).table("listing_responses")))
+    return listings.last_listing_per_symbol(
+        listings.top_listings(Inputs(spark, root).table("listing_responses"), distinct=False))
 
 
 def listings_for_seen(spark: SparkSession, root: str) -> DataFrame:

@@ -53,7 +53,8 @@ def refresh_seen_coins(wh: Warehouse, listing_responses: DataFrame | None) -> No
     seen = wh.read("seen_symbols")
     if listing_responses is None or seen.limit(1).count() == 0:
         return
-    wh.replace("coin_refresh", listings.refresh_values(listings.top_listings(listing_responses), seen))
+    wh.replace("coin_refresh",
+               listings.refresh_values(listings.top_listings(listing_responses, distinct=False), seen))
 
 
 def load_price_batch(wh: Warehouse, messages: DataFrame, batch: str,
