@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for all timestamp text, adaptive
@@ -43,8 +40,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/")
-
-
-def new_run_folder(spark: SparkSession, kind: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
-    return os.path.join(checkpoint_root(spark), kind, uuid.uuid4().hex)
