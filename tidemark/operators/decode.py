@@ -130,9 +130,15 @@ def rejects(flagged: DataFrame) -> DataFrame:
         "partition", "offset", "reason", F.col("raw").alias("value"))
 
 
+def _has_value() -> Column:
+    """Messages without a value can never be valid; saying so lets the scan skip them."""
+    return F.col("raw").isNotNull()
+
+
 def valid_prices(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
+    return decoded.where(_has_value() & F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
 
 
 def valid_posts(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("url").isNotNull() & F.col("source").isNotNull() & F.col("symbol").isNotNull())
+    return decoded.where(_has_value() & F.col("url").isNotNull() & F.col("source").isNotNull()
+                         & F.col("symbol").isNotNull())
