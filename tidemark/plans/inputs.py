@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import decode, markets, warehouse
+from tidemark.session import use_utc
 from tidemark.sources.tables import read_table, with_file_position
 
 
@@ -13,6 +14,7 @@ class Inputs:
     """The landed tables of one root folder, plus the decoded views most jobs share."""
 
     def __init__(self, spark: SparkSession, root: str):
+        use_utc(spark)
         self.spark = spark
         self.root = root
 

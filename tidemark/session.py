@@ -40,3 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/")
+
+
+def use_utc(spark: SparkSession) -> None:
+    """All landed times are UTC; parse and format them in UTC whatever the caller's session zone."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
