@@ -26,7 +26,7 @@ def resolve_pairs(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Matching is exact and case-sensitive.  Rows without a market keep a null
     ``pair``.  ``pairs`` is the cleaned market list (one row per market); the
-    market list is a small lookup, so these joins broadcast.
+    market list is a fixed-size lookup list, so these joins broadcast it.
     """
     direct = pairs.select(F.col("pair").alias("_direct"))
     inverse = pairs.select(F.col("pair").alias("_inverse"))
@@ -162,14 +162,14 @@ def socket_candles(frames: DataFrame, distinct: bool = True) -> DataFrame:
 
     decoded = (rows.where(F.coalesce(F.size(k), F.lit(0)) > 0)
                .select("payload_id", F.col("request_key").alias("session"), "seq",
-                    field("s").alias("market"),
-                    pair_to_symbol(field("s")).alias("symbol"),
-                    millis_text_to_second(field("t")).alias("timestamp"),
-                    field("h").try_cast("double").alias("high"),
-                    field("l").try_cast("double").alias("low"),
-                    field("v").try_cast("double").alias("volume"),
-                    field("c").try_cast("double").alias("price"),
-                    field("t").alias("_t"), field("c").alias("_c")))
+                       field("s").alias("market"),
+                       pair_to_symbol(field("s")).alias("symbol"),
+                       millis_text_to_second(field("t")).alias("timestamp"),
+                       field("h").try_cast("double").alias("high"),
+                       field("l").try_cast("double").alias("low"),
+                       field("v").try_cast("double").alias("volume"),
+                       field("c").try_cast("double").alias("price"),
+                       field("t").alias("_t"), field("c").alias("_c")))
     return once_per_payload(decoded) if distinct else decoded
 
 
@@ -181,6 +181,7 @@ def good_target_frames(frames: DataFrame, targets: DataFrame) -> DataFrame:
     """
     candles = socket_candles(frames, distinct=False)
     good = candles.where(F.col("_t").rlike(r"^[+-]?[0-9]+$") & F.col("price").isNotNull())
+    # At most one target market per catalog row: bounded by the fixed-size catalog.
     target_pairs = targets.select(F.col("pair").alias("market")).distinct()
     return good.join(F.broadcast(target_pairs), "market", "left_semi").drop("_t", "_c")
 
