@@ -132,3 +132,20 @@ def test_snapshot_stream_emits_first_good_candle_per_target(spark, small, scratc
     assert _rows(wh.read("snapshot_emitted"), cols) == _rows(
         markets.kline_snapshot(inputs.table("kline_frames"), inputs.targets()), cols)
     assert wh.read("price").count() > 0
+
+
+def test_seen_symbols_stream_survives_restart(spark, small, scratch):
+    from tidemark.streaming.jobs import start_seen_symbols_stream
+
+    staged, landing = os.path.join(scratch, "staged"), os.path.join(scratch, "landing")
+    os.makedirs(staged)
+    os.makedirs(landing)
+    files = _split_topic(os.path.join(small, "price_messages.parquet"), staged, 2)
+    out, checkpoint = os.path.join(scratch, "seen"), os.path.join(scratch, "seen-checkpoint")
+    for f in files:
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+        q = start_seen_symbols_stream(file_stream(spark, landing), out, checkpoint, available_now=True)
+        q.awaitTermination()
+    stored = [r["symbol"] for r in spark.read.parquet(out).collect()]
+    assert len(stored) == len(set(stored))
+    assert set(stored) == {r["symbol"] for r in jobs.seen_symbols_stream(spark, small).collect()}

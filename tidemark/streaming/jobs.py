@@ -61,3 +61,20 @@ def run_snapshot_stream(stream: DataFrame, targets: DataFrame, wh: Warehouse, ch
     if query.isActive:
         query.stop()
     return state["complete"]
+
+
+def start_seen_symbols_stream(stream: DataFrame, output: str, checkpoint: str,
+                              available_now: bool = False) -> StreamingQuery:
+    """Price topic -> the growing set of symbols seen in valid records, one Parquet row per new symbol.
+
+    Streaming ``dropDuplicates`` keeps the seen symbols in the state store under
+    the checkpoint, so the set survives restarts and only grows; the file sink
+    writes each new symbol exactly once.
+    """
+    from tidemark.operators import decode
+
+    symbols = decode.valid_prices(decode.decode_prices(stream)).select("symbol").dropDuplicates(["symbol"])
+    writer = (symbols.writeStream.queryName("seen_symbols_stream").format("parquet").outputMode("append")
+              .option("path", output).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
