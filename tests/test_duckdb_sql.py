@@ -12,13 +12,28 @@ from tidemark.sources.tables import TABLE_NAMES
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
+def _split(row):
+    """(exact part, float part) of a row: floats may differ in the last bits with summation order."""
+    exact = tuple(v if not isinstance(v, float) else "<float>" for v in row)
+    return exact, tuple(v for v in row if isinstance(v, float))
+
+
+def _same(got, expected):
+    if len(got) != len(expected):
+        return False
+    for g, e in zip(sorted(map(_split, got), key=repr), sorted(map(_split, expected), key=repr)):
+        if g[0] != e[0] or not all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-15) for a, b in zip(g[1], e[1])):
+            return False
+    return True
+
+
 @pytest.fixture(scope="module")
 def duck(medium):
     con = duckdb.connect()
@@ -33,6 +48,6 @@ def test_job_equals_statement(spark, medium, duck, name):
     df = getattr(jobs, name)(spark, medium)
     rel = duck.sql(STATEMENTS[name])
     assert [c.lower() for c in rel.columns] == df.columns
-    expected = sorted((tuple(_norm(v) for v in row) for row in rel.fetchall()), key=repr)
-    got = sorted((tuple(_norm(v) for v in row) for row in df.collect()), key=repr)
-    assert got == expected
+    expected = [tuple(_norm(v) for v in row) for row in rel.fetchall()]
+    got = [tuple(_norm(v) for v in row) for row in df.collect()]
+    assert _same(got, expected)

@@ -5,92 +5,174 @@ statements compute from the base columns with DuckDB's JSON functions, so they
 share no parsing code with the jobs; the tests compare the two.
 """
 
-# Valid price records: a JSON object with a text symbol and a readable time.
-_PRICE_RECORDS = """
-WITH m AS (
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+def _number(field: str) -> str:
+    """A JSON number field as DOUBLE; any other JSON type is null."""
+    return (f"CASE WHEN json_type(v, '$.{field}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+            f"THEN json_extract(v, '$.{field}')::DOUBLE END")
+
+
+def _text(field: str) -> str:
+    """A JSON string field; any other JSON type is null."""
+    return f"CASE WHEN json_type(v, '$.{field}') = 'VARCHAR' THEN json_extract_string(v, '$.{field}') END"
+
+
+# Price records of messages that are JSON objects, and the valid ones (text symbol, readable time).
+PRICE_MESSAGES = """price_objects AS (
   SELECT partition, "offset", msg_time, decode(value) AS v
   FROM price_messages WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
-), r AS (
-  SELECT partition, "offset", msg_time,
-         CASE WHEN json_type(v, '$.symbol') = 'VARCHAR' THEN json_extract_string(v, '$.symbol') END AS symbol,
+)"""
+PRICE_RECORDS = f"""price_records AS (
+  SELECT partition, "offset", msg_time, {_text('symbol')} AS symbol,
          try_cast(json_extract_string(v, '$.timestamp') AS TIMESTAMP) AS ts,
-         CASE WHEN json_type(v, '$.high') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(v, '$.high')::DOUBLE END AS high,
-         CASE WHEN json_type(v, '$.low') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(v, '$.low')::DOUBLE END AS low,
-         CASE WHEN json_type(v, '$.volume') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(v, '$.volume')::DOUBLE END AS volume,
-         CASE WHEN json_type(v, '$.close') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN json_extract(v, '$.close')::DOUBLE END AS close
-  FROM m
-), valid AS (SELECT * FROM r WHERE symbol IS NOT NULL AND ts IS NOT NULL)
-"""
-
-_PRICE_TABLE = _PRICE_RECORDS + """
-, ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY msg_time, partition, "offset") AS rn FROM valid
-), price AS (
-  SELECT symbol, ts AS "timestamp", high, low, volume, close AS price FROM ranked WHERE rn = 1
-)
-"""
-
-_POST_TABLE = """
-WITH m AS (
+         {_number('high')} AS high, {_number('low')} AS low, {_number('volume')} AS volume, {_number('close')} AS close
+  FROM price_objects
+)"""
+VALID_PRICES = "valid_prices AS (SELECT * FROM price_records WHERE symbol IS NOT NULL AND ts IS NOT NULL)"
+# The price table: first arrival per (symbol, time) by message time, partition, offset.
+PRICE_ROWS = """price AS (
+  SELECT symbol, ts AS "timestamp", high, low, volume, close AS price FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY msg_time, partition, "offset") AS rn
+    FROM valid_prices) WHERE rn = 1
+)"""
+_PRICES = (PRICE_MESSAGES, PRICE_RECORDS, VALID_PRICES)
+
+POST_MESSAGES = """post_objects AS (
   SELECT partition, "offset", msg_time, decode(value) AS v
   FROM post_messages WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
-), r AS (
-  SELECT partition, "offset", msg_time,
-         CASE WHEN json_type(v, '$.url') = 'VARCHAR' THEN json_extract_string(v, '$.url') END AS url,
-         CASE WHEN json_type(v, '$.title') = 'VARCHAR' THEN json_extract_string(v, '$.title') END AS title,
-         CASE WHEN json_type(v, '$.content') = 'VARCHAR' THEN json_extract_string(v, '$.content') END AS content,
-         try_cast(json_extract_string(v, '$.time') AS TIMESTAMP) AS "timestamp",
-         CASE WHEN json_type(v, '$.source') = 'VARCHAR' THEN json_extract_string(v, '$.source') END AS domain,
-         CASE WHEN json_type(v, '$.symbol') = 'VARCHAR' THEN json_extract_string(v, '$.symbol') END AS symbol
-  FROM m
-), post AS (SELECT * FROM r WHERE url IS NOT NULL AND domain IS NOT NULL AND symbol IS NOT NULL)
-"""
-
-PRICE_TABLE = _PRICE_TABLE + "SELECT * FROM price"
-
-CANDLES_PER_COIN = _PRICE_TABLE + """
+)"""
+# Posts the stream stores: one per message with a text url, source and symbol.
+POST_ROWS = f"""post AS (
+  SELECT * FROM (
+    SELECT partition, "offset", msg_time, {_text('url')} AS url, {_text('title')} AS title,
+           {_text('content')} AS content, try_cast(json_extract_string(v, '$.time') AS TIMESTAMP) AS "timestamp",
+           {_text('source')} AS domain, {_text('symbol')} AS symbol
+    FROM post_objects)
+  WHERE url IS NOT NULL AND domain IS NOT NULL AND symbol IS NOT NULL
+)"""
+_POSTS = (POST_MESSAGES, POST_ROWS)
+
+PRICE_TABLE = _with(*_PRICES, PRICE_ROWS) + "SELECT * FROM price"
+
+CANDLES_PER_COIN = _with(*_PRICES, PRICE_ROWS) + """
 SELECT symbol, count(*) AS n_candles, max(price) AS max_price FROM price GROUP BY symbol
 """
 
-SEEN_SYMBOLS = _PRICE_RECORDS + """
-, firsts AS (
+SEEN_SYMBOLS = _with(*_PRICES) + """
+SELECT symbol, row_number() OVER (ORDER BY first_arrival) AS rank, first_partition, first_offset FROM (
   SELECT symbol, arg_min(partition, (msg_time, partition, "offset")) AS first_partition,
          arg_min("offset", (msg_time, partition, "offset")) AS first_offset,
          min((msg_time, partition, "offset")) AS first_arrival
-  FROM valid GROUP BY symbol
-)
-SELECT symbol, row_number() OVER (ORDER BY first_arrival) AS rank, first_partition, first_offset FROM firsts
+  FROM valid_prices GROUP BY symbol)
 """
 
-CANDLE_CONFLICTS = _PRICE_RECORDS + """
+SEEN_SYMBOL_SET = _with(*_PRICES) + "SELECT DISTINCT symbol FROM valid_prices"
+
+CANDLE_CONFLICTS = _with(*_PRICES) + """
 SELECT symbol, ts AS "timestamp", count(*) AS n_messages, count(DISTINCT close) AS n_closes,
        arg_min_null(close, (msg_time, partition, "offset")) AS kept_price,
        arg_max_null(close, (msg_time, partition, "offset")) AS last_close
-FROM valid GROUP BY symbol, ts HAVING count(DISTINCT close) >= 2
+FROM valid_prices GROUP BY symbol, ts HAVING count(DISTINCT close) >= 2
 """
 
-POST_TABLE = _POST_TABLE + """
+POST_TABLE = _with(*_POSTS) + """
 SELECT partition, "offset", url, title, content, "timestamp", domain, symbol FROM post
 """
 
-NEWS_PER_COIN = _POST_TABLE + """
+NEWS_PER_COIN = _with(*_POSTS) + """
 SELECT symbol, count(*) AS n_posts, count(DISTINCT url) AS n_urls, count(DISTINCT domain) AS n_platforms,
        min("timestamp") AS first_time, max("timestamp") AS last_time
 FROM post GROUP BY symbol
 """
 
-POSTS_PER_PLATFORM = _POST_TABLE + """
+POSTS_PER_PLATFORM = _with(*_POSTS) + """
 SELECT domain, count(*) AS n_posts, count(DISTINCT symbol) AS n_coins, count(DISTINCT url) AS n_urls
 FROM post GROUP BY domain
 """
 
-REPOSTED_URLS = _POST_TABLE + """
+REPOSTED_URLS = _with(*_POSTS) + """
 SELECT url, count(*) AS n_posts, count(DISTINCT symbol) AS n_symbols, count(DISTINCT title) AS n_titles,
        arg_min(partition, (msg_time, partition, "offset")) AS first_partition,
        arg_min("offset", (msg_time, partition, "offset")) AS first_offset
 FROM post GROUP BY url HAVING count(*) >= 2
 """
 
+SOURCE_PLATFORMS = _with(*_POSTS) + """
+SELECT domain, domain AS platform_name,
+       arg_min(partition, (msg_time, partition, "offset")) AS first_partition,
+       arg_min("offset", (msg_time, partition, "offset")) AS first_offset
+FROM post GROUP BY domain
+"""
+
+DAILY_ACTIVITY = _with(*_PRICES, PRICE_ROWS, *_POSTS) + """
+SELECT coalesce(c.symbol, p.symbol) AS symbol, coalesce(c.day, p.day) AS day,
+       coalesce(n_candles, 0) AS n_candles, coalesce(n_posts, 0) AS n_posts, avg_price
+FROM (SELECT symbol, CAST("timestamp" AS DATE) AS day, count(*) AS n_candles, avg(price) AS avg_price
+      FROM price GROUP BY 1, 2) c
+FULL OUTER JOIN (SELECT symbol, CAST("timestamp" AS DATE) AS day, count(*) AS n_posts
+                 FROM post WHERE "timestamp" IS NOT NULL GROUP BY 1, 2) p
+ON c.symbol = p.symbol AND c.day = p.day
+"""
+
+# Quarantined price messages: not a JSON object, then no text symbol, then no readable time.
+PRICE_QUARANTINE = """
+WITH m AS (
+  SELECT partition, "offset", CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v FROM price_messages
+), c AS (
+  SELECT partition, "offset", v,
+         CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END AS is_object,
+         CASE WHEN json_valid(v) THEN
+           CASE WHEN json_type(v, '$.symbol') = 'VARCHAR' THEN json_extract_string(v, '$.symbol') END END AS symbol,
+         CASE WHEN json_valid(v) THEN try_cast(json_extract_string(v, '$.timestamp') AS TIMESTAMP) END AS ts
+  FROM m
+)
+SELECT partition, "offset",
+       CASE WHEN NOT is_object THEN 'unparsable' WHEN symbol IS NULL THEN 'missing_symbol'
+            ELSE 'missing_timestamp' END AS reason,
+       v AS value
+FROM c WHERE NOT is_object OR symbol IS NULL OR ts IS NULL
+"""
+
+# Quarantined post messages: not a JSON object, then no text url, source or symbol, in that order.
+POST_QUARANTINE = """
+WITH m AS (
+  SELECT partition, "offset", CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v FROM post_messages
+), c AS (
+  SELECT partition, "offset", v,
+         CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END AS is_object,
+         CASE WHEN json_valid(v) THEN coalesce(json_type(v, '$.url') = 'VARCHAR', false) ELSE false END AS has_url,
+         CASE WHEN json_valid(v) THEN coalesce(json_type(v, '$.source') = 'VARCHAR', false) ELSE false END AS has_source,
+         CASE WHEN json_valid(v) THEN coalesce(json_type(v, '$.symbol') = 'VARCHAR', false) ELSE false END AS has_symbol
+  FROM m
+)
+SELECT partition, "offset",
+       CASE WHEN NOT is_object THEN 'unparsable' WHEN NOT has_url THEN 'missing_url'
+            WHEN NOT has_source THEN 'missing_source' ELSE 'missing_symbol' END AS reason,
+       v AS value
+FROM c WHERE NOT is_object OR NOT has_url OR NOT has_source OR NOT has_symbol
+"""
+
+# Export rows with empty cells as null; the whole export counts for nothing if one row fails to parse.
+EXPORT_LINKS = r"""
+WITH r AS (
+  SELECT nullif(url, '') AS url, nullif(symbol, '') AS symbol, nullif("timestamp", '') AS ts,
+         nullif(market_cap, '') AS cap, nullif(circulating_supply, '') AS supply
+  FROM merged_posts
+), bad AS (
+  SELECT count(*) AS n FROM r
+  WHERE (ts IS NOT NULL AND (NOT regexp_matches(ts, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$')
+                             OR try_cast(ts AS TIMESTAMP) IS NULL))
+     OR (cap IS NOT NULL AND NOT regexp_matches(cap, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'))
+     OR (supply IS NOT NULL AND NOT regexp_matches(supply, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'))
+)
+SELECT DISTINCT url, symbol FROM r
+WHERE url IS NOT NULL AND symbol IS NOT NULL AND (SELECT n FROM bad) = 0
+"""
+
 CLEAN_MARKET_LIST = r"""
 SELECT DISTINCT regexp_replace(value, '^\s+|\s+$', '', 'g') AS pair FROM pair_list
 WHERE regexp_replace(value, '^\s+|\s+$', '', 'g') <> ''
@@ -109,11 +191,17 @@ STATEMENTS: dict[str, str] = {
     "price_stream_load": PRICE_TABLE,
     "coin_candle_summary": CANDLES_PER_COIN,
     "seen_symbols": SEEN_SYMBOLS,
+    "seen_symbols_stream": SEEN_SYMBOL_SET,
     "candle_conflicts": CANDLE_CONFLICTS,
+    "price_rejects": PRICE_QUARANTINE,
     "post_stream_load": POST_TABLE,
+    "post_rejects": POST_QUARANTINE,
+    "stream_platforms": SOURCE_PLATFORMS,
     "coin_news_counts": NEWS_PER_COIN,
     "platform_post_counts": POSTS_PER_PLATFORM,
     "post_url_reposts": REPOSTED_URLS,
+    "coin_daily_activity": DAILY_ACTIVITY,
+    "backfill_post_links": EXPORT_LINKS,
     "valid_pairs": CLEAN_MARKET_LIST,
     "price_topic_replay": _replay("price_messages"),
     "post_topic_replay": _replay("post_messages"),
