@@ -179,6 +179,73 @@ WHERE regexp_replace(value, '^\s+|\s+$', '', 'g') <> ''
 """
 
 
+def _once(table: str) -> str:
+    """Landed responses once per payload id (repeats are identical copies)."""
+    return f"""{table}_once AS (
+  SELECT payload_id, any_value(seq) AS seq, any_value(request_key) AS request_key,
+         any_value(fetched_at) AS fetched_at, any_value(body) AS body
+  FROM {table} GROUP BY payload_id
+)"""
+
+
+# Candle responses: the first inner array of at least six elements, or the reason there is none.
+CANDLE_SHAPES = _once("candle_responses") + """,
+candle_shapes AS (
+  SELECT payload_id, seq, request_key, body,
+         CASE WHEN NOT json_valid(body) THEN 'unparsable'
+              WHEN json_type(body) = 'OBJECT' THEN 'error'
+              WHEN json_type(body) = 'ARRAY' AND json_array_length(body) = 0 THEN 'empty'
+              WHEN json_type(body) <> 'ARRAY' THEN 'not_candle'
+              WHEN coalesce(json_type(body, '$[0]'), '') <> 'ARRAY' THEN 'not_candle'
+              WHEN json_array_length(body, '$[0]') < 6 THEN 'not_candle' END AS reason
+  FROM candle_responses_once
+)"""
+
+CANDLE_RECORDS = "WITH " + CANDLE_SHAPES + r"""
+SELECT payload_id, replace(upper(request_key), 'USDT', '') AS symbol,
+       CASE WHEN regexp_matches(json_extract_string(body, '$[0][0]'), '^[+-]?[0-9]+$')
+            THEN make_timestamp(CAST(floor(CAST(json_extract_string(body, '$[0][0]') AS BIGINT) / 1000) AS BIGINT) * 1000000)
+       END AS "timestamp",
+       try_cast(json_extract_string(body, '$[0][1]') AS DOUBLE) AS open,
+       try_cast(json_extract_string(body, '$[0][2]') AS DOUBLE) AS high,
+       try_cast(json_extract_string(body, '$[0][3]') AS DOUBLE) AS low,
+       try_cast(json_extract_string(body, '$[0][4]') AS DOUBLE) AS close,
+       try_cast(json_extract_string(body, '$[0][5]') AS DOUBLE) AS volume
+FROM candle_shapes WHERE reason IS NULL
+"""
+
+CANDLE_FAILURES = "WITH " + CANDLE_SHAPES + """
+SELECT payload_id, request_key, reason FROM candle_shapes WHERE reason IS NOT NULL
+"""
+
+PROFILE_FAILURES = "WITH " + _once("profile_responses") + """
+SELECT payload_id, fetched_at, reason FROM (
+  SELECT payload_id, fetched_at,
+         CASE WHEN NOT json_valid(body) THEN 'unparsable'
+              WHEN json_type(body) <> 'OBJECT' OR coalesce(json_type(body, '$.results'), '') <> 'ARRAY' THEN 'error'
+              WHEN json_array_length(body, '$.results') = 0 THEN 'empty' END AS reason
+  FROM profile_responses_once)
+WHERE reason IS NOT NULL
+"""
+
+# Every entry of every listings response with a data array, with its 0-based position.
+LISTING_ENTRIES = "WITH " + _once("listing_responses") + """,
+with_data AS (
+  SELECT payload_id, seq, body FROM listing_responses_once
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.data'), '') = 'ARRAY'
+),
+entries AS (
+  SELECT payload_id, seq, pos, json_extract(body, '$.data[' || pos || ']') AS e
+  FROM with_data, range(CAST(json_array_length(body, '$.data') AS BIGINT)) AS t(pos)
+)
+SELECT payload_id, seq, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(e, '$.name') AS name, json_extract_string(e, '$.symbol') AS symbol,
+       try_cast(json_extract_string(e, '$.quote.USD.market_cap') AS DECIMAL(38, 2)) AS market_cap,
+       try_cast(json_extract_string(e, '$.circulating_supply') AS DECIMAL(38, 2)) AS circulating_supply
+FROM entries
+"""
+
+
 def _replay(table: str) -> str:
     return f"""
 SELECT partition, "offset", row_number() OVER (PARTITION BY partition ORDER BY "offset") AS n,
@@ -203,6 +270,10 @@ STATEMENTS: dict[str, str] = {
     "coin_daily_activity": DAILY_ACTIVITY,
     "backfill_post_links": EXPORT_LINKS,
     "valid_pairs": CLEAN_MARKET_LIST,
+    "candle_sweep": CANDLE_RECORDS,
+    "candle_rejects": CANDLE_FAILURES,
+    "profile_rejects": PROFILE_FAILURES,
+    "flatten_listings": LISTING_ENTRIES,
     "price_topic_replay": _replay("price_messages"),
     "post_topic_replay": _replay("post_messages"),
     "user_topic_replay": _replay("user_messages"),
