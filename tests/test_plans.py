@@ -1,5 +1,7 @@
 """Physical plans: no Python outside page extraction, pruned scans, partitioned windows over facts."""
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -11,7 +13,10 @@ PAGE_JOBS = {"news_links", "article_fields", "article_content", "article_time",
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", ["price_stream_load", "post_stream_load", "user_stream_load", "candle_sweep",
