@@ -85,3 +85,19 @@ def test_first_arrival_wins_by_message_time(spark):
     rows = {r["timestamp"]: r["price"] for r in warehouse.price_rows(decode.decode_prices(msgs)).collect()}
     assert rows == {dt.datetime(2026, 1, 1): 10.0, dt.datetime(2025, 12, 1): 1.0}
     assert "open" not in warehouse.price_rows(decode.decode_prices(msgs)).columns
+
+
+def test_daily_bars_roll_up_minute_candles(spark):
+    from tidemark.operators import analytics
+
+    prices = spark.createDataFrame([
+        ("A", dt.datetime(2026, 1, 1, 0, 5), 3.0, 1.0, 10.0, 2.0),
+        ("A", dt.datetime(2026, 1, 1, 0, 1), 5.0, 0.5, 1.0, None),
+        ("A", dt.datetime(2026, 1, 1, 23, 59), 4.0, 2.0, None, 3.5),
+        ("A", dt.datetime(2026, 1, 2, 0, 0), 1.0, 1.0, 2.0, 1.0),
+    ], "symbol string, timestamp timestamp, high double, low double, volume double, price double")
+    bars = {r["day"]: r for r in analytics.coin_daily_candles(prices).collect()}
+    first = bars[dt.date(2026, 1, 1)]
+    assert (first["open"], first["high"], first["low"], first["close"], first["volume"], first["n_candles"]) == (
+        None, 5.0, 0.5, 3.5, 11.0, 3)
+    assert bars[dt.date(2026, 1, 2)]["open"] == 1.0

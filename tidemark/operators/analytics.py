@@ -98,3 +98,18 @@ def stream_symbols(decoded_prices: DataFrame, decoded_posts: DataFrame) -> DataF
     """Symbols both streams deliver: valid price records and valid post records."""
     return (valid_prices(decoded_prices).select("symbol")
             .union(valid_posts(decoded_posts).select("symbol")).distinct())
+
+
+def coin_daily_candles(prices: DataFrame) -> DataFrame:
+    """Daily bars per coin rolled up from the stored minute candles.
+
+    Per (symbol, UTC day): open and close are the prices of the day's first and
+    last stored candle (null when that candle's price is null), high and low
+    the extremes of the candles' highs and lows, volume their sum, and
+    n_candles the stored candles.  One aggregate, combined map-side.
+    """
+    by_time = F.struct(F.col("timestamp"), F.col("price"))
+    return (prices.groupBy("symbol", F.to_date("timestamp").alias("day"))
+            .agg(F.min(by_time).getField("price").alias("open"), F.max("high").alias("high"),
+                 F.min("low").alias("low"), F.max(by_time).getField("price").alias("close"),
+                 F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_candles")))

@@ -118,6 +118,13 @@ FULL OUTER JOIN (SELECT symbol, CAST("timestamp" AS DATE) AS day, count(*) AS n_
 ON c.symbol = p.symbol AND c.day = p.day
 """
 
+DAILY_BARS = _with(*_PRICES, PRICE_ROWS) + """
+SELECT symbol, CAST("timestamp" AS DATE) AS day,
+       arg_min_null(price, "timestamp") AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(price, "timestamp") AS close, sum(volume) AS volume, count(*) AS n_candles
+FROM price GROUP BY 1, 2
+"""
+
 # Quarantined price messages: not a JSON object, then no text symbol, then no readable time.
 PRICE_QUARANTINE = """
 WITH m AS (
@@ -268,6 +275,7 @@ STATEMENTS: dict[str, str] = {
     "platform_post_counts": POSTS_PER_PLATFORM,
     "post_url_reposts": REPOSTED_URLS,
     "coin_daily_activity": DAILY_ACTIVITY,
+    "coin_daily_candles": DAILY_BARS,
     "backfill_post_links": EXPORT_LINKS,
     "valid_pairs": CLEAN_MARKET_LIST,
     "candle_sweep": CANDLE_RECORDS,

@@ -412,3 +412,8 @@ def warehouse_post_coin(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_created_users(spark: SparkSession, root: str) -> DataFrame:
     """The created_users table."""
     return user_stream_load(spark, root)
+
+
+def coin_daily_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Per coin and UTC day: open, high, low, close and volume rolled up from the stored minute candles."""
+    return analytics.coin_daily_candles(Inputs(spark, root).stored_prices())
