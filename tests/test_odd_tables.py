@@ -30,7 +30,7 @@ KEYS = {
     "posts_with_price_at_time": ["partition", "offset"], "coin_news_counts": ["symbol"],
     "platform_post_counts": ["domain"], "coin_daily_activity": ["symbol", "day"],
     "candle_conflicts": ["symbol", "timestamp"], "post_url_reposts": ["url"], "warehouse_coin": ["symbol"],
-    "coin_daily_candles": ["symbol", "day"],
+    "coin_daily_candles": ["symbol", "day"], "candle_gaps": ["symbol", "gap_end"],
     "warehouse_platform": ["domain"], "warehouse_price": ["coin_id", "timestamp"], "warehouse_post": ["post_id"],
     "warehouse_post_coin": ["post_id", "coin_id"], "warehouse_created_users": ["id"],
 }

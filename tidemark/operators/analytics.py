@@ -113,3 +113,21 @@ def coin_daily_candles(prices: DataFrame) -> DataFrame:
             .agg(F.min(by_time).getField("price").alias("open"), F.max("high").alias("high"),
                  F.min("low").alias("low"), F.max(by_time).getField("price").alias("close"),
                  F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_candles")))
+
+
+def candle_gaps(prices: DataFrame, expected_seconds: int = 60) -> DataFrame:
+    """Stretches without stored candles: each pair of consecutive candles of a coin more than one interval apart.
+
+    The previous candle of every candle is found with the as-of join (the latest
+    candle strictly before it), so a coin's candles are never ranked in one
+    task.  missing = whole intervals between the two candles.
+    """
+    candles = prices.select("symbol", "timestamp").withColumn(
+        "_before", F.col("timestamp") - F.expr("INTERVAL 1 MICROSECOND"))
+    previous = prices.select("symbol", F.col("timestamp").alias("prev_timestamp"))
+    paired = asof_join(candles, previous, key="symbol", left_time="_before", right_time="prev_timestamp",
+                       right_values=[], direction="backward", match="prev")
+    gap_seconds = F.unix_seconds(F.col("timestamp")) - F.unix_seconds(F.col("prev.prev_timestamp"))
+    return (paired.where(F.col("prev").isNotNull() & (gap_seconds > expected_seconds))
+            .select("symbol", F.col("prev.prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"),
+                    (F.floor(gap_seconds / expected_seconds) - 1).cast("bigint").alias("missing")))

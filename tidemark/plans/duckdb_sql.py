@@ -125,6 +125,14 @@ SELECT symbol, CAST("timestamp" AS DATE) AS day,
 FROM price GROUP BY 1, 2
 """
 
+CANDLE_GAPS = _with(*_PRICES, PRICE_ROWS) + """
+SELECT symbol, gap_start, gap_end,
+       CAST(floor((epoch(gap_end) - epoch(gap_start)) / 60) - 1 AS BIGINT) AS missing
+FROM (SELECT symbol, lag("timestamp") OVER (PARTITION BY symbol ORDER BY "timestamp") AS gap_start,
+             "timestamp" AS gap_end FROM price)
+WHERE gap_start IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 60
+"""
+
 # Quarantined price messages: not a JSON object, then no text symbol, then no readable time.
 PRICE_QUARANTINE = """
 WITH m AS (
@@ -276,6 +284,7 @@ STATEMENTS: dict[str, str] = {
     "post_url_reposts": REPOSTED_URLS,
     "coin_daily_activity": DAILY_ACTIVITY,
     "coin_daily_candles": DAILY_BARS,
+    "candle_gaps": CANDLE_GAPS,
     "backfill_post_links": EXPORT_LINKS,
     "valid_pairs": CLEAN_MARKET_LIST,
     "candle_sweep": CANDLE_RECORDS,

@@ -417,3 +417,8 @@ def warehouse_created_users(spark: SparkSession, root: str) -> DataFrame:
 def coin_daily_candles(spark: SparkSession, root: str) -> DataFrame:
     """Per coin and UTC day: open, high, low, close and volume rolled up from the stored minute candles."""
     return analytics.coin_daily_candles(Inputs(spark, root).stored_prices())
+
+
+def candle_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per coin, each stretch longer than one minute without a stored candle, with the minutes missing."""
+    return analytics.candle_gaps(Inputs(spark, root).stored_prices())
