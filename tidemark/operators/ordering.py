@@ -32,19 +32,6 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     return _pick(df, keys, order, values, F.max)
 
 
-def flag_first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str = "is_first") -> DataFrame:
-    """Mark, on every row, whether it is the first of its key in ``order``.
-
-    The first order value per key is aggregated (map-side combined) and joined
-    back; adaptive execution splits a skewed key's partition in that join.
-    """
-    firsts = first_per_key(df, keys, order, [])
-    renamed = firsts.select(*keys, F.struct(*[F.col(c) for c in order]).alias("_first_order"))
-    return (df.join(renamed, list(keys), "left")
-            .withColumn(flag, F.struct(*[F.col(c) for c in order]) == F.col("_first_order"))
-            .drop("_first_order"))
-
-
 def rank_in_blocks(df: DataFrame, groups: Sequence[str], block, order: Sequence[str], name: str = "n") -> DataFrame:
     """Exact 1-based rank of rows by ``order`` within ``groups``, without sending a whole group to one task.
 

@@ -24,7 +24,7 @@ from tidemark.functions.keys import dimension_key, text_key
 from tidemark.functions.text import DECIMAL_PATTERN
 from tidemark.functions.time import export_time
 from tidemark.operators.decode import user_shape_reason, valid_posts, valid_prices
-from tidemark.operators.ordering import first_per_key, flag_first_per_key
+from tidemark.operators.ordering import first_per_key
 from tidemark.sources.tables import empty_as_null
 
 MONEY = T.DecimalType(38, 2)
@@ -100,12 +100,17 @@ def user_checks(decoded_users: DataFrame) -> DataFrame:
     """Every user message with ``reason`` null when accepted, else the first failed check.
 
     A well-formed id is repeated when an earlier well-formed message (by
-    arrival) has the same id after lower-casing.
+    arrival) has the same id after lower-casing.  The first arrival per id is
+    aggregated map-side and joined back to every message; adaptive execution
+    splits a hot id's partition in that join.
     """
     shaped = decoded_users.withColumn("reason", user_shape_reason()).withColumn("uid", F.lower("id"))
-    good = flag_first_per_key(shaped.where(F.col("reason").isNull()), ["uid"], ARRIVAL)
-    good = good.withColumn("reason", F.when(~F.col("is_first"), F.lit("repeated_id"))).drop("is_first")
-    return shaped.where(F.col("reason").isNotNull()).unionByName(good)
+    firsts = first_per_key(shaped.where(F.col("reason").isNull()), ["uid"], ARRIVAL, []).select(
+        "uid", F.struct(*[F.col(c) for c in ARRIVAL]).alias("_first"))
+    repeated = F.col("reason").isNull() & (F.struct(*[F.col(c) for c in ARRIVAL]) != F.col("_first"))
+    return (shaped.join(firsts, "uid", "left")
+            .withColumn("reason", F.when(repeated, F.lit("repeated_id")).otherwise(F.col("reason")))
+            .drop("_first"))
 
 
 def user_rows(checked: DataFrame) -> DataFrame:
