@@ -149,3 +149,24 @@ def test_seen_symbols_stream_survives_restart(spark, small, scratch):
     stored = [r["symbol"] for r in spark.read.parquet(out).collect()]
     assert len(stored) == len(set(stored))
     assert set(stored) == {r["symbol"] for r in jobs.seen_symbols_stream(spark, small).collect()}
+
+
+def test_failure_between_table_writes_is_repaired_by_replay(spark, small, scratch, monkeypatch):
+    messages = spark.read.parquet(os.path.join(small, "price_messages.parquet"))
+    wh = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    real_store = loaders.store_prices
+
+    def failing_store(*args, **kwargs):
+        raise RuntimeError("made-up failure after the coin write")
+
+    monkeypatch.setattr(loaders, "store_prices", failing_store)
+    with pytest.raises(RuntimeError):
+        loaders.load_price_batch(wh, messages, "price-000000000000")
+    assert wh.read("coin").count() > 0 and wh.read("price").count() == 0
+
+    monkeypatch.setattr(loaders, "store_prices", real_store)
+    loaders.load_price_batch(wh, messages, "price-000000000000")
+    cols = ["symbol", "timestamp", "high", "low", "volume", "price"]
+    assert _rows(views.prices(wh), cols) == _rows(jobs.price_stream_load(spark, small), cols)
+    coins = wh.read("coin")
+    assert coins.count() == coins.select("symbol").distinct().count()
