@@ -133,6 +133,44 @@ FROM (SELECT symbol, lag("timestamp") OVER (PARTITION BY symbol ORDER BY "timest
 WHERE gap_start IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 60
 """
 
+# User messages with the first failed check: not an object, no id, malformed id, id already taken.
+_USER_CHECKS = r"""
+WITH m AS (
+  SELECT partition, "offset", msg_time, CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v
+  FROM user_messages
+), c AS (
+  SELECT partition, "offset", msg_time, v,
+         CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END AS is_object,
+         CASE WHEN json_valid(v) THEN
+           CASE WHEN json_type(v, '$.id') = 'VARCHAR' THEN json_extract_string(v, '$.id') END END AS id
+  FROM m
+), s AS (
+  SELECT *, CASE WHEN NOT is_object THEN 'unparsable' WHEN id IS NULL THEN 'missing_id'
+                 WHEN NOT regexp_matches(id, '^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$')
+                 THEN 'bad_id' END AS shape
+  FROM c
+), checked AS (
+  SELECT *, CASE WHEN shape IS NULL AND row_number() OVER (
+                   PARTITION BY lower(id), shape IS NULL ORDER BY msg_time, partition, "offset") > 1
+                 THEN 'repeated_id' ELSE shape END AS reason
+  FROM s
+)
+"""
+
+USER_QUARANTINE = _USER_CHECKS + """
+SELECT partition, "offset", reason, v AS value FROM checked WHERE reason IS NOT NULL
+"""
+
+ACCEPTED_USERS = _USER_CHECKS + """
+SELECT lower(id) AS id, json_extract_string(v, '$.first_name') AS first_name,
+       json_extract_string(v, '$.last_name') AS last_name, json_extract_string(v, '$.gender') AS gender,
+       json_extract_string(v, '$.address') AS address, json_extract_string(v, '$.post_code') AS post_code,
+       json_extract_string(v, '$.email') AS email, json_extract_string(v, '$.username') AS username,
+       try_cast(json_extract_string(v, '$.registered_date') AS TIMESTAMP) AS registered_date,
+       json_extract_string(v, '$.phone') AS phone, json_extract_string(v, '$.picture') AS picture
+FROM checked WHERE reason IS NULL
+"""
+
 # Quarantined price messages: not a JSON object, then no text symbol, then no readable time.
 PRICE_QUARANTINE = """
 WITH m AS (
@@ -261,6 +299,42 @@ FROM entries
 """
 
 
+TOP_ENTRIES = "SELECT * FROM (" + LISTING_ENTRIES + ") WHERE pos < 400"
+
+LAST_ENTRY_PER_SYMBOL = """
+SELECT payload_id, symbol, arg_max(seq, pos) AS seq, max(pos) AS pos, arg_max_null(name, pos) AS name,
+       arg_max_null(market_cap, pos) AS market_cap, arg_max_null(circulating_supply, pos) AS circulating_supply
+FROM (""" + TOP_ENTRIES + """) WHERE symbol IS NOT NULL GROUP BY payload_id, symbol
+"""
+
+LISTING_FAILURES = "WITH " + _once("listing_responses") + """
+SELECT payload_id, seq, fetched_at,
+       CASE WHEN json_valid(body) THEN try_cast(json_extract_string(body, '$.status.error_code') AS BIGINT) END AS error_code,
+       CASE WHEN json_valid(body) THEN json_extract_string(body, '$.status.error_message') END AS error_message
+FROM listing_responses_once
+WHERE CASE WHEN json_valid(body)
+           THEN json_type(body) <> 'OBJECT' OR coalesce(json_type(body, '$.data'), '') <> 'ARRAY'
+           ELSE true END
+"""
+
+# Seen symbols start as placeholders; the latest response (by seq) listing them, and its last entry, overwrites them.
+COINS_FROM_PRICES = _with(*_PRICES) + """,
+seen AS (SELECT DISTINCT symbol FROM valid_prices),
+entries AS (""" + TOP_ENTRIES + """),
+winner AS (
+  SELECT symbol, arg_max_null(name, (seq, payload_id, pos)) AS name,
+         arg_max_null(market_cap, (seq, payload_id, pos)) AS market_cap,
+         arg_max_null(circulating_supply, (seq, payload_id, pos)) AS circulating_supply
+  FROM entries WHERE symbol IN (SELECT symbol FROM seen) GROUP BY symbol
+)
+SELECT s.symbol,
+       CASE WHEN w.symbol IS NULL THEN s.symbol ELSE w.name END AS name,
+       CASE WHEN w.symbol IS NULL THEN CAST(0 AS DECIMAL(38, 2)) ELSE w.market_cap END AS market_cap,
+       CASE WHEN w.symbol IS NULL THEN CAST(0 AS DECIMAL(38, 2)) ELSE w.circulating_supply END AS circulating_supply
+FROM seen s LEFT JOIN winner w ON s.symbol = w.symbol
+"""
+
+
 def _replay(table: str) -> str:
     return f"""
 SELECT partition, "offset", row_number() OVER (PARTITION BY partition ORDER BY "offset") AS n,
@@ -291,6 +365,12 @@ STATEMENTS: dict[str, str] = {
     "candle_rejects": CANDLE_FAILURES,
     "profile_rejects": PROFILE_FAILURES,
     "flatten_listings": LISTING_ENTRIES,
+    "top_listings": TOP_ENTRIES,
+    "last_listing_per_symbol": LAST_ENTRY_PER_SYMBOL,
+    "listing_failures": LISTING_FAILURES,
+    "coin_dimension_from_prices": COINS_FROM_PRICES,
+    "user_rejects": USER_QUARANTINE,
+    "user_stream_load": ACCEPTED_USERS,
     "price_topic_replay": _replay("price_messages"),
     "post_topic_replay": _replay("post_messages"),
     "user_topic_replay": _replay("user_messages"),
