@@ -254,17 +254,30 @@ candle_shapes AS (
   FROM candle_responses_once
 )"""
 
-CANDLE_RECORDS = "WITH " + CANDLE_SHAPES + r"""
-SELECT payload_id, replace(upper(request_key), 'USDT', '') AS symbol,
-       CASE WHEN regexp_matches(json_extract_string(body, '$[0][0]'), '^[+-]?[0-9]+$')
-            THEN make_timestamp(CAST(floor(CAST(json_extract_string(body, '$[0][0]') AS BIGINT) / 1000) AS BIGINT) * 1000000)
-       END AS "timestamp",
-       try_cast(json_extract_string(body, '$[0][1]') AS DOUBLE) AS open,
-       try_cast(json_extract_string(body, '$[0][2]') AS DOUBLE) AS high,
-       try_cast(json_extract_string(body, '$[0][3]') AS DOUBLE) AS low,
-       try_cast(json_extract_string(body, '$[0][4]') AS DOUBLE) AS close,
-       try_cast(json_extract_string(body, '$[0][5]') AS DOUBLE) AS volume
-FROM candle_shapes WHERE reason IS NULL
+CANDLE_RECORD_ROWS = r"""candle_records AS (
+  SELECT payload_id, seq, request_key AS market, replace(upper(request_key), 'USDT', '') AS symbol,
+         CASE WHEN regexp_matches(json_extract_string(body, '$[0][0]'), '^[+-]?[0-9]+$')
+              THEN make_timestamp(CAST(floor(CAST(json_extract_string(body, '$[0][0]') AS BIGINT) / 1000) AS BIGINT) * 1000000)
+         END AS "timestamp",
+         try_cast(json_extract_string(body, '$[0][1]') AS DOUBLE) AS open,
+         try_cast(json_extract_string(body, '$[0][2]') AS DOUBLE) AS high,
+         try_cast(json_extract_string(body, '$[0][3]') AS DOUBLE) AS low,
+         try_cast(json_extract_string(body, '$[0][4]') AS DOUBLE) AS close,
+         try_cast(json_extract_string(body, '$[0][5]') AS DOUBLE) AS volume
+  FROM candle_shapes WHERE reason IS NULL
+)"""
+
+CANDLE_RECORDS = "WITH " + CANDLE_SHAPES + ",\n" + CANDLE_RECORD_ROWS + """
+SELECT payload_id, symbol, "timestamp", open, high, low, close, volume FROM candle_records
+"""
+
+# Newest candle per market; equal times go to the later landing.
+LATEST_CANDLE = "WITH " + CANDLE_SHAPES + ",\n" + CANDLE_RECORD_ROWS + """
+SELECT market, arg_max(symbol, ("timestamp", seq)) AS symbol, arg_max(payload_id, ("timestamp", seq)) AS payload_id,
+       max("timestamp") AS "timestamp", arg_max_null(open, ("timestamp", seq)) AS open,
+       arg_max_null(high, ("timestamp", seq)) AS high, arg_max_null(low, ("timestamp", seq)) AS low,
+       arg_max_null(close, ("timestamp", seq)) AS close, arg_max_null(volume, ("timestamp", seq)) AS volume
+FROM candle_records WHERE "timestamp" IS NOT NULL GROUP BY market
 """
 
 CANDLE_FAILURES = "WITH " + CANDLE_SHAPES + """
@@ -301,6 +314,63 @@ FROM entries
 
 TOP_ENTRIES = "SELECT * FROM (" + LISTING_ENTRIES + ") WHERE pos < 400"
 
+# Socket frames that carry a non-empty kline object; k.t and k.T are different keys.
+FRAME_CANDLES = _once("kline_frames") + r""",
+frames AS (
+  SELECT payload_id, seq, request_key AS session, body,
+         CASE WHEN json_valid(body) THEN
+           CASE WHEN json_type(body, '$.data.k') = 'OBJECT' THEN len(json_keys(body, '$.data.k')) > 0 ELSE false END
+         ELSE false END AS has_k
+  FROM kline_frames_once
+),
+frame_candles AS (
+  SELECT payload_id, session, seq, json_extract_string(body, '$.data.k.s') AS market,
+         replace(json_extract_string(body, '$.data.k.s'), 'USDT', '') AS symbol,
+         CASE WHEN regexp_matches(json_extract_string(body, '$.data.k.t'), '^[+-]?[0-9]+$')
+              THEN make_timestamp(CAST(floor(CAST(json_extract_string(body, '$.data.k.t') AS BIGINT) / 1000) AS BIGINT) * 1000000)
+         END AS "timestamp",
+         try_cast(json_extract_string(body, '$.data.k.h') AS DOUBLE) AS high,
+         try_cast(json_extract_string(body, '$.data.k.l') AS DOUBLE) AS low,
+         try_cast(json_extract_string(body, '$.data.k.v') AS DOUBLE) AS volume,
+         try_cast(json_extract_string(body, '$.data.k.c') AS DOUBLE) AS price
+  FROM frames WHERE has_k
+)"""
+
+SOCKET_CANDLES = "WITH " + FRAME_CANDLES + """
+SELECT payload_id, session, seq, market, symbol, "timestamp", high, low, volume, price FROM frame_candles
+"""
+
+# Target markets: '<symbol>USDT' if listed, else 'USDT<symbol>', over the cleaned market list.
+_TARGET_PAIRS = r"""pairs AS (
+  SELECT DISTINCT regexp_replace(value, '^\s+|\s+$', '', 'g') AS pair FROM pair_list
+),
+targets AS (
+  SELECT DISTINCT coalesce(d.pair, i.pair) AS pair
+  FROM coin_catalog c
+  LEFT JOIN pairs d ON d.pair = c.symbol || 'USDT'
+  LEFT JOIN pairs i ON i.pair = 'USDT' || c.symbol
+  WHERE coalesce(d.pair, i.pair) IS NOT NULL
+),
+good AS (
+  SELECT * FROM frame_candles
+  WHERE market IN (SELECT pair FROM targets) AND "timestamp" IS NOT NULL AND price IS NOT NULL
+)"""
+
+KLINE_SNAPSHOT = "WITH " + FRAME_CANDLES + ",\n" + _TARGET_PAIRS + """
+SELECT session, symbol, arg_min(payload_id, seq) AS payload_id, arg_min("timestamp", seq) AS "timestamp",
+       arg_min_null(high, seq) AS high, arg_min_null(low, seq) AS low, arg_min_null(volume, seq) AS volume,
+       arg_min(price, seq) AS price
+FROM good GROUP BY session, symbol
+"""
+
+SNAPSHOT_COVERAGE = "WITH " + FRAME_CANDLES + ",\n" + _TARGET_PAIRS + """
+SELECT s.session, coalesce(p.processed, 0) AS processed,
+       (SELECT count(DISTINCT replace(pair, 'USDT', '')) FROM targets) AS targets,
+       coalesce(p.processed, 0) = (SELECT count(DISTINCT replace(pair, 'USDT', '')) FROM targets) AS complete
+FROM (SELECT DISTINCT request_key AS session FROM kline_frames) s
+LEFT JOIN (SELECT session, count(DISTINCT symbol) AS processed FROM good GROUP BY session) p ON s.session = p.session
+"""
+
 LAST_ENTRY_PER_SYMBOL = """
 SELECT payload_id, symbol, arg_max(seq, pos) AS seq, max(pos) AS pos, arg_max_null(name, pos) AS name,
        arg_max_null(market_cap, pos) AS market_cap, arg_max_null(circulating_supply, pos) AS circulating_supply
@@ -318,20 +388,29 @@ WHERE CASE WHEN json_valid(body)
 """
 
 # Seen symbols start as placeholders; the latest response (by seq) listing them, and its last entry, overwrites them.
-COINS_FROM_PRICES = _with(*_PRICES) + """,
-seen AS (SELECT DISTINCT symbol FROM valid_prices),
-entries AS (""" + TOP_ENTRIES + """),
-winner AS (
+SEEN = "seen AS (SELECT DISTINCT symbol FROM valid_prices)"
+TOP_400 = "entries AS (" + TOP_ENTRIES + ")"
+WINNERS = """winner AS (
   SELECT symbol, arg_max_null(name, (seq, payload_id, pos)) AS name,
          arg_max_null(market_cap, (seq, payload_id, pos)) AS market_cap,
          arg_max_null(circulating_supply, (seq, payload_id, pos)) AS circulating_supply
   FROM entries WHERE symbol IN (SELECT symbol FROM seen) GROUP BY symbol
-)
-SELECT s.symbol,
-       CASE WHEN w.symbol IS NULL THEN s.symbol ELSE w.name END AS name,
-       CASE WHEN w.symbol IS NULL THEN CAST(0 AS DECIMAL(38, 2)) ELSE w.market_cap END AS market_cap,
-       CASE WHEN w.symbol IS NULL THEN CAST(0 AS DECIMAL(38, 2)) ELSE w.circulating_supply END AS circulating_supply
-FROM seen s LEFT JOIN winner w ON s.symbol = w.symbol
+)"""
+COINS = """coins AS (
+  SELECT s.symbol,
+         CASE WHEN w.symbol IS NULL THEN s.symbol ELSE w.name END AS name,
+         CASE WHEN w.symbol IS NULL THEN CAST(0 AS DECIMAL(38, 2)) ELSE w.market_cap END AS market_cap,
+         CASE WHEN w.symbol IS NULL THEN CAST(0 AS DECIMAL(38, 2)) ELSE w.circulating_supply END AS circulating_supply
+  FROM seen s LEFT JOIN winner w ON s.symbol = w.symbol
+)"""
+
+COINS_FROM_PRICES = _with(*_PRICES, SEEN, TOP_400, WINNERS, COINS) + "SELECT * FROM coins"
+
+LATEST_PRICES = _with(*_PRICES, PRICE_ROWS, SEEN, TOP_400, WINNERS, COINS) + """
+SELECT l.symbol, c.name, c.market_cap, l."timestamp", l.price
+FROM (SELECT symbol, max("timestamp") AS "timestamp", arg_max_null(price, "timestamp") AS price
+      FROM price GROUP BY symbol) l
+JOIN coins c ON c.symbol = l.symbol
 """
 
 
@@ -369,6 +448,11 @@ STATEMENTS: dict[str, str] = {
     "last_listing_per_symbol": LAST_ENTRY_PER_SYMBOL,
     "listing_failures": LISTING_FAILURES,
     "coin_dimension_from_prices": COINS_FROM_PRICES,
+    "socket_candles": SOCKET_CANDLES,
+    "kline_snapshot": KLINE_SNAPSHOT,
+    "snapshot_coverage": SNAPSHOT_COVERAGE,
+    "latest_candle": LATEST_CANDLE,
+    "latest_price_per_coin": LATEST_PRICES,
     "user_rejects": USER_QUARANTINE,
     "user_stream_load": ACCEPTED_USERS,
     "price_topic_replay": _replay("price_messages"),
