@@ -414,6 +414,41 @@ JOIN coins c ON c.symbol = l.symbol
 """
 
 
+def _decoded(table: str, fields: str) -> str:
+    """Every message of a topic with its record fields; all null unless the value is one JSON object."""
+    return f"""
+WITH m AS (
+  SELECT partition, "offset", CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v FROM {table}
+), c AS (
+  SELECT partition, "offset", v, CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END AS is_object
+  FROM m
+)
+SELECT partition, "offset", {fields} FROM c
+"""
+
+
+def _when_object(expr: str) -> str:
+    return f"CASE WHEN is_object THEN {expr} END"
+
+
+DECODED_PRICES = _decoded("price_messages", ", ".join([
+    _when_object(_text("symbol")) + " AS symbol",
+    _when_object("try_cast(json_extract_string(v, '$.timestamp') AS TIMESTAMP)") + ' AS "timestamp"',
+    *[_when_object(_number(f)) + f" AS {f}" for f in ("open", "high", "low", "close", "volume")]]))
+
+DECODED_POSTS = _decoded("post_messages", ", ".join([
+    _when_object(_text("title")) + " AS title", _when_object(_text("url")) + " AS url",
+    _when_object(_text("content")) + " AS content",
+    _when_object("try_cast(json_extract_string(v, '$.time') AS TIMESTAMP)") + " AS time",
+    _when_object(_text("source")) + " AS source", _when_object(_text("symbol")) + " AS symbol"]))
+
+DECODED_USERS = _decoded("user_messages", ", ".join([
+    *[_when_object(f"json_extract_string(v, '$.{f}')") + f" AS {f}"
+      for f in ("id", "address", "email", "first_name", "gender", "last_name", "phone", "picture", "post_code")],
+    _when_object("try_cast(json_extract_string(v, '$.registered_date') AS TIMESTAMP)") + " AS registered_date",
+    _when_object("json_extract_string(v, '$.username')") + " AS username"]))
+
+
 def _replay(table: str) -> str:
     return f"""
 SELECT partition, "offset", row_number() OVER (PARTITION BY partition ORDER BY "offset") AS n,
@@ -423,6 +458,9 @@ FROM {table}
 
 
 STATEMENTS: dict[str, str] = {
+    "decode_prices": DECODED_PRICES,
+    "decode_posts": DECODED_POSTS,
+    "decode_users": DECODED_USERS,
     "price_stream_load": PRICE_TABLE,
     "coin_candle_summary": CANDLES_PER_COIN,
     "seen_symbols": SEEN_SYMBOLS,
