@@ -414,6 +414,51 @@ JOIN coins c ON c.symbol = l.symbol
 """
 
 
+def _profile(path: str) -> str:
+    return f"json_extract_string(body, '$.results[0].{path}')"
+
+
+# One user per response whose results hold a profile; the id is the payload id's MD5 as a UUID.
+PROFILE_USERS = "WITH " + _once("profile_responses") + """
+SELECT payload_id,
+       lower(concat_ws('-', substr(md5(payload_id), 1, 8), substr(md5(payload_id), 9, 4), substr(md5(payload_id), 13, 4),
+                       substr(md5(payload_id), 17, 4), substr(md5(payload_id), 21, 12))) AS id,
+       """ + _profile("name.first") + """ AS first_name, """ + _profile("name.last") + """ AS last_name,
+       """ + _profile("gender") + """ AS gender,
+       """ + _profile("location.street.number") + " || ' ' || " + _profile("location.street.name") + """
+         || ', ' || """ + _profile("location.city") + " || ', ' || " + _profile("location.state") + """
+         || ', ' || """ + _profile("location.country") + """ AS address,
+       """ + _profile("location.postcode") + """ AS post_code, """ + _profile("email") + """ AS email,
+       """ + _profile("login.username") + """ AS username, """ + _profile("dob.date") + """ AS dob,
+       """ + _profile("registered.date") + """ AS registered_date, """ + _profile("phone") + """ AS phone,
+       """ + _profile("picture.medium") + """ AS picture
+FROM profile_responses_once
+WHERE CASE WHEN json_valid(body) THEN coalesce(json_type(body, '$.results') = 'ARRAY', false)
+                                      AND coalesce(json_array_length(body, '$.results'), 0) > 0
+           ELSE false END
+"""
+
+# Stream symbols (valid price and post records) that the export backfill did not provide.
+STREAM_PLACEHOLDERS = _with(*_PRICES, *_POSTS) + r""",
+export AS (
+  SELECT nullif(symbol, '') AS symbol, nullif("timestamp", '') AS ts, nullif(market_cap, '') AS cap,
+         nullif(circulating_supply, '') AS supply
+  FROM merged_posts
+),
+export_ok AS (
+  SELECT count(*) = 0 AS ok FROM export
+  WHERE (ts IS NOT NULL AND (NOT regexp_matches(ts, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$')
+                             OR try_cast(ts AS TIMESTAMP) IS NULL))
+     OR (cap IS NOT NULL AND NOT regexp_matches(cap, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'))
+     OR (supply IS NOT NULL AND NOT regexp_matches(supply, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'))
+),
+stream_symbols AS (SELECT symbol FROM valid_prices UNION SELECT symbol FROM post)
+SELECT symbol, symbol AS name, CAST(0 AS DECIMAL(38, 2)) AS market_cap, CAST(0 AS DECIMAL(38, 2)) AS circulating_supply
+FROM stream_symbols
+WHERE symbol NOT IN (SELECT symbol FROM export WHERE symbol IS NOT NULL AND (SELECT ok FROM export_ok))
+"""
+
+
 def _decoded(table: str, fields: str) -> str:
     """Every message of a topic with its record fields; all null unless the value is one JSON object."""
     return f"""
@@ -461,6 +506,8 @@ STATEMENTS: dict[str, str] = {
     "decode_prices": DECODED_PRICES,
     "decode_posts": DECODED_POSTS,
     "decode_users": DECODED_USERS,
+    "profile_sweep": PROFILE_USERS,
+    "stream_coin_placeholders": STREAM_PLACEHOLDERS,
     "price_stream_load": PRICE_TABLE,
     "coin_candle_summary": CANDLES_PER_COIN,
     "seen_symbols": SEEN_SYMBOLS,
