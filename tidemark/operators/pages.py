@@ -167,8 +167,8 @@ class _ArticleParser(_PageParser):
             h1 = node.parent
             div = h1.parent if h1 is not None else None
             pane = div.parent if div is not None else None
-            if (h1 is not None and h1.tag == "h1" and div is not None and div.tag == "div" and div.index == 1
-                    and pane is not None and pane.attrs.get("id") == "detail_pane"):
+            if (h1 is not None and h1.tag == "h1" and h1.index == 1 and div is not None and div.tag == "div"
+                    and div.index == 1 and pane is not None and pane.attrs.get("id") == "detail_pane"):
                 self.tweet_href_found = True
                 self.tweet_href = node.attrs.get("href")
 
