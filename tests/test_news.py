@@ -79,3 +79,26 @@ def test_post_records_follow_links_to_next_fetch_and_limit_counts_successes(spar
     assert [p["title"] for p in lists[1]] == ["second"] and lists[2] == []
     sweep = news.news_sweep(catalog, index, pages).collect()
     assert [(r["position"], r["symbol"], r["url"]) for r in sweep] == [(1, "ABC", "https://n.example/news/2")]
+
+
+def test_parser_nesting_scripts_and_presence():
+    nested = ('<div class="news-row news-row-reddit"><div><span><a class="click-area" href="a/b?x=1"></a></span>'
+              '</div></div><div class="news-row news-row-link"><a class="other" href="/no"></a></div>')
+    assert parse_index(nested) == ["a/b?x=1"]
+    body = ('<div class="description"><div class="description-body">Visible <script>var hidden = 1;</script>'
+            '<style>.x{}</style>text&nbsp;&lt;ok&gt;</div></div>')
+    assert parse_article(_article(body=body))["content"] == "Visible text <ok>"
+    empty_body = '<div class="description"><div class="description-body"></div></div>'
+    assert parse_article(_article(body=empty_body))["content"] == ""
+    not_in_description = '<div class="description-body"><p>orphan</p></div>'
+    assert parse_article(_article(body=not_in_description))["content"] == "Content not available"
+
+
+def test_links_resolve_against_the_page_url(spark):
+    index = spark.createDataFrame(
+        [("ABC", "https://n.example/news/ABC/", dt.datetime(2026, 1, 1),
+          '<div class="news-row news-row-link"><a class="click-area" href="../1/x/"></a>'
+          '<a class="click-area" href="https://other.example/y"></a></div>')],
+        "symbol string, url string, fetched_at timestamp, html string")
+    links = [(r["pos"], r["link"]) for r in news.news_links(index).orderBy("pos").collect()]
+    assert links == [(1, "https://n.example/news/1/x/"), (2, "https://other.example/y")]
