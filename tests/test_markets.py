@@ -109,3 +109,11 @@ def test_responses_landed_twice_yield_once(spark):
     presp = spark.createDataFrame([("u0", 0, "k", dt.datetime(2026, 1, 1), profile)] * 2,
                                   "payload_id string, seq bigint, request_key string, fetched_at timestamp, body string")
     assert profiles.profile_sweep(presp).count() == 1
+
+
+def test_collection_requests_and_socket_subscription(spark):
+    targets = markets.fetch_targets(_catalog(spark, ["BBB", "AAA", "CCC"]), _pairs(spark, ["AAAUSDT", "USDTBBB"]))
+    requests = [(r["market"], r["interval"], r["limit"]) for r in markets.rest_requests(targets).orderBy("position").collect()]
+    assert requests == [("USDTBBB", "1m", 1), ("AAAUSDT", "1m", 1)]
+    sub = markets.socket_subscription(targets).collect()[0]
+    assert (sub["streams"], sub["n_channels"]) == ("usdtbbb@kline_5m/aaausdt@kline_5m", 2)

@@ -55,6 +55,24 @@ def fetch_targets(catalog: DataFrame, pairs: DataFrame, watchlist: DataFrame | N
             .select("position", "coinID", "symbol", "pair", "is_inverse", socket_channel(F.col("pair")).alias("channel")))
 
 
+def rest_requests(targets: DataFrame, interval: str = "1m", limit: int = 1) -> DataFrame:
+    """Candle request parameters per target market: the market, the bar interval and how many bars."""
+    return targets.select("position", "symbol", F.col("pair").alias("market"),
+                          F.lit(interval).alias("interval"), F.lit(limit).alias("limit"))
+
+
+def socket_subscription(targets: DataFrame) -> DataFrame:
+    """One row: every target's kline channel joined with '/', in catalog order, as one combined stream path.
+
+    The list holds one entry per target market, bounded by the fixed-size
+    catalog, so it is collected into a single row.
+    """
+    channels = targets.groupBy().agg(F.array_sort(F.collect_list(F.struct("position", "channel"))).alias("_c"))
+    return channels.select(
+        F.array_join(F.transform("_c", lambda c: c["channel"]), "/").alias("streams"),
+        F.size("_c").alias("n_channels"))
+
+
 def unresolved_coins(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
     """Catalog rows no listed market resolves."""
     return resolve_pairs(catalog, pairs).where(F.col("pair").isNull()).select("position", "coinID", "symbol")
