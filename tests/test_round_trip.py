@@ -44,3 +44,19 @@ def test_user_messages_round_trip(spark, medium):
                     dt.datetime.strptime(r["registered_date"], "%Y-%m-%dT%H:%M:%S.%fZ"))
                 for k, r in records.items()}
     assert got == expected
+
+
+def test_published_message_files_decode_back(spark, small, scratch):
+    import os
+
+    from tidemark.sources.topics import ENVELOPE_COLUMNS
+    from tidemark.streaming.sinks import publish_to_files
+
+    folder = os.path.join(scratch, "price_topic")
+    publish_to_files(jobs.price_message_encode(spark, small), folder, "stream_coin")
+    landed = spark.read.parquet(folder)
+    messages = landed.select(F.col("topic"), F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+                             F.lit(dt.datetime(2026, 1, 1)).alias("msg_time"), "value").select(*ENVELOPE_COLUMNS)
+    decoded = {(r["symbol"], r["timestamp"], r["close"]) for r in decode.decode_prices(messages).collect()}
+    expected = {(r["symbol"], r["timestamp"], r["close"]) for r in jobs.candle_sweep(spark, small).collect()}
+    assert decoded == expected and landed.where(F.col("key").isNotNull()).count() == 0

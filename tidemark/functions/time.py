@@ -22,11 +22,6 @@ def export_time(c: Column) -> Column:
     return F.when(c.rlike(EXPORT_TIME_PATTERN), c.try_cast("timestamp"))
 
 
-def message_time_text(c: Column) -> Column:
-    """Timestamp to the 'yyyy-MM-dd HH:mm:ss' text used in topic messages."""
-    return F.date_format(c, MESSAGE_TIME_FORMAT)
-
-
 def age_unit(token: Column) -> Column:
     """The unit rule for relative ages: the first of 'h', 'd', 'm' contained in the unit token.
 

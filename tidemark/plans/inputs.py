@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import decode, markets, warehouse
 from tidemark.session import use_utc
@@ -56,6 +55,3 @@ class Inputs:
     def stored_posts(self) -> DataFrame:
         return warehouse.post_rows(self.posts())
 
-
-def symbols_of(df: DataFrame) -> DataFrame:
-    return df.select("symbol").where(F.col("symbol").isNotNull()).distinct()

@@ -47,12 +47,6 @@ def with_file_position(df: DataFrame, name: str = "position") -> DataFrame:
     )
 
 
-def file_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """Add a stable per-row identity (file path and row index) without counting anything."""
-    return df.withColumn(name, F.struct(F.col("_metadata.file_path").alias("file"),
-                                        F.col("_metadata.row_index").alias("row")))
-
-
 def once_per_payload(df: DataFrame) -> DataFrame:
     """Landed responses sometimes land twice as identical rows; keep one per payload_id."""
     return df.dropDuplicates(["payload_id"])
