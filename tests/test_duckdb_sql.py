@@ -34,18 +34,23 @@ def _same(got, expected):
     return True
 
 
-@pytest.fixture(scope="module")
-def duck(medium):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """A folder of landed tables and a DuckDB connection with a view per table."""
+    root = os.path.join(data_root, request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(medium, name + '.parquet')}')")
-    return con
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(root, name + '.parquet')}')")
+    return root, con
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_equals_statement(spark, medium, duck, name):
-    df = getattr(jobs, name)(spark, medium)
+def test_job_equals_statement(spark, tables, name):
+    root, duck = tables
+    df = getattr(jobs, name)(spark, root)
     rel = duck.sql(STATEMENTS[name])
     assert [c.lower() for c in rel.columns] == df.columns
     expected = [tuple(_norm(v) for v in row) for row in rel.fetchall()]
