@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for all timestamp text, adaptive
@@ -32,16 +34,18 @@ def build_session(app: str = "tidemark", master: str | None = None, conf: dict |
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, as written there.
 
     On a cluster this must be a location every executor can reach (HDFS, an
-    object store); jobs never fall back to a machine-local temporary folder.
+    object store), so a missing setting is an error. A local session without the
+    setting gets a folder of its own under the system's temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
