@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, mixing, pseudonyms, quality, secrets, shingle_join, token_counts, token_files, toxicity
+from tidemark.llm import decontaminate, mixing, pseudonyms, quality, repeats, secrets, shingle_join, token_counts, token_files, toxicity
 from tidemark.llm.storage import new_folder, stored
 
 MODEL_LIMIT = 4096
@@ -91,6 +91,12 @@ def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
     return pseudonyms.pseudonymise(docs, key).select("doc_id", "text", "private", F.size("private").alias("n_private"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: what is left after cutting passages of 100 bytes or more that occur earlier."""
+    found = repeats.remove_repeats(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Per document: counts and places of secrets found by patterns and by entropy."""
     found = secrets.find_secrets(_table(spark, root, "documents").select("doc_id", "text"))
