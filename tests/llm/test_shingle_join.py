@@ -46,10 +46,9 @@ def test_one_passage_in_many_texts_links_none_of_them(spark):
     assert all(r.component_id == r.doc_id for r in found)
 
 
-def test_pairs_left_apart_by_the_pivots_are_compared(spark, monkeypatch):
-    monkeypatch.setattr(shingle_join, "PIVOTS", 1)
+def test_pairs_left_apart_by_the_pivots_are_compared(spark):
     base = " ".join(f"w{i}" for i in range(100))
-    docs = [(i, edited(base, i, 2)) for i in range(40)]
+    docs = [(i, edited(edited(base, i % 9, 3), i, i % 3)) for i in range(60)]
     found = shingle_join.near_duplicate_components(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(docs)
 

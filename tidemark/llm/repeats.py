@@ -258,7 +258,9 @@ def repeated_spans(docs: DataFrame, split_blocks: int = SPLIT_BLOCKS) -> DataFra
                    .where("repeats or shared"), "repeated-blocks")
 
     edges = found.where("not repeats")
-    many = edges.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > split_blocks).select("anchor", F.lit(True).alias("split"))
+    # At most one row per ``split_blocks`` edges; stored, so that its join is planned by its known size.
+    many = stored(edges.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > split_blocks)
+                  .select("anchor", F.lit(True).alias("split")), "split-anchors")
     per_doc = (edges.join(many, "anchor", "left").groupBy("doc_id").agg(F.collect_list(
         F.struct("anchor", "first", "past", F.coalesce("split", F.lit(False)).alias("split"))).alias("edges")))
     strings = (docs.join(per_doc, "doc_id").select("doc_id", "text", "edges")

@@ -10,9 +10,10 @@ partitions), so every fragment of a document's set can be handled apart from the
 * Counting: for candidate pairs, the overlap is counted in every fragment separately and summed per
   pair, which gives the exact similarity.
 
-Documents with equal sets are one candidate. Within a key only a few pivots are paired with the
-others; pairs that this leaves in different components are then compared too, so components are
-those of all links while a large group of copies costs little more than one comparison each.
+Documents with equal sets are one candidate. Within a key, first only the set that shares most keys with
+others is paired with the rest, which joins a large group of copies at one comparison each. Pairs that
+this leaves in different components are then compared too, so components are those of all links. Sets
+with too many shingles of their own to be similar to any other are left out of that by a count.
 """
 
 from __future__ import annotations
@@ -33,7 +34,6 @@ SHINGLE_WORDS = 5
 KEYS = 48
 FRAGMENTS_PER_KEY = 5
 COUNTED_FRAGMENTS = 16
-PIVOTS = 4
 
 _N = KEYS * FRAGMENTS_PER_KEY
 _EDGES = np.array([(i << 64) // _N for i in range(1, _N)], np.uint64)
@@ -104,6 +104,22 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       names=["node", "partner", "n", "fragment", "shingles"])
 
 
+def _lone_shingles(texts: DataFrame) -> DataFrame:
+    """Per node, how many of its shingles lie in no other node's set; nodes without any are left out."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for node, digest, text in zip(*(column.to_pylist() for column in batch.columns)):
+                shingles = shingle_set(text, hashes)
+                if _digest(shingles) == digest:
+                    yield pa.record_batch([pa.array(np.full(len(shingles), node)), pa.array(shingles.view(np.int64))],
+                                          names=["node", "shingle"])
+
+    rows = texts.select("node", "digest", "text").mapInArrow(explode, "node long, shingle long")
+    return (rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+            .groupBy("node").agg(F.count("*").alias("lone")))
+
+
 def verified_links(pairs: DataFrame, texts: DataFrame, percent: int = 80) -> DataFrame:
     """Of distinct pairs (a, b), those whose sets are similar enough; ``texts`` has node, digest and text."""
     schema = "node long, partner long, n long, fragment int, shingles array<long>"
@@ -131,34 +147,46 @@ def near_duplicate_components(docs: DataFrame, doc_column: str = "doc_id", text_
     sketches = stored(narrow.mapInArrow(_sketch, "doc_id long, n_shingles long, digest binary, keys array<long>"),
                       "shingle-sketches")
     sets = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
-            .agg(F.min("doc_id").alias("node"), F.max("keys").alias("keys")))
+            .agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n"), F.max("keys").alias("keys")))
     sets = stored(sets, "shingle-sets")
-    nodes = sets.groupBy("node").agg(F.min("digest").alias("digest"))
 
     keyed = sets.select("node", F.explode("keys").alias("key"))
-    order = F.struct(F.xxhash64("node", F.pmod("key", F.lit(PIVOTS))), "node")
     shared_keys = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"),
-                                           F.min(order).alias("pivot")).where("first != last")
-    members = stored(keyed.join(shared_keys.select("key", "pivot.node"), "key")
-                     .toDF("key", "node", "pivot"), "shared-shingle-keys")
-    texts = (narrow.join(members.select("node").distinct(), F.col("doc_id") == F.col("node"))
-             .dropDuplicates(["doc_id", "text"]).join(nodes, "node").select("node", "digest", "text"))
+                                           F.count("*").alias("size")).where("first != last").select("key", "size")
+    members = stored(keyed.join(shared_keys, "key"), "shared-shingle-keys")
+    weights = stored(members.groupBy("node").agg(F.sum("size").alias("weight")), "key-members")
+    # Rows that repeat an id may differ in text: the set with the smallest digest stands for them.
+    nodes = sets.join(weights, "node").groupBy("node").agg(F.min(F.struct("digest", "n")).alias("set"))
+    nodes = stored(nodes.select("node", "set.*"), "candidate-sets")
+    texts = (narrow.join(nodes, F.col("doc_id") == F.col("node")).dropDuplicates(["doc_id", "text"])
+             .select("node", "digest", "text"))
     texts = stored(texts, "candidate-texts")
 
-    tested = stored(members.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(),
-                    "pivot-pairs")
+    pivots = members.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("pivot"))
+    tested = stored(members.join(pivots.select("key", F.col("pivot.node").alias("b")), "key").where("node != b")
+                    .select(F.col("node").alias("a"), "b").distinct(), "pivot-pairs")
     links = stored(verified_links(tested, texts, percent), "pivot-links")
     components = stored(connected_components(links), "pivot-components")
 
-    # What the pivots left apart: every pair of a key's sets in different components.
-    placed = members.join(components, "node", "left").select(
+    # What the pivots left apart: the pairs of a key's sets in different components.
+    placed = members.select("key", "node").join(components, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     placed = stored(placed.join(split, "key", "left_semi"), "split-shingle-keys")
-    rest = (placed.alias("x").join(placed.alias("y"), "key").where("x.component < y.component")
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    rest = rest.join(tested.union(tested.select("b", "a")), ["a", "b"], "left_anti")
-    rest_links = stored(verified_links(stored(rest, "other-pairs"), texts, percent), "other-links")
+    apart = placed.select("node").distinct()
+    able = (nodes.join(apart, "node").join(_lone_shingles(texts.join(apart, "node", "left_semi")), "node", "left")
+            .select("node", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("common"))
+            .where(100 * F.col("common") >= percent * F.col("n")))
+    placed = stored(placed.join(stored(able, "sets-with-common-shingles"), "node"), "sets-left-apart")
+    # Sets that share several keys meet once, at the smallest of them.
+    placed = placed.join(placed.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
+    x, y = placed.alias("x"), placed.alias("y")
+    enough = (100 + percent) * F.least("x.common", "y.common") >= percent * (F.col("x.n") + F.col("y.n"))
+    once = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
+    rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & enough & once)
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    rest = stored(rest.join(tested.union(tested.select("b", "a")), ["a", "b"], "left_anti"), "other-pairs")
+    rest_links = stored(verified_links(rest, texts, percent), "other-links")
     if not rest_links.isEmpty():
         components = stored(connected_components(links.union(rest_links)), "components")
 
