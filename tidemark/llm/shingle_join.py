@@ -12,8 +12,8 @@ partitions), so every fragment of a document's set can be handled apart from the
 
 Documents with equal sets are one candidate. Within a key, first only the set that shares most keys with
 others is paired with the rest, which joins a large group of copies at one comparison each. Pairs that
-this leaves in different components are then compared too, so components are those of all links. Sets
-with too many shingles of their own to be similar to any other are left out of that by a count.
+this leaves in different components are then compared too, so components are those of all links; pairs
+that differ in too many fragments to be similar are dismissed before their shingles are counted.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.hashing import WordHashes, runs, scramble
@@ -40,6 +42,8 @@ _EDGES = np.array([(i << 64) // _N for i in range(1, _N)], np.uint64)
 _SEEDS = scramble(np.arange(1, _N + 1, dtype=np.uint64))
 _COUNT_EDGES = np.array([(i << 64) // COUNTED_FRAGMENTS for i in range(1, COUNTED_FRAGMENTS)], np.uint64)
 
+_MARK_EDGES = np.arange(1, 256, dtype=np.uint64) << np.uint64(56)
+
 
 def shingle_set(text: str | None, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct shingle hashes; a shorter text is one shingle, a text without words none."""
@@ -104,20 +108,28 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       names=["node", "partner", "n", "fragment", "shingles"])
 
 
-def _lone_shingles(texts: DataFrame) -> DataFrame:
-    """Per node, how many of its shingles lie in no other node's set; nodes without any are left out."""
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for node, digest, text in zip(*(column.to_pylist() for column in batch.columns)):
-                shingles = shingle_set(text, hashes)
-                if _digest(shingles) == digest:
-                    yield pa.record_batch([pa.array(np.full(len(shingles), node)), pa.array(shingles.view(np.int64))],
-                                          names=["node", "shingle"])
+def fragment_marks(shingles: np.ndarray) -> bytes:
+    """One byte per fragment that depends on all its shingles; sets differ wherever their bytes do."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(scramble(shingles), dtype=np.uint64)])
+    at = np.concatenate([[0], np.searchsorted(shingles, _MARK_EDGES), [len(shingles)]])
+    return (scramble(sums[at[1:]] - sums[at[:-1]]) >> np.uint64(56)).astype(np.uint8).tobytes()
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in batches:
+        rows = [(node, shingle_set(text, hashes), digest) for node, digest, text in
+                zip(*(column.to_pylist() for column in batch.columns))]
+        rows = [(node, fragment_marks(shingles)) for node, shingles, digest in rows if _digest(shingles) == digest]
+        yield pa.record_batch([pa.array([node for node, _ in rows], pa.int64()),
+                               pa.array([marks for _, marks in rows], pa.binary())], names=["node", "marks"])
+
 
-    rows = texts.select("node", "digest", "text").mapInArrow(explode, "node long, shingle long")
-    return (rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
-            .groupBy("node").agg(F.count("*").alias("lone")))
+@F.pandas_udf(T.IntegerType())
+def _differing(left: pd.Series, right: pd.Series) -> pd.Series:
+    """In how many fragments two sets differ, which is at most the number of shingles that only one has."""
+    a, b = (np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1) for marks in (left, right))
+    return pd.Series((a != b).sum(axis=1))
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, percent: int = 80) -> DataFrame:
@@ -173,19 +185,22 @@ def near_duplicate_components(docs: DataFrame, doc_column: str = "doc_id", text_
         "key", "node", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     placed = stored(placed.join(split, "key", "left_semi"), "split-shingle-keys")
-    apart = placed.select("node").distinct()
-    able = (nodes.join(apart, "node").join(_lone_shingles(texts.join(apart, "node", "left_semi")), "node", "left")
-            .select("node", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("common"))
-            .where(100 * F.col("common") >= percent * F.col("n")))
-    placed = stored(placed.join(stored(able, "sets-with-common-shingles"), "node"), "sets-left-apart")
+    placed = placed.join(nodes.select("node", "n"), "node")
     # Sets that share several keys meet once, at the smallest of them.
     placed = placed.join(placed.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
     x, y = placed.alias("x"), placed.alias("y")
-    enough = (100 + percent) * F.least("x.common", "y.common") >= percent * (F.col("x.n") + F.col("y.n"))
+    total = F.col("x.n") + F.col("y.n")
+    enough = (100 + percent) * F.least("x.n", "y.n") >= percent * total
     once = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
     rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & enough & once)
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-    rest = stored(rest.join(tested.union(tested.select("b", "a")), ["a", "b"], "left_anti"), "other-pairs")
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), total.alias("total")))
+    rest = rest.join(tested.union(tested.select("b", "a")), ["a", "b"], "left_anti")
+    marks = stored(texts.join(placed.select("node").distinct(), "node", "left_semi").select("node", "digest", "text")
+                   .mapInArrow(_mark, "node long, marks binary"), "fragment-marks")
+    rest = (rest.join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
+            .withColumn("apart", _differing("marks_a", "marks_b"))
+            .where((100 + percent) * (F.col("total") - F.col("apart")) >= 2 * percent * F.col("total")))
+    rest = stored(rest.select("a", "b"), "other-pairs")
     rest_links = stored(verified_links(rest, texts, percent), "other-links")
     if not rest_links.isEmpty():
         components = stored(connected_components(links.union(rest_links)), "components")
