@@ -22,11 +22,9 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.hashing import WordHashes, runs, scramble
@@ -108,11 +106,25 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       names=["node", "partner", "n", "fragment", "shingles"])
 
 
-def fragment_marks(shingles: np.ndarray) -> bytes:
-    """One byte per fragment that depends on all its shingles; sets differ wherever their bytes do."""
+def fragment_marks(shingles: np.ndarray) -> np.ndarray:
+    """Four bits per fragment that depend on all its shingles; sets differ wherever their bits do.
+
+    The 256 fragments' first bits fill four 64-bit numbers, then their second bits, and so on.
+    """
     sums = np.concatenate([[np.uint64(0)], np.cumsum(scramble(shingles), dtype=np.uint64)])
     at = np.concatenate([[0], np.searchsorted(shingles, _MARK_EDGES), [len(shingles)]])
-    return (scramble(sums[at[1:]] - sums[at[:-1]]) >> np.uint64(56)).astype(np.uint8).tobytes()
+    marks = scramble(sums[at[1:]] - sums[at[:-1]])
+    bits = (marks[None, :] >> np.arange(60, 64, dtype=np.uint64)[:, None]) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def differing_fragments(left: Column, right: Column) -> Column:
+    """In how many fragments the marks differ: at most the number of shingles that only one set has."""
+    words = []
+    for word in range(4):
+        planes = [left[word + 4 * bit].bitwiseXOR(right[word + 4 * bit]) for bit in range(4)]
+        words.append(F.bit_count(planes[0].bitwiseOR(planes[1]).bitwiseOR(planes[2]).bitwiseOR(planes[3])))
+    return words[0] + words[1] + words[2] + words[3]
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,14 +134,7 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 zip(*(column.to_pylist() for column in batch.columns))]
         rows = [(node, fragment_marks(shingles)) for node, shingles, digest in rows if _digest(shingles) == digest]
         yield pa.record_batch([pa.array([node for node, _ in rows], pa.int64()),
-                               pa.array([marks for _, marks in rows], pa.binary())], names=["node", "marks"])
-
-
-@F.pandas_udf(T.IntegerType())
-def _differing(left: pd.Series, right: pd.Series) -> pd.Series:
-    """In how many fragments two sets differ, which is at most the number of shingles that only one has."""
-    a, b = (np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1) for marks in (left, right))
-    return pd.Series((a != b).sum(axis=1))
+                               pa.array([marks for _, marks in rows], pa.list_(pa.int64()))], names=["node", "marks"])
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, percent: int = 80) -> DataFrame:
@@ -186,21 +191,20 @@ def near_duplicate_components(docs: DataFrame, doc_column: str = "doc_id", text_
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     placed = stored(placed.join(split, "key", "left_semi"), "split-shingle-keys")
     placed = placed.join(nodes.select("node", "n"), "node")
+    marks = (texts.join(placed.select("node").distinct(), "node", "left_semi").select("node", "digest", "text")
+             .mapInArrow(_mark, "node long, marks array<long>"))
     # Sets that share several keys meet once, at the smallest of them.
-    placed = placed.join(placed.groupBy("node").agg(F.collect_set("key").alias("keys")), "node")
+    details = placed.groupBy("node").agg(F.collect_set("key").alias("keys")).join(marks, "node")
+    placed = stored(placed.join(stored(details, "fragment-marks"), "node"), "sets-left-apart")
     x, y = placed.alias("x"), placed.alias("y")
     total = F.col("x.n") + F.col("y.n")
-    enough = (100 + percent) * F.least("x.n", "y.n") >= percent * total
+    # Sets with d shingles that only one of them has share (total - d) / 2.
+    near = ((100 + percent) * (total - differing_fragments(F.col("x.marks"), F.col("y.marks"))) >= 2 * percent * total)
     once = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
-    rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & enough & once)
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), total.alias("total")))
+    rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & near & once)
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
     rest = rest.join(tested.union(tested.select("b", "a")), ["a", "b"], "left_anti")
-    marks = stored(texts.join(placed.select("node").distinct(), "node", "left_semi").select("node", "digest", "text")
-                   .mapInArrow(_mark, "node long, marks binary"), "fragment-marks")
-    rest = (rest.join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
-            .withColumn("apart", _differing("marks_a", "marks_b"))
-            .where((100 + percent) * (F.col("total") - F.col("apart")) >= 2 * percent * F.col("total")))
-    rest = stored(rest.select("a", "b"), "other-pairs")
+    rest = stored(rest, "other-pairs")
     rest_links = stored(verified_links(rest, texts, percent), "other-links")
     if not rest_links.isEmpty():
         components = stored(connected_components(links.union(rest_links)), "components")
