@@ -117,3 +117,20 @@ def test_collection_requests_and_socket_subscription(spark):
     assert requests == [("USDTBBB", "1m", 1), ("AAAUSDT", "1m", 1)]
     sub = markets.socket_subscription(targets).collect()[0]
     assert (sub["streams"], sub["n_channels"]) == ("usdtbbb@kline_5m/aaausdt@kline_5m", 2)
+
+
+def test_watchlist_replaces_the_catalog_unless_empty(spark):
+    catalog, pairs = _catalog(spark, ["AAA", "BBB"]), _pairs(spark, ["AAAUSDT", "BBBUSDT", "NEWUSDT"])
+    watched = spark.createDataFrame([("NEW",), ("BBB",), ("BBB",)], "symbol string")
+    rows = markets.fetch_targets(catalog, pairs, watched).collect()
+    assert {(r["symbol"], r["position"]) for r in rows} == {("NEW", None), ("BBB", 2)} and len(rows) == 2
+    assert markets.fetch_targets(catalog, pairs, watched.limit(0)).count() == 2
+
+
+def test_one_bad_value_leaves_other_candles_unchanged(spark):
+    rows = markets.candle_sweep(_responses(spark, [
+        ("AAAUSDT", '[[9223372036854775807,"1","2","1","2","5"]]'), ("AAAUSDT", '[[1767225600000,"NaN","1d","0x1p3","1e2","5"]]'),
+    ])).orderBy("payload_id").collect()
+    assert rows[0]["timestamp"] is None and rows[0]["close"] == 2.0
+    assert rows[1]["timestamp"] == dt.datetime(2026, 1, 1)
+    assert (rows[1]["open"], rows[1]["high"], rows[1]["low"], rows[1]["close"]) == (None, None, None, 100.0)

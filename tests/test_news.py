@@ -1,7 +1,7 @@
 import datetime as dt
 
 from tidemark.operators import news
-from tidemark.operators.pages import parse_article, parse_index
+from tidemark.operators.pages import absolute_link, parse_article, parse_index
 
 # Pages below are made up for these tests.
 INDEX = """<div class="news">
@@ -102,3 +102,8 @@ def test_links_resolve_against_the_page_url(spark):
         "symbol string, url string, fetched_at timestamp, html string")
     links = [(r["pos"], r["link"]) for r in news.news_links(index).orderBy("pos").collect()]
     assert links == [(1, "https://n.example/news/1/x/"), (2, "https://other.example/y")]
+
+
+def test_a_malformed_link_stays_as_written():
+    assert absolute_link("https://site.example/news", "http://[bad") == "http://[bad"
+    assert absolute_link("https://site.example/news", "/a") == "https://site.example/a"

@@ -170,3 +170,27 @@ def test_failure_between_table_writes_is_repaired_by_replay(spark, small, scratc
     assert _rows(views.prices(wh), cols) == _rows(jobs.price_stream_load(spark, small), cols)
     coins = wh.read("coin")
     assert coins.count() == coins.select("symbol").distinct().count()
+
+
+def test_acknowledgement_alone_does_not_complete_the_snapshot(spark, small, scratch):
+    inputs = Inputs(spark, small)
+    wh = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    acknowledgements = inputs.table("kline_frames").where(~F.col("body").contains('"data"'))
+    assert acknowledgements.count() > 0
+    assert not loaders.load_snapshot_batch(wh, acknowledgements, inputs.targets(), "first")
+
+
+def test_backfill_after_a_stream_leaves_every_link_with_a_post(spark, small, scratch):
+    inputs = Inputs(spark, small)
+    wh = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    url = inputs.export_rows().where("url is not null").first()["url"]
+    # A made-up message about an article that the export holds too.
+    message = spark.createDataFrame([(url,)], "url string").select(
+        F.lit("posts").alias("topic"), F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
+        F.lit("2026-01-05 10:00:00").cast("timestamp").alias("msg_time"),
+        F.to_json(F.struct(F.lit("AAA").alias("symbol"), F.lit("t").alias("title"), "url", F.lit("c").alias("content"),
+                           F.lit("2026-01-05 10:00:00").alias("time"), F.lit("s").alias("source"))).cast("binary").alias("value"))
+    loaders.load_post_batch(wh, message, "stream")
+    assert loaders.load_export_backfill(wh, inputs.export_rows())
+    assert wh.read("post").where(F.col("url") == url).count() == 2
+    assert wh.read("post_coin").join(wh.read("post"), "post_id", "left_anti").count() == 0

@@ -10,6 +10,7 @@ _EDGE_WHITESPACE = r"^[\s]+|[\s]+$"
 
 UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 EXPORT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
@@ -26,3 +27,8 @@ def pair_to_symbol(c: Column) -> Column:
 
 def is_uuid(c: Column) -> Column:
     return c.rlike(UUID_PATTERN)
+
+
+def number(c: Column) -> Column:
+    """Decimal text as a double; null for any other text, such as 'NaN' or a number with a type suffix."""
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import EXPORT_TIME_PATTERN, INTEGER_PATTERN
 
+# The last millisecond of the year 9999; larger numbers are no times.
+LAST_MILLISECOND = 253_402_300_799_999
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def millis_text_to_second(c: Column) -> Column:
-    """Epoch-milliseconds text (or number) to a UTC timestamp truncated to whole seconds; null if not an integer."""
+    """Epoch-milliseconds text (or number) to a UTC timestamp truncated to whole seconds; null if not an integer or out of range."""
     text = c.cast("string")
     ms = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
-    return F.date_trunc("second", F.timestamp_millis(ms))
+    return F.date_trunc("second", F.timestamp_millis(F.when(F.abs(ms) <= LAST_MILLISECOND, ms)))
 
 
 def export_time(c: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.json import json_kind, with_parsed
-from tidemark.functions.text import pair_to_symbol, strip_whitespace
+from tidemark.functions.text import number, pair_to_symbol, strip_whitespace
 from tidemark.functions.time import millis_text_to_second
 from tidemark.operators.ordering import first_per_key, last_per_key
 from tidemark.sources.tables import once_per_payload
@@ -26,13 +26,13 @@ def resolve_pairs(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Matching is exact and case-sensitive.  Rows without a market keep a null
     ``pair``.  ``pairs`` is the cleaned market list (one row per market); the
-    market list is a fixed-size lookup list, so these joins broadcast it.
+    market list is small, which Spark sees from its size when it plans these joins.
     """
     direct = pairs.select(F.col("pair").alias("_direct"))
     inverse = pairs.select(F.col("pair").alias("_inverse"))
     joined = (catalog
-              .join(F.broadcast(direct), F.concat(F.col("symbol"), F.lit("USDT")) == F.col("_direct"), "left")
-              .join(F.broadcast(inverse), F.concat(F.lit("USDT"), F.col("symbol")) == F.col("_inverse"), "left"))
+              .join(direct, F.concat(F.col("symbol"), F.lit("USDT")) == F.col("_direct"), "left")
+              .join(inverse, F.concat(F.lit("USDT"), F.col("symbol")) == F.col("_inverse"), "left"))
     return (joined
             .withColumn("pair", F.coalesce("_direct", "_inverse"))
             .withColumn("is_inverse", F.col("_direct").isNull() & F.col("_inverse").isNotNull())
@@ -47,9 +47,12 @@ def fetch_targets(catalog: DataFrame, pairs: DataFrame, watchlist: DataFrame | N
     """Markets to collect, one per resolvable catalog row (position order and duplicates kept).
 
     ``catalog`` carries ``position``; a non-empty ``watchlist`` (column
-    ``symbol``) replaces the catalog's symbols for market selection.
+    ``symbol``) replaces the catalog's symbols for market selection: its symbols outside
+    the catalog have neither position nor coin id. An empty one means the whole catalog.
     """
-    rows = catalog if watchlist is None else catalog.join(watchlist.select("symbol").distinct(), "symbol", "left_semi")
+    rows = catalog
+    if watchlist is not None and not watchlist.isEmpty():
+        rows = watchlist.select("symbol").distinct().join(catalog, "symbol", "left")
     resolved = resolve_pairs(rows, pairs)
     return (resolved.where(F.col("pair").isNotNull())
             .select("position", "coinID", "symbol", "pair", "is_inverse", socket_channel(F.col("pair")).alias("channel")))
@@ -131,7 +134,7 @@ def candle_records(responses: DataFrame, distinct: bool = True) -> DataFrame:
         "payload_id", "seq", F.col("request_key").alias("market"),
         pair_to_symbol(F.upper(F.col("request_key"))).alias("symbol"),
         millis_text_to_second(F.get(c, 0)).alias("timestamp"),
-        *[F.get(c, i).try_cast("double").alias(name)
+        *[number(F.get(c, i)).alias(name)
           for i, name in enumerate(["open", "high", "low", "close", "volume"], start=1)])
     return once_per_payload(records) if distinct else records
 
@@ -183,10 +186,10 @@ def socket_candles(frames: DataFrame, distinct: bool = True) -> DataFrame:
                        field("s").alias("market"),
                        pair_to_symbol(field("s")).alias("symbol"),
                        millis_text_to_second(field("t")).alias("timestamp"),
-                       field("h").try_cast("double").alias("high"),
-                       field("l").try_cast("double").alias("low"),
-                       field("v").try_cast("double").alias("volume"),
-                       field("c").try_cast("double").alias("price"),
+                       number(field("h")).alias("high"),
+                       number(field("l")).alias("low"),
+                       number(field("v")).alias("volume"),
+                       number(field("c")).alias("price"),
                        field("t").alias("_t"), field("c").alias("_c")))
     return once_per_payload(decoded) if distinct else decoded
 
@@ -201,7 +204,7 @@ def good_target_frames(frames: DataFrame, targets: DataFrame) -> DataFrame:
     good = candles.where(F.col("_t").rlike(r"^[+-]?[0-9]+$") & F.col("price").isNotNull())
     # At most one target market per catalog row: bounded by the fixed-size catalog.
     target_pairs = targets.select(F.col("pair").alias("market")).distinct()
-    return good.join(F.broadcast(target_pairs), "market", "left_semi").drop("_t", "_c")
+    return good.join(target_pairs, "market", "left_semi").drop("_t", "_c")
 
 
 def kline_snapshot(frames: DataFrame, targets: DataFrame) -> DataFrame:

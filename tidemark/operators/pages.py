@@ -201,6 +201,14 @@ ARTICLE_SCHEMA = ("article_id long, url string, fetched_at timestamp, title stri
                   "content string")
 
 
+def absolute_link(page: str, href: str | None) -> str | None:
+    """The link's full address; one that is no valid address stays as written."""
+    try:
+        return None if href is None else urljoin(page, href)
+    except ValueError:
+        return href
+
+
 def index_links_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """mapInPandas body: one crawl per row -> one row per followed link, with its 1-based position."""
     for pdf in batches:
@@ -209,7 +217,7 @@ def index_links_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             for pos, href in enumerate(parse_index(html), start=1):
                 picks.append(i)
                 positions.append(pos)
-                links.append(None if href is None else urljoin(url, href))
+                links.append(absolute_link(url, href))
         out = pdf.iloc[picks][["crawl_id", "symbol", "url", "fetched_at"]].reset_index(drop=True)
         out = out.rename(columns={"url": "page_url"})
         out["pos"] = pd.Series(positions, dtype="int32")

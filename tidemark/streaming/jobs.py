@@ -46,7 +46,10 @@ def start_user_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, writer:
 
 def run_snapshot_stream(stream: DataFrame, targets: DataFrame, wh: Warehouse, checkpoint: str,
                         writer: str = "snapshot", available_now: bool = True) -> bool:
-    """Socket frames -> first good candle per session and target coin, stopping once every session is complete.
+    """Socket frames -> first good candle per session and target coin.
+
+    Stops once every session is complete and no frames are waiting, so a session that starts after
+    another one has finished is still stored.
 
     Returns whether the snapshot completed.
     """
@@ -56,7 +59,7 @@ def run_snapshot_stream(stream: DataFrame, targets: DataFrame, wh: Warehouse, ch
         state["complete"] = loaders.load_snapshot_batch(wh, batch_df, targets, batch_name(writer, batch_id))
 
     query = _start(stream, checkpoint, handler, available_now, f"{writer}_stream")
-    while query.isActive and not state["complete"]:
+    while query.isActive and (available_now or not state["complete"] or query.status["isDataAvailable"]):
         query.awaitTermination(5)
     if query.isActive:
         query.stop()

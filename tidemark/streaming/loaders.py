@@ -104,10 +104,10 @@ def load_user_batch(wh: Warehouse, messages: DataFrame, batch: str) -> None:
 
     An id already stored by an earlier batch makes the message a repeated id.
     """
-    checked = warehouse.user_checks(decode.decode_users(messages)).persist()
+    first_checks = warehouse.user_checks(decode.decode_users(messages)).persist()
     try:
         stored_ids = wh.read("created_users", exclude_batch=batch).select(F.col("id").alias("uid"), F.lit(True).alias("_taken"))
-        checked = (checked.join(stored_ids, "uid", "left")
+        checked = (first_checks.join(stored_ids, "uid", "left")
                    .withColumn("reason", F.when(F.col("reason").isNull() & F.col("_taken"), F.lit("repeated_id"))
                                .otherwise(F.col("reason"))).drop("_taken"))
         wh.write_batch("user_rejects", decode.rejects(checked), batch)
@@ -115,7 +115,7 @@ def load_user_batch(wh: Warehouse, messages: DataFrame, batch: str) -> None:
                                                                   *ARRIVAL)
         wh.write_batch("created_users", accepted, batch)
     finally:
-        checked.unpersist()
+        first_checks.unpersist()
 
 
 def load_export_backfill(wh: Warehouse, typed_rows: DataFrame, batch: str = "export-backfill") -> bool:
@@ -138,9 +138,10 @@ def load_export_backfill(wh: Warehouse, typed_rows: DataFrame, batch: str = "exp
         known_symbols = wh.read("coin", exclude_batch=batch).select("symbol")
         coins = warehouse.backfill_coins(rows).join(known_symbols, "symbol", "left_anti")
         wh.write_batch("coin", warehouse.coin_table(coins).withColumn("inserted_at", F.current_timestamp()), batch)
-        stored_urls = wh.read("post", exclude_batch=batch).select("url").distinct()
-        posts = warehouse.backfill_posts(rows).join(stored_urls, "url", "left_anti")
-        wh.write_batch("post", warehouse.backfill_post_table(posts).select(
+        # A streamed post of the same URL is another post: only the export's own ids count as stored.
+        stored_posts = wh.read("post", exclude_batch=batch).select("post_id").distinct()
+        posts = warehouse.backfill_post_table(warehouse.backfill_posts(rows)).join(stored_posts, "post_id", "left_anti")
+        wh.write_batch("post", posts.select(
             "*", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset")), batch)
         stored_links = wh.read("post_coin", exclude_batch=batch)
         links = warehouse.backfill_post_coin_table(warehouse.backfill_links(rows)).join(
@@ -157,7 +158,7 @@ def load_snapshot_batch(wh: Warehouse, frames: DataFrame, targets: DataFrame, ba
     Frames of sessions that already cover every target are ignored.  Emitted
     candles go to the price table through the same first-arrival rule as the
     price stream (arrival = fetch time, then frame order).  Returns True when
-    every session seen so far covers all targets, so the caller can stop.
+    there are sessions and each one seen so far covers all targets, so the caller can stop.
     """
     from tidemark.functions.text import pair_to_symbol
     from tidemark.operators import markets
@@ -182,4 +183,5 @@ def load_snapshot_batch(wh: Warehouse, frames: DataFrame, targets: DataFrame, ba
     finally:
         new.unpersist()
     coverage = wh.read("snapshot_emitted").groupBy("session").agg(F.count_distinct("symbol").alias("k"))
-    return coverage.where(F.col("k") < n_targets.scalar()).limit(1).count() == 0
+    sessions = coverage.agg(F.count("*").alias("seen"), F.count_if(F.col("k") < n_targets.scalar()).alias("open")).first()
+    return sessions["seen"] > 0 and sessions["open"] == 0
