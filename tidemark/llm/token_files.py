@@ -11,6 +11,7 @@ token count); ordinary zstandard tools skip both and decompress to plain ids.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import uuid
@@ -53,7 +54,7 @@ class Frame(NamedTuple):
 class Encoder:
     """Token ids of whole texts as bytes; the ids of short pieces are remembered."""
 
-    def __init__(self, tokenizer: str, limit: int = 300_000):
+    def __init__(self, tokenizer: str, limit: int = 500_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -198,6 +199,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             if batch.num_rows == 0:
                 continue
             if writer is None:
+                os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
                 encoder = Encoder(tokenizer)
                 system, base = _location(folder)
                 system.create_dir(base, recursive=True)
