@@ -101,3 +101,26 @@ def test_daily_bars_roll_up_minute_candles(spark):
     assert (first["open"], first["high"], first["low"], first["close"], first["volume"], first["n_candles"]) == (
         None, 5.0, 0.5, 3.5, 11.0, 3)
     assert bars[dt.date(2026, 1, 2)]["open"] == 1.0
+
+
+def test_fields_of_another_json_type_are_null(spark):
+    msgs = _messages(spark, [
+        '{"symbol": 123, "timestamp": 1700000000, "close": "NaN"}',
+        '{"symbol": {"a": 1}, "timestamp": "10:30", "open": 3}',
+        '{"symbol": "AAA", "timestamp": "2026-01-01 00:43:00", "close": 1} trailing',
+        '{"symbol": "AAA", "timestamp": "2026-01-01 00:43:00", "close": NaN}',
+        '{"symbol": "AAA"},{}',
+        '{"symbol": "AAA", "symbol": "BBB", "timestamp": "2026-01-01 00:43:00"}',
+    ])
+    decoded = decode.decode_prices(msgs)
+    rows = decode.with_reason(decoded, decode.price_reject_reason()).orderBy("offset").collect()
+    assert [(r["symbol"], r["timestamp"], r["open"], r["close"]) for r in rows[:5]] == [
+        (None, None, None, None), (None, None, 3.0, None), *[(None, None, None, None)] * 3]
+    assert [r["reason"] for r in rows] == ["missing_symbol"] * 2 + ["unparsable"] * 3 + [None]
+    assert decode.valid_prices(decoded).count() == 1
+
+
+def test_users_with_text_after_the_object_are_unparsable(spark):
+    msgs = _messages(spark, ['{"id": "3fd42208-b082-4fbb-b537-000000000000"} {"id": 1}'])
+    row = decode.decode_users(msgs).first()
+    assert row["id"] is None and not row["is_object"]

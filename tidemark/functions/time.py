@@ -24,6 +24,11 @@ def export_time(c: Column) -> Column:
     return F.when(c.rlike(EXPORT_TIME_PATTERN), c.try_cast("timestamp"))
 
 
+def message_time(c: Column) -> Column:
+    """Text that starts with a full date, read as UTC; null for any other text, such as a time of day alone."""
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), c.try_cast("timestamp"))
+
+
 def age_unit(token: Column) -> Column:
     """The unit rule for relative ages: the first of 'h', 'd', 'm' contained in the unit token.
 

@@ -2,7 +2,7 @@
 
 Decoders are permissive, as the consumers they replace: a missing, null or
 wrongly typed field is null and nothing is dropped.  A value that is null,
-empty or not a JSON object (including truncated text) decodes to all nulls.
+empty or not one JSON object (truncated, or with more text after it) decodes to all nulls.
 The reject functions then name the first failed check of each message.
 """
 
@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json import is_json_object
+from tidemark.functions.json import json_text, parse_json, with_parsed
 from tidemark.functions.text import is_uuid
+from tidemark.functions.time import message_time
 
 PRICE_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -57,21 +58,30 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
+def _decode(messages: DataFrame, schema: T.StructType, any_text: bool = False) -> DataFrame:
     """Envelope, raw text, the object-shape flag and the record fields.
 
-    ``from_json`` already yields all nulls for text that is not one JSON object
-    (arrays, scalars, truncated or empty text), so the record fields need no
-    separate shape test; ``is_object`` is only evaluated where a reject reason
-    is asked for.
+    Numbers are read only from JSON numbers, and text and times only from JSON strings;
+    with ``any_text``, values of other types count as their text.
     """
-    text = message_text(F.col("value"))
-    # ``inline`` expands the one parsed record into columns.  Filters on those
-    # columns stay above it, so each message is parsed exactly once even when
-    # a later filter asks for valid records only.
-    parsed = messages.select(*ENVELOPE, text.alias("raw"), F.inline(F.array(F.from_json(text, schema))))
-    return parsed.select(*ENVELOPE, "raw", is_json_object(F.col("raw")).alias("is_object"),
-                         *[f.name for f in schema.fields])
+    def sent_as(field: T.StructField) -> T.DataType:
+        if isinstance(field.dataType, T.DoubleType):
+            return field.dataType
+        return T.StringType() if any_text else T.VariantType()
+
+    sent = T.StructType([T.StructField(f.name, sent_as(f)) for f in schema.fields])
+    rows = messages.select(*ENVELOPE, message_text(F.col("value")).alias("raw"))
+    rows = with_parsed(rows, parse_json(F.col("raw"), sent), "_record")
+
+    def read(field: T.StructField) -> Column:
+        value = F.col("_record").getField(field.name)
+        if isinstance(field.dataType, T.DoubleType):
+            return value
+        text = value if any_text else json_text(value)
+        return message_time(text) if isinstance(field.dataType, T.TimestampType) else text
+
+    return rows.select(*ENVELOPE, "raw", F.col("_record").isNotNull().alias("is_object"),
+                       *[read(f).alias(f.name) for f in schema.fields])
 
 
 def decode_prices(messages: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def decode_posts(messages: DataFrame) -> DataFrame:
 
 def decode_users(messages: DataFrame) -> DataFrame:
     """User messages to (envelope, raw, is_object, id ... username); extra keys such as dob are dropped."""
-    return _decode(messages, USER_SCHEMA)
+    return _decode(messages, USER_SCHEMA, any_text=True)
 
 
 def arrival() -> Column:
@@ -95,11 +105,8 @@ def arrival() -> Column:
 
 
 def _first_failed(required: list[str], reasons: list[str]) -> Column:
-    """Null for records with every required field; else 'unparsable' or the first missing field's reason."""
-    complete = F.lit(True)
-    for c in required:
-        complete = complete & F.col(c).isNotNull()
-    reason = F.when(complete, F.lit(None).cast("string")).when(~F.col("is_object"), F.lit("unparsable"))
+    """'unparsable', or the first missing field's reason; null for records with every required field."""
+    reason = F.when(~F.col("is_object"), F.lit("unparsable"))
     for c, r in zip(required, reasons):
         reason = reason.when(F.col(c).isNull(), F.lit(r))
     return reason

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json import with_parsed
+from tidemark.functions.json import parse_json, with_parsed
 from tidemark.operators.ordering import last_per_key
 from tidemark.sources.tables import once_per_payload
 
@@ -36,7 +36,7 @@ LISTING_COLUMNS = ["payload_id", "seq", "pos", "name", "symbol", "market_cap", "
 
 def _parsed(responses: DataFrame) -> DataFrame:
     rows = responses.select("payload_id", "seq", "fetched_at", "body")
-    return with_parsed(rows, F.from_json("body", LISTING_BODY), "doc").drop("body")
+    return with_parsed(rows, parse_json(F.col("body"), LISTING_BODY), "doc").drop("body")
 
 
 def flatten_listings(responses: DataFrame, distinct: bool = True) -> DataFrame:

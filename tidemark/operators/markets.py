@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json import json_kind, with_parsed
+from tidemark.functions.json import json_kind, parse_json, with_parsed
 from tidemark.functions.text import number, pair_to_symbol, strip_whitespace
 from tidemark.functions.time import millis_text_to_second
 from tidemark.operators.ordering import first_per_key, last_per_key
@@ -98,7 +98,7 @@ def symbol_collisions(catalog: DataFrame) -> DataFrame:
 
 # ---- REST candles -------------------------------------------------------------
 
-CANDLE_BODY = T.ArrayType(T.ArrayType(T.StringType()))
+CANDLE_BODY = T.ArrayType(T.VariantType())
 
 
 def _candle_parts(responses: DataFrame) -> DataFrame:
@@ -108,9 +108,9 @@ def _candle_parts(responses: DataFrame) -> DataFrame:
     bodies without a usable candle.
     """
     body = F.col("body")
-    rows = with_parsed(responses, F.from_json(body, CANDLE_BODY), "_candles")
+    rows = with_parsed(responses, parse_json(body, CANDLE_BODY), "_candles")
     parsed = F.col("_candles")
-    first = F.get(parsed, 0)
+    first = F.try_variant_get(F.get(parsed, 0), "$", "array<string>")
     kind = json_kind(body)
     reason = (F.when(first.isNotNull() & (F.size(first) >= 6), F.lit(None).cast("string"))
               .when(kind.isNull(), F.lit("unparsable"))
@@ -174,7 +174,7 @@ def socket_candles(frames: DataFrame, distinct: bool = True) -> DataFrame:
 
     A frame landed twice yields one row (``distinct``), de-duplicated after decoding.
     """
-    k_map = F.from_json(F.col("body"), FRAME_BODY).getField("data").getField("k")
+    k_map = parse_json(F.col("body"), FRAME_BODY).getField("data").getField("k")
     rows = with_parsed(frames, k_map, "_k")
     k = F.col("_k")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json import json_kind, with_parsed
+from tidemark.functions.json import json_kind, parse_json, with_parsed
 from tidemark.functions.keys import uuid_from
 from tidemark.sources.tables import once_per_payload
 
@@ -28,7 +28,8 @@ PROFILE = _struct(
     phone=_S,
     picture=_struct(medium=_S),
 )
-PROFILE_BODY = _struct(results=T.ArrayType(PROFILE))
+# Profiles are kept as text at first: only the first one is read, whatever the others are.
+PROFILE_BODY = _struct(results=T.ArrayType(_S))
 
 USER_RECORD_COLUMNS = ["id", "first_name", "last_name", "gender", "address", "post_code", "email",
                        "username", "dob", "registered_date", "phone", "picture"]
@@ -36,14 +37,15 @@ USER_RECORD_COLUMNS = ["id", "first_name", "last_name", "gender", "address", "po
 
 def _parts(responses: DataFrame) -> DataFrame:
     body = F.col("body")
-    rows = with_parsed(responses, F.from_json(body, PROFILE_BODY).getField("results"), "_results")
+    rows = with_parsed(responses, parse_json(body, PROFILE_BODY).getField("results"), "_results")
     results = F.col("_results")
     kind = json_kind(body)
     reason = (F.when(F.coalesce(F.size(results), F.lit(-1)) > 0, F.lit(None).cast("string"))
               .when(kind.isNull(), F.lit("unparsable"))
               .when(results.isNull(), F.lit("error"))
               .otherwise(F.lit("empty")))
-    return rows.select("payload_id", "seq", "fetched_at", reason.alias("reason"), F.get(results, 0).alias("u"))
+    rows = rows.select("payload_id", "seq", "fetched_at", reason.alias("reason"), F.get(results, 0).alias("_first"))
+    return with_parsed(rows, parse_json(F.col("_first"), PROFILE), "u").drop("_first")
 
 
 def profile_sweep(responses: DataFrame) -> DataFrame:
