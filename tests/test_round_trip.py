@@ -46,17 +46,17 @@ def test_user_messages_round_trip(spark, medium):
     assert got == expected
 
 
-def test_published_message_files_decode_back(spark, small, scratch):
+def test_published_messages_have_positions_and_decode_back(spark, small, scratch):
     import os
 
-    from tidemark.sources.topics import ENVELOPE_COLUMNS
-    from tidemark.streaming.sinks import publish_to_files
+    from tidemark.__main__ import main
 
     folder = os.path.join(scratch, "price_topic")
-    publish_to_files(jobs.price_message_encode(spark, small), folder, "stream_coin")
-    landed = spark.read.parquet(folder)
-    messages = landed.select(F.col("topic"), F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
-                             F.lit(dt.datetime(2026, 1, 1)).alias("msg_time"), "value").select(*ENVELOPE_COLUMNS)
-    decoded = {(r["symbol"], r["timestamp"], r["close"]) for r in decode.decode_prices(messages).collect()}
+    for _ in range(2):
+        assert main(["publish", "price", small, folder]) == 0
+    messages = spark.read.parquet(folder)
     expected = {(r["symbol"], r["timestamp"], r["close"]) for r in jobs.candle_sweep(spark, small).collect()}
-    assert decoded == expected and landed.where(F.col("key").isNotNull()).count() == 0
+    decoded = decode.decode_prices(messages).collect()
+    assert {(r["symbol"], r["timestamp"], r["close"]) for r in decoded} == expected
+    assert len({(r["partition"], r["offset"]) for r in decoded}) == len(decoded)
+    assert messages.where("key IS NOT NULL OR msg_time IS NULL").count() == 0

@@ -2,6 +2,7 @@
 
     python -m tidemark list
     python -m tidemark run <job> <landed root> <output folder>
+    python -m tidemark publish {price,post,user} <landed root> <message folder>
     python -m tidemark stream {price,post,user} <message folder> <warehouse root> [--listings <file>] [--once]
     python -m tidemark backfill <landed root> <warehouse root>
 
@@ -33,6 +34,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("root")
     run.add_argument("output")
+    publish = sub.add_parser("publish")
+    publish.add_argument("topic", choices=["price", "post", "user"])
+    publish.add_argument("root")
+    publish.add_argument("folder")
     stream = sub.add_parser("stream")
     stream.add_argument("topic", choices=["price", "post", "user"])
     stream.add_argument("source")
@@ -54,6 +59,12 @@ def main(argv: list[str] | None = None) -> int:
         _jobs()[args.job](spark, args.root).write.mode("overwrite").parquet(args.output)
         return 0
 
+    if args.command == "publish":
+        from tidemark.streaming.sinks import publish_to_files
+
+        publish_to_files(_jobs()[f"{args.topic}_message_encode"](spark, args.root), args.folder, args.topic)
+        return 0
+
     from tidemark.streaming.store import Warehouse
 
     wh = Warehouse(spark, args.warehouse)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.operators.encode import as_messages
+from tidemark.sources.topics import ENVELOPE_SCHEMA
 from tidemark.streaming import views
 from tidemark.streaming.store import Warehouse
 
@@ -16,10 +19,23 @@ def publish_to_kafka(encoded: DataFrame, servers: str, topic: str) -> None:
 
 
 def publish_to_files(encoded: DataFrame, folder: str, topic: str) -> None:
-    """Append keyless messages as Parquet files a file-stream source can pick up."""
-    from pyspark.sql import functions as F
+    """Append keyless messages, with their positions and the current time, as files that a file stream can read.
 
-    as_messages(encoded).withColumn("topic", F.lit(topic)).write.mode("append").parquet(folder)
+    Offsets go on after the largest one in the folder, so a folder takes one publisher at a time.
+    """
+    spark = encoded.sparkSession
+    try:
+        last = spark.read.schema(ENVELOPE_SCHEMA).parquet(folder).agg(F.max("offset")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    # The low 33 bits number the rows of a partition.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    (as_messages(encoded).select(
+        F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
+        (row + F.lit(0 if last is None else last + 1)).alias("offset"), F.current_timestamp().alias("msg_time"), "key", "value")
+     .write.mode("append").parquet(folder))
 
 
 def export_jdbc(wh: Warehouse, url: str, properties: dict, batchsize: int = 10000) -> None:
