@@ -41,6 +41,22 @@ def test_equal_values_stay_linked_and_invalid_ones_stay(spark):
     assert (found[3].text, found[3].private) == (rows[2][1], []) and found[4].text is None and found[5].text == ""
 
 
+@pytest.mark.parametrize("text, value, kind", [
+    # Made-up numbers: a card with its security code or expiry date, a card after other digits, a phone with an extension.
+    ("4111 1111 1111 1111 123", "4111 1111 1111 1111", "card"), ("4111 1111 1111 1111 12/27", "4111 1111 1111 1111", "card"),
+    ("no. 124 4111 1111 1111 1111", "4111 1111 1111 1111", "card"), ("555-123-4567 100", "555-123-4567", "phone")])
+def test_numbers_beside_other_digits_are_replaced(text, value, kind):
+    start = text.index(value)
+    new, spans = pseudonyms.replace_private(text, KEY)
+    assert spans == [(start, start + len(value), kind)]
+    assert new == text.replace(value, pseudonyms.pseudonym(kind, value, KEY))
+
+
+def test_lists_of_small_numbers_stay():
+    text = "12 15 18 22 31 44 50 61 73 80 94"
+    assert pseudonyms.replace_private(text, KEY) == (text, [])
+
+
 def test_odd_rows_and_empty_table(spark, odd_documents):
     rows = pseudonyms.pseudonymise(odd_documents, KEY).collect()
     assert len(rows) == odd_documents.count() and not any(r.private for r in rows)

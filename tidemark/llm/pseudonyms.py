@@ -9,6 +9,7 @@ result is again a valid value of the format. Blanks, dots and dashes stay where
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from datetime import date, timedelta
 from hashlib import blake2b
 from ipaddress import IPv4Address
@@ -30,6 +31,10 @@ _NUMBERS = re.compile(
     r"|(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5})(?![\w-])"
     r")", re.ASCII)
+#: What else a number can be when its first reading isn't valid: cards from 19 to 13 digits, then a phone number.
+#: These cards are only split after four digits or more, or most lists of small numbers would hold one by chance.
+_SHORTER = [("card", re.compile(rf"\d(?:(?:(?<=\d{{4}})[ -])?\d){{{more}}}(?![\w-])", re.ASCII)) for more in range(18, 11, -1)]
+_SHORTER.append(("phone", re.compile(r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])", re.ASCII)))
 _EMAILS = re.compile(r"(?<![\w.+-])([\w.+-]{1,64})(@[\w-]+(?:\.[\w-]+)+)")
 
 
@@ -120,17 +125,37 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return permute_characters(text, key, kind.encode())
 
 
+def private_numbers(text: str, key: bytes) -> Iterator[tuple[int, int, str, str]]:
+    """(start, end, kind, replacement) of the valid numbers, from left to right.
+
+    Other digits may stand beside a number, as an expiry date follows a card. So where the first reading
+    isn't valid, shorter ones and other kinds are tried from the same start, then from later ones within it.
+    """
+    at = judged = 0
+    while match := _NUMBERS.search(text, at):
+        start, readings = match.start(), [(kind, pattern.match(text, match.start())) for kind, pattern in _SHORTER]
+        if match.lastgroup != "card" or start >= judged:
+            readings.insert(0, (match.lastgroup, match))
+            judged = max(judged, match.end())
+        at = start + 1
+        for kind, value in readings:
+            new = pseudonym(kind, value.group(), key) if value else None
+            if new is not None:
+                at = value.end()
+                yield start, at, kind, new
+                break
+
+
 def replace_private(text: str | None, key: bytes) -> tuple[str | None, list[tuple[int, int, str]]]:
     """The text with pseudonyms, and (start, end, kind) of every replaced value in the original."""
     if not text:
         return text, []
-    found = [(m.start(), m.end(), m.lastgroup, m.group()) for m in _NUMBERS.finditer(text)]
+    found = list(private_numbers(text, key))
     if "@" in text:
-        found += [(m.start(1), m.end(1), "email", m.group(1)) for m in _EMAILS.finditer(text)]
+        found += [(m.start(1), m.end(1), "email", pseudonym("email", m.group(1), key)) for m in _EMAILS.finditer(text)]
     out, spans, past = [], [], 0
-    for start, end, kind, value in sorted(found):
-        new = pseudonym(kind, value, key) if start >= past else None
-        if new is not None:
+    for start, end, kind, new in sorted(found):
+        if start >= past:
             out += [text[past:start], new]
             spans.append((start, end, kind))
             past = end
