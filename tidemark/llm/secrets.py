@@ -24,9 +24,11 @@ CLASSES = {
     "hex": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     "mixed": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.7),
 }
-#: Strings that look random but are public: UUIDs, placeholders and parts of paths.
-ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"(?i)example|placeholder|changeme|x{6}|0123456789",
-           r"(/[A-Za-z0-9_=-]*){3}")
+#: Strings that look random but are public: UUIDs and placeholders.
+ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"(?i)example|placeholder|changeme|x{6}|0123456789")
+PATH = r"(/[A-Za-z0-9_=-]*){3}"
+#: What names in paths are made of: words, capitals, longer numbers, very short names, and the signs between them.
+PATH_WORDS = r"[A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]{4,}|(?<![A-Za-z0-9])[A-Za-z0-9]{1,3}(?![A-Za-z0-9])|[_=-]"
 
 _SPANS = "array<struct<start: int, kind: int, end: int, found: string>>"
 
@@ -78,9 +80,20 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.when(F.length(text) >= window, F.log2(F.lit(float(window))) - least / window)
 
 
+def is_path(text: Column) -> Column:
+    """Whether a string with three slashes or more consists of names.
+
+    Base64 holds slashes by chance. Of a path, at most a quarter is left without its words, and never
+    eight characters of one name, as of a key within a path.
+    """
+    rest = F.regexp_replace(text, PATH_WORDS, "")
+    return (text.rlike(PATH) & (4 * F.length(F.replace(rest, F.lit("/"), F.lit(""))) <= F.length(text))
+            & ~rest.rlike("[^/]{8}"))
+
+
 def looks_random(text: Column) -> Column:
-    """Whether a string's entropy reaches the limit of its class and no allowed pattern covers it."""
-    allowed = F.lit(False)
+    """Whether a string's entropy reaches the limit of its class and it is neither allowed nor a path."""
+    allowed = is_path(text)
     for pattern in ALLOWED:
         allowed = allowed | text.rlike(pattern)
     limit = F.lit(None).cast("double")
