@@ -23,6 +23,9 @@ WINDOW = 20
 CLASSES = {
     "hex": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     "mixed": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.7),
+    # Letters of one case: 20 characters without a sign between them, and digits not just before or after a word.
+    "lower": (r"^(?!.*[A-Z]).*(?<![a-z0-9])(?=[a-z0-9]{20})[a-z0-9]*([a-z][0-9]+[a-z]|[0-9][a-z]+[0-9])", 3.5),
+    "upper": (r"^(?!.*[a-z]).*(?<![A-Z0-9])(?=[A-Z0-9]{20})[A-Z0-9]*([A-Z][0-9]+[A-Z]|[0-9][A-Z]+[0-9])", 3.4),
 }
 #: Strings that look random but are public: UUIDs and placeholders.
 ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"(?i)example|placeholder|changeme|x{6}|0123456789")
