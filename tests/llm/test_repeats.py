@@ -45,5 +45,16 @@ def test_odd_rows(spark, odd_documents):
     assert {(r.n_removed, len(r.kept)) for r in repeats.remove_repeats(copies).collect()} == {(147, 4)}
 
 
+@pytest.mark.parametrize("split_blocks", [20_000, 2])
+def test_repeated_rows_keep_the_first_copy(spark, split_blocks):
+    passage, other = (" ".join(f"{word}{i}" for i in range(40)) for word in ("first", "second"))
+    docs = [(1, f"one {passage} end"), (2, f"two {passage} {other}"), (3, f"three {other} {passage}")]
+    rows = spark.createDataFrame(docs[:1] * 3 + docs[1:] * 2, "doc_id long, text string").coalesce(1)
+    found = repeats.remove_repeats(rows, split_blocks=split_blocks).collect()
+    expected = brute_force(docs)
+    assert len(found) == 7 and expected[1][1] == 0 < expected[2][1]
+    assert {(r.doc_id, r.n_bytes, r.n_removed, r.kept_sha256) for r in found} == {(i, *row) for i, row in expected.items()}
+
+
 def test_empty_table(spark, odd_documents):
     assert repeats.remove_repeats(odd_documents.limit(0)).count() == 0

@@ -152,15 +152,19 @@ def _edge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     docs.append(doc_id)
                     starts.append(first)
                     texts.append(piece.tobytes())
-        # In order of place, the first string of a batch stands for all; later ones are known to repeat.
-        seen: set[int] = set()
+        # In order of place, the first string of a batch stands for all; those at later places are known to repeat.
+        # Rows that repeat an id have the same strings at the same place, which don't repeat each other.
+        seen: dict[int, tuple[int, int]] = {}
         for hashes, doc_id, first, piece in sorted(split, key=lambda edge: edge[1:3]):
             for at, key in enumerate(hashes.view(np.int64).tolist()):
-                keys.append(key if key not in seen else doc_id * 31 + at)
+                new, place = key not in seen, (doc_id, first + at)
+                if not new and seen[key] == place:
+                    continue
+                keys.append(key if new else doc_id * 31 + at)
                 docs.append(doc_id)
                 starts.append(first + at)
-                texts.append(piece[at:at + LENGTH].tobytes() if key not in seen else None)
-                seen.add(key)
+                texts.append(piece[at:at + LENGTH].tobytes() if new else None)
+                seen.setdefault(key, place)
         yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(docs, pa.int64()), pa.array(starts, pa.int32()),
                                pa.array(texts, pa.binary())], names=["key", "doc_id", "first", "text"])
 
