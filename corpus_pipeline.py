@@ -23,10 +23,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = near_duplicate_components(docs)
-    later = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """The row with the smallest id of every group of near duplicates.
+
+    Rows are compared by their texts alone: of identical rows one stays, and rows that share an id are
+    judged one by one. A row without an id stays only where no row of its group has one, and then alone.
+    """
+    # Stored, so that every reader sees the same keys.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicate_components(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
