@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, mixing, pseudonyms, quality, repeats, secrets, shingle_join, token_counts, token_files, toxicity
+from tidemark.llm import (
+    decontaminate, licenses, mixing, pseudonyms, quality, repeats, secrets, shingle_join, token_counts, token_files, toxicity)
 from tidemark.llm.storage import new_folder, stored
 
 MODEL_LIMIT = 4096
@@ -112,3 +113,19 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     plan = mixing.source_epochs(docs, max_repeats=2.0)
     return mixing.mix_sources(docs.select("doc_id", "source"), plan)
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the licenses it names or quotes, the places of three fixed phrases, and how sure the finds are."""
+    found = licenses.find_licenses(_table(spark, root, "documents").select("doc_id", "text"))
+
+    def joined(*lists: str) -> Column:
+        labels = F.concat(*[F.transform(c, lambda d: d["label"]) for c in lists])
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    starts = F.transform("phrases", lambda p: p["start"].cast("long"))
+    sure = F.transform(F.concat("phrases", "licenses"), lambda d: d["confidence"])
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        joined("phrases").alias("base_labels"), joined("phrases", "licenses").alias("labels"),
+                        F.coalesce(F.array_max(sure), F.lit(0.0)).alias("score"), "licenses")
