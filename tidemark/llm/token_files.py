@@ -14,8 +14,10 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 import uuid
 from collections.abc import Iterator
+from types import ModuleType
 from typing import NamedTuple
 
 import numpy as np
@@ -54,7 +56,7 @@ class Frame(NamedTuple):
 class Encoder:
     """Token ids of whole texts as bytes; the ids of short pieces are remembered."""
 
-    def __init__(self, tokenizer: str, limit: int = 500_000):
+    def __init__(self, tokenizer: str, limit: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -77,6 +79,17 @@ class Encoder:
         return ids
 
 
+def worker_encoder(tokenizer: str) -> Encoder:
+    """This process's encoder for ``tokenizer``, with all the pieces that earlier tasks met.
+
+    Code that is sent with a task starts with fresh variables, so the encoder is kept as a module of the process.
+    """
+    kept = sys.modules.setdefault("tidemark_worker_encoder", ModuleType("tidemark_worker_encoder"))
+    if getattr(kept, "tokenizer", None) != tokenizer:
+        kept.encoder, kept.tokenizer = Encoder(tokenizer), tokenizer
+    return kept.encoder
+
+
 class FileWriter:
     """Writes documents' ids into one file; ``close`` adds the document list and the seek table."""
 
@@ -173,7 +186,8 @@ class FileReader:
 
 def _location(uri: str) -> tuple[fs.FileSystem, str]:
     if "://" in uri:
-        return fs.FileSystem.from_uri(uri)
+        # Spark's names for S3 folders.
+        return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
     return fs.LocalFileSystem(), uri.removeprefix("file:")
 
 
@@ -200,7 +214,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 continue
             if writer is None:
                 os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
-                encoder = Encoder(tokenizer)
+                encoder = worker_encoder(tokenizer)
                 system, base = _location(folder)
                 system.create_dir(base, recursive=True)
                 path = f"tokens-{uuid.uuid4().hex}.zst"
