@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.filters import possibly_listed
 from tidemark.llm.hashing import WordHashes, runs, scramble
 from tidemark.llm.storage import bounded_batches, stored
 
@@ -175,8 +176,9 @@ def near_duplicate_components(docs: DataFrame, doc_column: str = "doc_id", text_
     # Rows that repeat an id may differ in text: the set with the smallest digest stands for them.
     nodes = sets.join(weights, "node").groupBy("node").agg(F.min(F.struct("digest", "n")).alias("set"))
     nodes = stored(nodes.select("node", "set.*"), "candidate-sets")
-    texts = (narrow.join(nodes, F.col("doc_id") == F.col("node")).dropDuplicates(["doc_id", "text"])
-             .select("node", "digest", "text"))
+    # Few texts are candidates: most others stay out of the join's shuffle.
+    texts = (possibly_listed(narrow, "doc_id", nodes.select("node")).join(nodes, F.col("doc_id") == F.col("node"))
+             .dropDuplicates(["doc_id", "text"]).select("node", "digest", "text"))
     texts = stored(texts, "candidate-texts")
 
     pivots = members.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("pivot"))
