@@ -3,11 +3,13 @@
 A long unbroken string is a secret when some 20-character window of it is random enough for its
 class of characters. The Shannon entropy of a window follows from the counts of its characters:
 ``log2(20) - sum(n * log2(n)) / 20``. Moving the window by one character changes only the counts
-of the character that leaves and the one that enters, so the sum is updated, not recomputed.
+of the character that leaves and the one that enters; counts and sum are carried along.
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ PATTERNS = {
 }
 CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
 WINDOW = 20
+#: Characters by which one piece of a long string starts after the other.
+PIECE = 236
 #: Class of characters -> (pattern of the whole string, least entropy in bits of a random window).
 CLASSES = {
     "hex": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
@@ -59,28 +63,37 @@ def matches(text: Column, pattern: str, group: int = 0, least: int = 0, kind: in
 
 
 def peak_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits, of any ``window`` consecutive characters; null if there are fewer."""
-    def weight(n: Column) -> Column:
-        return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
-
-    def count(piece: Column, char: Column) -> Column:
-        return F.length(piece) - F.length(F.replace(piece, char, F.lit("")))
-
-    first = F.substring(text, 1, window)
-    # Each character adds weight(n) / n for its n occurrences, which sums to weight(n) per distinct one.
-    whole = F.aggregate(F.split(first, ""), F.lit(0.0), lambda total, c: total + F.log2(count(first, c).cast("double")))
-
-    def move(state: Column, at: Column) -> Column:
-        kept = F.substr(text, at + 1, F.lit(window - 1))
-        leaving, entering = F.substr(text, at, F.lit(1)), F.substr(text, at + window, F.lit(1))
-        left, entered = count(kept, leaving), count(kept, entering)
-        total = (state["sum"] - weight(left + 1) + weight(left) + weight(entered + 1) - weight(entered))
-        return F.struct(total.alias("sum"), F.least(state["least"], total).alias("least"))
-
-    moves = F.when(F.length(text) > window, F.sequence(F.lit(1), F.length(text) - window)).otherwise(
-        F.array().cast("array<int>"))
-    least = F.aggregate(moves, F.struct(whole.alias("sum"), whole.alias("least")), move, lambda state: state["least"])
-    return F.when(F.length(text) >= window, F.log2(F.lit(float(window))) - least / window)
+    """The highest Shannon entropy, in bits, of any ``window`` consecutive characters of an ASCII text; null if it has fewer.
+
+    The text is read in short pieces that overlap by all but one character of a window, so the time
+    it takes grows with its length alone.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{1,{PIECE + window - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    weights = F.array(*[F.lit(n * log2(n) if n else 0.0) for n in range(window + 1)])
+    # How often each character occurs in the window: one letter per character, A for never.
+    start = F.struct(F.lit("A" * 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(None).cast("double").alias("least"))
+
+    def change(state: Column, event: Column) -> Column:
+        place = event["code"] + 1
+        count = F.ascii(F.substr(state["counts"], place, F.lit(1))) - ord("A")
+        total = state["sum"] - F.get(weights, count) + F.get(weights, count + event["by"])
+        counts = F.overlay(state["counts"], F.char(count + event["by"] + ord("A")), place, F.lit(1))
+        return F.struct(counts.alias("counts"), total.alias("sum"),
+                        F.when(event["full"], F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+
+    def events(codes: Column) -> Column:
+        leaving = F.concat(F.array_repeat(F.lit(None).cast("int"), window), codes)
+        moves = F.zip_with(codes, F.slice(leaving, F.lit(1), F.size(codes)), lambda enters, leaves: F.array(
+            F.struct(leaves.alias("code"), F.lit(-1).alias("by"), F.lit(False).alias("full")),
+            F.struct(enters.alias("code"), F.lit(1).alias("by"), F.lit(True).alias("full"))))
+        # The first window is full with its last character.
+        numbered = F.transform(moves, lambda move, i: F.transform(move, lambda e: F.struct(
+            e["code"].alias("code"), e["by"].alias("by"), (e["full"] & (i >= window - 1)).alias("full"))))
+        return F.filter(F.flatten(numbered), lambda e: e["code"].isNotNull())
+
+    codes = F.transform(pieces, lambda piece: F.transform(F.split(piece, ""), lambda c: F.ascii(c)))
+    least = F.array_min(F.transform(codes, lambda c: F.aggregate(events(c), start, change, lambda state: state["least"])))
+    return F.log2(F.lit(float(window))) - least / window
 
 
 def is_path(text: Column) -> Column:
