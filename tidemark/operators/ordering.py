@@ -32,6 +32,20 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     return _pick(df, keys, order, values, F.max)
 
 
+def partition_firsts(messages: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key and topic partition, the message with the lowest offset."""
+    return first_per_key(messages, [*keys, "partition"], ["offset"], ["msg_time", *values])
+
+
+def first_arrivals(messages: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the message that arrived first, with its ``partition``, ``offset`` and ``msg_time``.
+
+    Within a partition offsets tell the order, whatever the senders' clocks say. Between
+    partitions it is the earliest time, then the lowest partition, of each one's first message.
+    """
+    return first_per_key(partition_firsts(messages, keys, values), keys, ["msg_time", "partition"], ["offset", *values])
+
+
 def rank_in_blocks(df: DataFrame, groups: Sequence[str], block, order: Sequence[str], name: str = "n") -> DataFrame:
     """Exact 1-based rank of rows by ``order`` within ``groups``, without sending a whole group to one task.
 

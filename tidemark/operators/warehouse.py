@@ -24,12 +24,13 @@ from tidemark.functions.keys import dimension_key, text_key
 from tidemark.functions.text import DECIMAL_PATTERN
 from tidemark.functions.time import export_time
 from tidemark.operators.decode import user_shape_reason, valid_posts, valid_prices
-from tidemark.operators.ordering import first_per_key
+from tidemark.operators.ordering import first_arrivals, first_per_key
 from tidemark.sources.tables import empty_as_null
 
 MONEY = T.DecimalType(38, 2)
 ARRIVAL = ["msg_time", "partition", "offset"]
-PRICE_COLUMNS = ["symbol", "timestamp", "high", "low", "volume", "price"]
+CANDLE_VALUES = ["high", "low", "volume", "price"]
+PRICE_COLUMNS = ["symbol", "timestamp", *CANDLE_VALUES]
 COIN_COLUMNS = ["symbol", "name", "market_cap", "circulating_supply"]
 USER_COLUMNS = ["id", "first_name", "last_name", "gender", "address", "post_code", "email", "username",
                 "registered_date", "phone", "picture"]
@@ -38,13 +39,14 @@ USER_COLUMNS = ["id", "first_name", "last_name", "gender", "address", "post_code
 # ---- price stream -------------------------------------------------------------
 
 def first_candles(decoded_prices: DataFrame) -> DataFrame:
-    """One row per (symbol, timestamp) of valid records: the first arrival's values, close stored as price.
+    """One row per (symbol, timestamp) of valid records: the first arrival's values, close stored as price."""
+    return first_arrivals(stored_candles(decoded_prices), ["symbol", "timestamp"], CANDLE_VALUES)
 
-    ``open`` is decoded but not stored.  The arrival columns are kept so that
-    batches loaded separately can still agree on the first arrival.
-    """
-    valid = valid_prices(decoded_prices).withColumnRenamed("close", "price")
-    return first_per_key(valid, ["symbol", "timestamp"], ARRIVAL, ["high", "low", "volume", "price"])
+
+def stored_candles(decoded_prices: DataFrame) -> DataFrame:
+    """Valid records as the price table holds them: close is the price, ``open`` is left out."""
+    return valid_prices(decoded_prices).select("symbol", "timestamp", *ARRIVAL, "high", "low", "volume",
+                                               F.col("close").alias("price"))
 
 
 def price_rows(decoded_prices: DataFrame) -> DataFrame:
@@ -96,16 +98,19 @@ def first_platforms(posts: DataFrame) -> DataFrame:
 
 # ---- user stream --------------------------------------------------------------
 
-def user_checks(decoded_users: DataFrame) -> DataFrame:
+def user_checks(decoded_users: DataFrame, by_time: bool = False) -> DataFrame:
     """Every user message with ``reason`` null when accepted, else the first failed check.
 
-    A well-formed id is repeated when an earlier well-formed message (by
-    arrival) has the same id after lower-casing.  The first arrival per id is
+    A well-formed id is repeated when an earlier well-formed message has the same id after
+    lower-casing. Earlier means an earlier arrival at the reader, or, with ``by_time``, an
+    earlier message time, as for a report on the senders.  The first arrival per id is
     aggregated map-side and joined back to every message; adaptive execution
     splits a hot id's partition in that join.
     """
     shaped = decoded_users.withColumn("reason", user_shape_reason()).withColumn("uid", F.lower("id"))
-    firsts = first_per_key(shaped.where(F.col("reason").isNull()), ["uid"], ARRIVAL, []).select(
+    formed = shaped.where(F.col("reason").isNull())
+    first = first_per_key(formed, ["uid"], ARRIVAL, []) if by_time else first_arrivals(formed, ["uid"], [])
+    firsts = first.select(
         "uid", F.struct(*[F.col(c) for c in ARRIVAL]).alias("_first"))
     repeated = F.col("reason").isNull() & (F.struct(*[F.col(c) for c in ARRIVAL]) != F.col("_first"))
     return (shaped.join(firsts, "uid", "left")

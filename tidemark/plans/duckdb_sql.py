@@ -33,11 +33,12 @@ PRICE_RECORDS = f"""price_records AS (
   FROM price_objects
 )"""
 VALID_PRICES = "valid_prices AS (SELECT * FROM price_records WHERE symbol IS NOT NULL AND ts IS NOT NULL)"
-# The price table: first arrival per (symbol, time) by message time, partition, offset.
+# The price table: per (symbol, time) each partition's lowest offset, then the earliest message time of these.
 PRICE_ROWS = """price AS (
   SELECT symbol, ts AS "timestamp", high, low, volume, close AS price FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY msg_time, partition, "offset") AS rn
-    FROM valid_prices) WHERE rn = 1
+    SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY msg_time, partition) AS rn FROM (
+      SELECT *, row_number() OVER (PARTITION BY symbol, ts, partition ORDER BY "offset") AS in_partition
+      FROM valid_prices) WHERE in_partition = 1) WHERE rn = 1
 )"""
 _PRICES = (PRICE_MESSAGES, PRICE_RECORDS, VALID_PRICES)
 
@@ -168,7 +169,9 @@ SELECT lower(id) AS id, json_extract_string(v, '$.first_name') AS first_name,
        json_extract_string(v, '$.email') AS email, json_extract_string(v, '$.username') AS username,
        try_cast(json_extract_string(v, '$.registered_date') AS TIMESTAMP) AS registered_date,
        json_extract_string(v, '$.phone') AS phone, json_extract_string(v, '$.picture') AS picture
-FROM checked WHERE reason IS NULL
+FROM (SELECT *, row_number() OVER (PARTITION BY lower(id) ORDER BY msg_time, partition) AS rn FROM (
+        SELECT *, row_number() OVER (PARTITION BY lower(id), partition ORDER BY "offset") AS in_partition
+        FROM checked WHERE shape IS NULL) WHERE in_partition = 1) WHERE rn = 1
 """
 
 # Quarantined price messages: not a JSON object, then no text symbol, then no readable time.

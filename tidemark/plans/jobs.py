@@ -45,7 +45,7 @@ def post_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def user_rejects(spark: SparkSession, root: str) -> DataFrame:
     """User messages with a missing, malformed or already taken id."""
-    return decode.rejects(warehouse.user_checks(Inputs(spark, root).users()))
+    return decode.rejects(warehouse.user_checks(Inputs(spark, root).users(), by_time=True))
 
 
 def price_topic_replay(spark: SparkSession, root: str) -> DataFrame:

@@ -13,16 +13,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.keys import dimension_key
 from tidemark.operators import decode, listings, warehouse
-from tidemark.operators.ordering import first_per_key
+from tidemark.operators.ordering import first_arrivals, first_per_key, partition_firsts
 from tidemark.streaming.store import Warehouse
 
 ARRIVAL = ["msg_time", "partition", "offset"]
 
 
-def _arrival():
-    return F.struct(*[F.col(c) for c in ARRIVAL])
-
-
 def ensure_coins(wh: Warehouse, symbols: DataFrame, batch: str) -> None:
     """Add placeholder coins for symbols the coin table does not hold; existing coins stay as they are."""
     known = wh.read("coin", exclude_batch=batch).select("symbol")
@@ -31,17 +27,33 @@ def ensure_coins(wh: Warehouse, symbols: DataFrame, batch: str) -> None:
 
 
 def store_prices(wh: Warehouse, candidates: DataFrame, batch: str) -> None:
-    """Append candles that are new, or that arrived before the stored row of their key.
+    """Append the candles of topic partitions that had none for their (symbol, timestamp) yet.
 
-    Only the UTC days this batch touches are read back (partition pruning);
-    the day list has one entry per calendar day, not per row.
+    A partition's later messages never count, so a stored row remembers all partitions it has settled; which
+    partition's message came first is left to the reader (``merge_prices``). Only the UTC days that
+    this batch touches are read back.
     """
-    days = [r[0] for r in candidates.select(F.to_date("timestamp").cast("string")).distinct().collect()]
-    stored = wh.read_days("price", days, exclude_batch=batch)
-    stored_first = stored.groupBy("symbol", "timestamp").agg(F.min(_arrival()).alias("_stored"))
-    new = (candidates.join(stored_first, ["symbol", "timestamp"], "left")
-           .where(F.col("_stored").isNull() | (_arrival() < F.col("_stored"))).drop("_stored"))
-    wh.write_batch("price", new.withColumn("coin_id", dimension_key(F.col("symbol"))), batch)
+    key = ["symbol", "timestamp"]
+    days = candidates.select(F.to_date("timestamp").cast("string").alias("day")).distinct()
+    settled = wh.read("price", exclude_batch=batch, days=days).select(*key, F.explode("settled").alias("partition"))
+    firsts = partition_firsts(candidates, key, warehouse.CANDLE_VALUES)
+    new = firsts.join(settled, [*key, "partition"], "left_anti").select(
+        "*", F.array("partition").alias("settled"), F.lit(1).cast("long").alias("n_stored"))
+    wh.write_batch("price", merge_prices(new, []), batch)
+
+
+def merge_prices(rows: DataFrame, apart: list[str]) -> DataFrame:
+    """One price row per (symbol, timestamp): the first arrival's, with all partitions and rows it stands for."""
+    key = [*apart, "symbol", "timestamp"]
+    sums = rows.groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_set("settled"))).alias("settled"),
+                                  F.sum("n_stored").alias("n_stored"))
+    return (first_arrivals(rows, key, warehouse.CANDLE_VALUES).join(sums, key)
+            .withColumn("coin_id", dimension_key(F.col("symbol"))))
+
+
+def compact_prices(wh: Warehouse) -> None:
+    """Rewrite the stored price partitions to one row per candle; readers see the same candles before and after."""
+    wh.compact("price", merge_prices)
 
 
 def refresh_seen_coins(wh: Warehouse, listing_responses: DataFrame | None) -> None:
@@ -64,7 +76,7 @@ def load_price_batch(wh: Warehouse, messages: DataFrame, batch: str,
     try:
         wh.write_batch("price_rejects",
                        decode.rejects(decode.with_reason(decoded, decode.price_reject_reason())), batch)
-        candidates = warehouse.first_candles(decoded).persist()
+        candidates = warehouse.stored_candles(decoded).persist()
         symbols = candidates.select("symbol").distinct()
         ensure_coins(wh, symbols, batch)
         store_prices(wh, candidates, batch)

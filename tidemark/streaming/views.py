@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import dimension_key
-from tidemark.operators.ordering import first_per_key
-from tidemark.operators.warehouse import USER_COLUMNS, refresh_coins
+from tidemark.operators.ordering import first_arrivals, first_per_key
+from tidemark.operators.warehouse import CANDLE_VALUES, USER_COLUMNS, refresh_coins
 from tidemark.streaming.store import Warehouse
 
 ARRIVAL = ["msg_time", "partition", "offset"]
 
 
 def prices(wh: Warehouse) -> DataFrame:
-    """One row per (symbol, timestamp): the earliest arrival stored (normally the only row)."""
-    return first_per_key(wh.read("price"), ["symbol", "timestamp"], ARRIVAL,
-                         ["coin_id", "high", "low", "volume", "price"]).select(
+    """One row per (symbol, timestamp): the first arrival."""
+    return first_arrivals(wh.read("price"), ["symbol", "timestamp"], ["coin_id", *CANDLE_VALUES]).select(
         "coin_id", "symbol", "timestamp", "high", "low", "volume", "price")
 
 
