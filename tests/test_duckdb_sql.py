@@ -6,10 +6,11 @@ import os
 import duckdb
 import pytest
 
-from tidemark.plans import jobs
-from tidemark.plans.duckdb_sql import STATEMENTS
+from tidemark.plans import duckdb_reports, duckdb_sql, jobs
 from tidemark.sources.tables import TABLE_NAMES
 
+STATEMENTS = duckdb_sql.STATEMENTS | duckdb_reports.STATEMENTS
+
 
 def _norm(v):
     if isinstance(v, float) and math.isnan(v):

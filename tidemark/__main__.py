@@ -82,7 +82,8 @@ def main(argv: list[str] | None = None) -> int:
     source = file_stream(spark, args.source)
     checkpoint = os.path.join(checkpoint_root(spark), f"{args.topic}_stream")
     if args.topic == "price":
-        listings = spark.read.parquet(args.listings) if args.listings else None
+        # Read anew for every batch, so that responses that land meanwhile are found.
+        listings = (lambda: spark.read.parquet(args.listings)) if args.listings else None
         query = streams.start_price_stream(source, wh, checkpoint, listing_responses=listings, available_now=args.once)
     elif args.topic == "post":
         query = streams.start_post_stream(source, wh, checkpoint, available_now=args.once)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.asof import asof_join
@@ -131,3 +131,74 @@ def candle_gaps(prices: DataFrame, expected_seconds: int = 60) -> DataFrame:
     return (paired.where(F.col("prev").isNotNull() & (gap_seconds > expected_seconds))
             .select("symbol", F.col("prev.prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"),
                     (F.floor(gap_seconds / expected_seconds) - 1).cast("bigint").alias("missing")))
+
+
+def coin_news_overlap(links: DataFrame) -> DataFrame:
+    """For each pair of coins that share an article: articles of both, of either, and their ratio.
+
+    ``links`` are distinct (url, symbol) pairs. Articles about the same set of coins are counted first and paired once
+    with their number, so an article type that recurs a million times costs no more than one that occurs once.
+    """
+    sets = links.groupBy("url").agg(F.array_sort(F.collect_set("symbol")).alias("symbols"))
+    sets = sets.groupBy("symbols").agg(F.count("*").alias("n"))
+    totals = sets.select(F.explode("symbols").alias("symbol"), "n").groupBy("symbol").agg(F.sum("n").alias("total"))
+    # Each symbol with those that follow it in the sorted set.
+    first = sets.where(F.size("symbols") > 1).select("symbols", "n", F.posexplode("symbols").alias("at", "symbol_a"))
+    later = F.slice("symbols", F.col("at") + 2, F.size("symbols"))
+    shared = (first.select("symbol_a", "n", F.explode(later).alias("symbol_b"))
+              .groupBy("symbol_a", "symbol_b").agg(F.sum("n").alias("n_shared")))
+    either = F.col("total_a") + F.col("total_b") - F.col("n_shared")
+    return (shared.join(totals.select(F.col("symbol").alias("symbol_a"), F.col("total").alias("total_a")), "symbol_a")
+            .join(totals.select(F.col("symbol").alias("symbol_b"), F.col("total").alias("total_b")), "symbol_b")
+            .select("symbol_a", "symbol_b", "n_shared", either.alias("n_either"), (F.col("n_shared") / either).alias("overlap")))
+
+
+def daily_returns(prices: DataFrame) -> DataFrame:
+    """Per (symbol, UTC day): the change of its last price against the day before; none without a price on both days."""
+    closes = last_per_key(prices.where("price > 0").withColumn("day", F.to_date("timestamp")), ["symbol", "day"],
+                          ["timestamp"], ["price"])
+    in_time = Window.partitionBy("symbol").orderBy("day")
+    before = closes.select("symbol", "day", "price", F.lag("day").over(in_time).alias("_day"), F.lag("price").over(in_time).alias("_price"))
+    return before.where(F.date_add("_day", 1) == F.col("day")).select(
+        "symbol", "day", (F.col("price") / F.col("_price") - 1).alias("change"))
+
+
+def coin_return_correlation(prices: DataFrame, least_days: int = 3) -> DataFrame:
+    """Pearson correlation of the daily changes of every pair of coins, over the days that both have.
+
+    Sums are kept as means and deviations from them, which stay exact however many days there are. The correlation is
+    null when a coin's changes on those days are all equal.
+    """
+    returns = daily_returns(prices)
+    a = returns.select("day", F.col("symbol").alias("symbol_a"), F.col("change").alias("x"))
+    b = returns.select("day", F.col("symbol").alias("symbol_b"), F.col("change").alias("y"))
+    constant = (F.min("x") == F.max("x")) | (F.min("y") == F.max("y"))
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    return (a.join(b, (a["day"] == b["day"]) & (F.col("symbol_a") < F.col("symbol_b"))).groupBy("symbol_a", "symbol_b")
+            .agg(F.count("*").alias("n_days"), F.when(~constant, correlation).alias("correlation"))
+            .where(F.col("n_days") >= least_days))
+
+
+def publisher_price_reaction(posts: DataFrame, prices: DataFrame, hours: int = 24) -> DataFrame:
+    """Per publisher: how the price of a post's coin moved between the post and the last price ``hours`` later.
+
+    The price before is the latest at or before the post, the price after the latest within the time. A post
+    counts as priced when it has both.
+    """
+    timed = posts.where(F.col("timestamp").isNotNull())
+    # Both prices are the latest one before some time: the post's own, and the end of the period.
+    ends = F.array(F.col("timestamp"), F.col("timestamp") + F.make_dt_interval(hours=F.lit(hours)))
+    asked = timed.select("topic", "partition", "offset", "domain", "symbol", "timestamp", F.explode(ends).alias("until"))
+    right = prices.where("price > 0").select("symbol", F.col("timestamp").alias("at"), "price")
+    found = asof_join(asked, right, key="symbol", left_time="until", right_time="at", right_values=["price"], match="m")
+    own = F.col("until") == F.col("timestamp")
+    pairs = found.groupBy("topic", "partition", "offset").agg(
+        F.first("domain").alias("domain"), F.max(F.when(own, F.col("m.price"))).alias("before"),
+        F.max(F.when(~own & (F.col("m.at") > F.col("timestamp")), F.col("m.price"))).alias("after"))
+    moved = pairs.where("before IS NOT NULL AND after IS NOT NULL").groupBy("domain").agg(
+        F.count("*").alias("n_priced"), F.count_if(F.col("after") > F.col("before")).alias("n_up"),
+        F.count_if(F.col("after") < F.col("before")).alias("n_down"),
+        F.avg(F.col("after") / F.col("before") - 1).alias("avg_change"))
+    zero = F.lit(0).cast("long")
+    return posts.groupBy("domain").agg(F.count("*").alias("n_posts")).join(moved, "domain", "left").select(
+        "domain", "n_posts", *[F.coalesce(c, zero).alias(c) for c in ("n_priced", "n_up", "n_down")], "avg_change")

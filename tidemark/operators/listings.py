@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,6 +81,25 @@ def refresh_values(listings: DataFrame, seen: DataFrame) -> DataFrame:
         "symbol", "name", "market_cap", "circulating_supply")
 
 
+def coin_attribute_history(responses: DataFrame) -> DataFrame:
+    """Every version of a coin's name, market cap and supply, with the time it held (``valid_to`` null for the last).
+
+    A version starts with a symbol's first entry, or with one that differs from the entry before; a value that
+    returns is a new version. Responses that fail or lack the symbol end none. Of entries fetched at the
+    same time the last response's counts.
+    """
+    values = ["name", "market_cap", "circulating_supply"]
+    fetched = responses.select("payload_id", "fetched_at").distinct()
+    entries = last_listing_per_symbol(top_listings(responses, distinct=False)).join(fetched, "payload_id")
+    entries = last_per_key(entries, ["symbol", "fetched_at"], ["seq", "payload_id"], values)
+    in_time = Window.partitionBy("symbol").orderBy("fetched_at")
+    before = F.lag(F.struct(*values)).over(in_time)
+    starts = entries.withColumn("_before", before).where(
+        F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.struct(*values)))
+    return starts.select("symbol", F.col("fetched_at").alias("valid_from"),
+                         F.lead("fetched_at").over(in_time).alias("valid_to"), *values)
+
+
 def listing_failures(responses: DataFrame) -> DataFrame:
     """Responses that carry no coin data, with the provider's error code and message."""
     p = _parsed(responses)

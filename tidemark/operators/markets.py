@@ -14,6 +14,9 @@ from tidemark.sources.tables import once_per_payload
 
 SOCKET_INTERVAL = "5m"
 
+#: Where the news site lists a coin's articles; the symbol follows as it is.
+NEWS_PATH = "/news/"
+
 
 def valid_pairs(pair_list: DataFrame) -> DataFrame:
     """Clean market list: whitespace stripped, blank lines and repeats dropped, case kept."""
@@ -139,6 +142,11 @@ def candle_records(responses: DataFrame, distinct: bool = True) -> DataFrame:
     return once_per_payload(records) if distinct else records
 
 
+def news_targets(catalog: DataFrame) -> DataFrame:
+    """The news page to collect for each catalog row; coins without a market have one too."""
+    return catalog.select("position", "coinID", "symbol", F.concat(F.lit(NEWS_PATH), F.col("symbol")).alias("path"))
+
+
 def candle_sweep(responses: DataFrame) -> DataFrame:
     return candle_records(responses).select("payload_id", "symbol", "timestamp", "open", "high", "low", "close", "volume")
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import analytics, decode, encode, listings, markets, news, profiles, replay, warehouse
 from tidemark.functions.keys import dimension_key
 from tidemark.plans.inputs import Inputs
+from tidemark.session import run_folder
+from tidemark.streaming import collect, views
 
 # ---- topics: decode, quarantine, replay --------------------------------------
 
@@ -422,3 +424,55 @@ def coin_daily_candles(spark: SparkSession, root: str) -> DataFrame:
 def candle_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per coin, each stretch longer than one minute without a stored candle, with the minutes missing."""
     return analytics.candle_gaps(Inputs(spark, root).stored_prices())
+
+
+def coin_attribute_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of a coin's name, market cap and supply, with the time it held."""
+    return listings.coin_attribute_history(Inputs(spark, root).table("listing_responses"))
+
+
+def coin_news_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """For each pair of coins in the same news: shared articles, articles of either, and their ratio."""
+    inp = Inputs(spark, root)
+    links = warehouse.backfill_links(inp.valid_export_rows()).union(inp.stored_posts().select("url", "symbol")).distinct()
+    return analytics.coin_news_overlap(links)
+
+
+def coin_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """For each pair of coins: the correlation of their daily price changes over common days."""
+    return analytics.coin_return_correlation(Inputs(spark, root).stored_prices())
+
+
+def publisher_price_reaction(spark: SparkSession, root: str) -> DataFrame:
+    """Per publisher: how the price of the coin in the news moved in the 24 hours after each post."""
+    inp = Inputs(spark, root)
+    return analytics.publisher_price_reaction(inp.stored_posts(), inp.stored_prices())
+
+
+def news_targets(spark: SparkSession, root: str) -> DataFrame:
+    """The news page to collect for each catalog row."""
+    return markets.news_targets(Inputs(spark, root).catalog())
+
+
+# ---- whole collections: publish to a topic and stream it into the tables, in a new shared folder ----
+
+
+def collected_price_load(spark: SparkSession, root: str) -> DataFrame:
+    """The price table that the landed candle responses give by way of the price topic."""
+    wh = collect.collect_prices(spark, root, run_folder(spark, "price-collection"))
+    return views.prices(wh).drop("coin_id")
+
+
+def news_history_load(spark: SparkSession, root: str) -> DataFrame:
+    """The posts that all stored crawls give by way of the post topic."""
+    return collect.stored_news(collect.collect_news(spark, root, run_folder(spark, "news-collection")))
+
+
+def collected_user_load(spark: SparkSession, root: str) -> DataFrame:
+    """The created users that the landed profile responses give by way of the user topic."""
+    return views.created_users(collect.collect_users(spark, root, run_folder(spark, "user-collection")))
+
+
+def coin_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Traded coins with the newest listing of each, from a stream of listings responses."""
+    return views.traded_coins(collect.refresh_traded_coins(spark, root, run_folder(spark, "coin-refresh")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared checkpoint folder for the tables that one run fills."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def use_utc(spark: SparkSession) -> None:
     """All landed times are UTC; parse and format them in UTC whatever the caller's session zone."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":

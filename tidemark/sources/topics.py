@@ -42,16 +42,24 @@ def kafka_history(spark: SparkSession, servers: str, topic: str) -> DataFrame:
             .selectExpr("topic", "partition", "offset", "timestamp AS msg_time", "value"))
 
 
-def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed message files (Parquet, envelope columns) as an unbounded table.
+def _is_file(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether a path, local or remote, that is named like a Parquet file is one; tables may be folders of that name."""
+    if not path.endswith(".parquet"):
+        return False
+    return any(file.endswith(f"/{os.path.basename(path)}") for file in spark.read.schema(schema).parquet(path).inputFiles())
 
-    ``path`` is a folder of message files or a single file; new files in the
-    folder are picked up as they land, and progress is kept in the checkpoint.
+
+def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                schema: T.StructType = ENVELOPE_SCHEMA) -> DataFrame:
+    """Landed Parquet files as an unbounded table, by default message files with their envelope.
+
+    ``path`` is a folder or a single file; new files in the folder are picked up as they land, and
+    progress is kept in the checkpoint.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if _is_file(spark, path, schema):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
-    return reader.parquet(path).select(*ENVELOPE_COLUMNS)
+    return reader.parquet(path).select(*schema.fieldNames())

@@ -6,6 +6,8 @@ watermark is set: late candles are stored like any other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,8 +22,17 @@ def _start(stream: DataFrame, checkpoint: str, handler, available_now: bool, nam
     return writer.start()
 
 
+def start_listing_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, writer: str = "listing",
+                         available_now: bool = False) -> StreamingQuery:
+    """Listings responses as they land -> the newest entry of every listed coin."""
+    def handler(batch_df: DataFrame, batch_id: int) -> None:
+        loaders.apply_listings(wh, batch_df, batch_name(writer, batch_id))
+    return _start(stream, checkpoint, handler, available_now, f"{writer}_stream")
+
+
 def start_price_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, writer: str = "price",
-                       listing_responses: DataFrame | None = None, available_now: bool = False) -> StreamingQuery:
+                       listing_responses: DataFrame | Callable[[], DataFrame] | None = None,
+                       available_now: bool = False) -> StreamingQuery:
     """Price topic -> quarantine, coin placeholders, price table, seen symbols and coin refresh."""
     def handler(batch_df: DataFrame, batch_id: int) -> None:
         loaders.load_price_batch(wh, batch_df, batch_name(writer, batch_id), listing_responses)

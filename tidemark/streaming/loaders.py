@@ -8,12 +8,14 @@ rewrites the same partitions with the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import dimension_key
 from tidemark.operators import decode, listings, warehouse
-from tidemark.operators.ordering import first_arrivals, first_per_key, partition_firsts
+from tidemark.operators.ordering import first_arrivals, first_per_key, last_per_key, partition_firsts
 from tidemark.streaming.store import Warehouse
 
 ARRIVAL = ["msg_time", "partition", "offset"]
@@ -56,22 +58,27 @@ def compact_prices(wh: Warehouse) -> None:
     wh.compact("price", merge_prices)
 
 
-def refresh_seen_coins(wh: Warehouse, listing_responses: DataFrame | None) -> None:
-    """Recompute coin refreshes for every symbol seen so far; skipped while the set is empty.
+def apply_listings(wh: Warehouse, responses: DataFrame, batch: str) -> None:
+    """Take in the listings responses that were not applied before; others are not parsed again.
 
-    A listing response without data contributes nothing, so a failed fetch
-    changes no coin.
+    Per symbol, a batch stores its newest entry and the number of responses that list it. Which coins it
+    refreshes is left to the reader, so listings may land before a coin's first price. Failed responses change nothing.
     """
-    seen = wh.read("seen_symbols")
-    if listing_responses is None or seen.limit(1).count() == 0:
-        return
-    wh.replace("coin_refresh",
-               listings.refresh_values(listings.top_listings(listing_responses, distinct=False), seen))
+    new = responses.join(wh.read("applied_listing", exclude_batch=batch), "payload_id", "left_anti")
+    entries = (listings.last_listing_per_symbol(listings.top_listings(new, distinct=False))
+               .join(new.select("payload_id", "fetched_at").distinct(), "payload_id"))
+    counts = entries.groupBy("symbol").agg(F.count("*").alias("n_responses"))
+    wh.write_batch("coin_listing", last_per_key(entries, ["symbol"], ["seq", "payload_id"], [
+        "fetched_at", "name", "market_cap", "circulating_supply"]).join(counts, "symbol"), batch)
+    wh.write_batch("applied_listing", new.select("payload_id").distinct(), batch)
 
 
 def load_price_batch(wh: Warehouse, messages: DataFrame, batch: str,
-                     listing_responses: DataFrame | None = None) -> None:
-    """One price batch: quarantine, placeholder coins, first-arrival candles, the seen set, then the refresh."""
+                     listing_responses: DataFrame | Callable[[], DataFrame] | None = None) -> None:
+    """One price batch: quarantine, placeholder coins, first-arrival candles, the seen set, then the coin refresh.
+
+    As a function, ``listing_responses`` is called for every batch, and so finds what landed since the last one.
+    """
     decoded = decode.decode_prices(messages).persist()
     try:
         wh.write_batch("price_rejects",
@@ -83,7 +90,8 @@ def load_price_batch(wh: Warehouse, messages: DataFrame, batch: str,
         seen_before = wh.read("seen_symbols", exclude_batch=batch)
         wh.write_batch("seen_symbols", symbols.join(seen_before, "symbol", "left_anti"), batch)
         candidates.unpersist()
-        refresh_seen_coins(wh, listing_responses)
+        if listing_responses is not None:
+            apply_listings(wh, listing_responses() if callable(listing_responses) else listing_responses, batch)
     finally:
         decoded.unpersist()
 
