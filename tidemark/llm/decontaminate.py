@@ -127,6 +127,28 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_column: s
     return found.select("doc_id", "n_words", F.size(hit_words).cast("long").alias("n_hit"), "spans", "items")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
+                      item_text_column: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The rows of ``docs`` whose text repeats no passage of the benchmark, each judged by its own text.
+
+    Rows pass through whole and in place, without a join, whatever their ids. Null and empty texts stay.
+    """
+    bounded_batches(docs.sparkSession)
+    at = docs.columns.index(text_column)
+    for rows in benchmark_blocks(benchmark, item_column, item_text_column, block_words):
+        docs = docs.mapInArrow(_clean_rows(docs.sparkSession.sparkContext.broadcast(BenchmarkBlock(rows)), at), docs.schema)
+    return docs
+
+
+def _clean_rows(block, at: int):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            yield batch.filter(pa.array([not block.value.hits(hashes.array(words_of(text.as_py())))[0].any()
+                                         for text in batch.column(at)], pa.bool_()))
+    return keep
+
+
 def _merged(passes: list[DataFrame]) -> DataFrame:
     """One row per document from one result per benchmark block; rows that repeat stay as many."""
     together = passes[0]

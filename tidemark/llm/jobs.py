@@ -36,11 +36,11 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     return documents_in_token_files(spark, _table(spark, root, "documents"))
 
 
-def documents_in_token_files(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` as written to and read back from token files, one row per document."""
+def documents_in_token_files(spark: SparkSession, docs: DataFrame, order: str | None = None) -> DataFrame:
+    """``docs`` as written to and read back from token files, one row per document, by default in order of id."""
     with open(_tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    files = token_files.write_token_files(docs, new_folder(spark, "token-files"), tokenizer)
+    files = token_files.write_token_files(docs, new_folder(spark, "token-files"), tokenizer, order_column=order)
     read = token_files.read_token_files(spark, files, docs.schema["doc_id"].dataType)
     return read.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
                        F.crc32("tokens").alias("ids_crc32"))

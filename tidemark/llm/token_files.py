@@ -193,18 +193,18 @@ def _location(uri: str) -> tuple[fs.FileSystem, str]:
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, partitions: int | None = None,
                       id_column: str = "doc_id", text_column: str = "text",
-                      frame_tokens: int = FRAME_TOKENS) -> DataFrame:
+                      frame_tokens: int = FRAME_TOKENS, order_column: str | None = None) -> DataFrame:
     """Encode every text with ``tokenizer`` (its JSON definition), add ``end_id``, and write the ids.
 
     Documents lie in ascending order of id across the files (rows without an id first, repeated
     ids side by side); a null text is an empty one and holds the end id alone. An empty table
-    gives no files. Returns one row per file, in order: path, n_documents, n_tokens and ``start``,
+    gives no files. With ``order_column`` they lie in ascending order of that column instead. Returns one row per file, in order: path, n_documents, n_tokens and ``start``,
     the tokens of all files before it. A task that is run again writes a file of a new name, and
     only files of finished tasks are listed.
     """
     spark = docs.sparkSession
     bounded_batches(spark)
-    id_type = docs.schema[id_column].dataType
+    order_type = docs.schema[order_column or id_column].dataType
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,22 +219,23 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 system.create_dir(base, recursive=True)
                 path = f"tokens-{uuid.uuid4().hex}.zst"
                 writer = FileWriter(system.open_output_stream(f"{base}/{path}", compression=None), batch.column(0).type, frame_tokens)
-                first = batch.column(0)[:1]
+                first = batch.column(2)[:1]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 writer.add(doc_id, encoder.encode(text.as_py() or "") + end)
         if writer is not None:
             writer.close()
             yield pa.record_batch([first, pa.array([f"{folder}/{path}"]), pa.array([len(writer.ids)], pa.int64()),
                                    pa.array([sum(writer.lengths)], pa.int64())],
-                                  names=["first_id", "path", "n_documents", "n_tokens"])
+                                  names=["first", "path", "n_documents", "n_tokens"])
 
-    schema = T.StructType([T.StructField("first_id", id_type), T.StructField("path", T.StringType()),
+    schema = T.StructType([T.StructField("first", order_type), T.StructField("path", T.StringType()),
                            T.StructField("n_documents", T.LongType()), T.StructField("n_tokens", T.LongType())])
-    narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    dealt = narrow.repartitionByRange(partitions, "id") if partitions else narrow.repartitionByRange("id")
-    files = stored(dealt.sortWithinPartitions("id").mapInArrow(write, schema), "token-file-list")
+    narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
+                         F.col(order_column or id_column).alias("place"))
+    dealt = narrow.repartitionByRange(partitions, "place") if partitions else narrow.repartitionByRange("place")
+    files = stored(dealt.sortWithinPartitions("place").mapInArrow(write, schema), "token-file-list")
     # One row per file: the driver only adds up their token counts.
-    rows = sorted(files.collect(), key=lambda r: (r.first_id is not None, r.first_id))
+    rows = sorted(files.collect(), key=lambda r: (r.first is not None, r.first))
     listed, start = [], 0
     for row in rows:
         listed.append((row.path, row.n_documents, row.n_tokens, start))
