@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import jobs, toxicity
-from tidemark.llm.decontaminate import find_benchmark_passages
+from tidemark.llm import decontaminate, jobs, toxicity
 from tidemark.llm.mixing import mix_sources, source_epochs
 from tidemark.llm.shingle_join import near_duplicate_components
 from tidemark.llm.storage import stored
@@ -37,19 +36,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no passage of the folder's benchmark."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that repeat no passage of the folder's benchmark; each row is judged by its own text."""
+    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once; those of small sources up to twice, for more even weights."""
-    return mix_sources(docs, source_epochs(docs, max_repeats=2.0)).select(docs.columns)
+    """Every document at least once; those of small sources up to twice, for more even weights.
+
+    Rows lie in the order of the mixture, in which sources take turns at their weights.
+    """
+    mixed = mix_sources(docs, source_epochs(docs, max_repeats=2.0))
+    return mixed.repartitionByRange("position").sortWithinPartitions("position").select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of the documents; one row per document with its place, length and checksum."""
-    return jobs.documents_in_token_files(spark, docs)
+    """Token files of the documents in the order they are stored in; one row per document with place, length and checksum."""
+    place = F.concat_ws(":", "_metadata.file_name", F.lpad(F.col("_metadata.row_index").cast("string"), 12, "0"))
+    return jobs.documents_in_token_files(spark, docs.withColumn("_place", place), "_place")
 
 
 STAGES = [
