@@ -75,7 +75,7 @@ def test_post_rejects_order_of_checks(spark):
                                                                   2: "missing_symbol"}
 
 
-def test_first_arrival_wins_by_message_time(spark):
+def test_lowest_offset_of_a_partition_wins_whatever_its_message_time(spark):
     t = dt.datetime(2026, 1, 2)
     msgs = _messages(spark, [
         '{"symbol": "A", "timestamp": "2026-01-01 00:00:00", "close": 11}',
@@ -83,7 +83,7 @@ def test_first_arrival_wins_by_message_time(spark):
         '{"symbol": "A", "timestamp": "2025-12-01 00:00:00", "close": 1}',
     ], times=[t + dt.timedelta(seconds=5), t, t + dt.timedelta(seconds=9)])
     rows = {r["timestamp"]: r["price"] for r in warehouse.price_rows(decode.decode_prices(msgs)).collect()}
-    assert rows == {dt.datetime(2026, 1, 1): 10.0, dt.datetime(2025, 12, 1): 1.0}
+    assert rows == {dt.datetime(2026, 1, 1): 11.0, dt.datetime(2025, 12, 1): 1.0}
     assert "open" not in warehouse.price_rows(decode.decode_prices(msgs)).columns
 
 
