@@ -202,3 +202,22 @@ def publisher_price_reaction(posts: DataFrame, prices: DataFrame, hours: int = 2
     zero = F.lit(0).cast("long")
     return posts.groupBy("domain").agg(F.count("*").alias("n_posts")).join(moved, "domain", "left").select(
         "domain", "n_posts", *[F.coalesce(c, zero).alias(c) for c in ("n_priced", "n_up", "n_down")], "avg_change")
+
+
+def market_index(prices: DataFrame, history: DataFrame, start: float = 100.0) -> DataFrame:
+    """Per UTC day: the mean price change of all coins, weighted by market cap, and the index that it moves.
+
+    ``history`` holds the versions of each coin's market cap (``coin_attribute_history``). A coin weighs what was known
+    at midnight, so later listings don't change a day; without a weight above 0 it doesn't count. The index chains the
+    days that have any coin, from ``start``.
+    """
+    returns = daily_returns(prices).withColumn("midnight", F.col("day").cast("timestamp"))
+    known = asof_join(returns, history, key="symbol", left_time="midnight", right_time="valid_from",
+                      right_values=["market_cap"], match="m", bucket_seconds=86_400)
+    counted = known.select("day", "change", F.col("m.market_cap").alias("cap")).where("cap > 0")
+    weight = F.col("cap").cast("double")
+    days = counted.groupBy("day").agg(F.count("*").alias("n_coins"), F.sum("cap").cast("decimal(38,2)").alias("total_cap"),
+                                      (F.sum(weight * F.col("change")) / F.sum(weight)).alias("change"))
+    # One row per day is left.
+    chained = F.product(1 + F.col("change")).over(Window.orderBy("day"))
+    return days.select("day", "n_coins", "total_cap", "change", (start * chained).alias("index_value"))

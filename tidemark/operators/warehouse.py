@@ -204,3 +204,31 @@ def backfill_post_table(posts: DataFrame) -> DataFrame:
 def backfill_post_coin_table(links: DataFrame) -> DataFrame:
     return links.select(text_key(F.col("url")).alias("post_id"), dimension_key(F.col("symbol")).alias("coin_id"))
 
+
+# ---- clean-up and export of the tables ------------------------------------------
+
+def same_platforms(platforms: DataFrame, posts: DataFrame) -> DataFrame:
+    """Which platform each one belongs to when domains differ only in case or surrounding white space.
+
+    ``platforms`` have platform_id, domain and platform_name, ``posts`` a platform_id. The one with the most posts is kept
+    (of equals, the least domain). Returns every platform with n_posts, kept_id and kept_domain.
+    """
+    counts = posts.groupBy("platform_id").agg(F.count("*").alias("n_posts"))
+    counted = (platforms.where(F.col("domain").isNotNull()).join(counts, "platform_id", "left")
+               .withColumn("n_posts", F.coalesce("n_posts", F.lit(0).cast("long")))
+               .withColumn("_same", F.lower(F.btrim("domain", F.lit(" \t\r\n")))))
+    kept = counted.groupBy("_same").agg(F.min(F.struct(-F.col("n_posts"), "domain", "platform_id")).alias("_kept"))
+    return counted.join(kept, "_same").select(
+        "platform_id", "domain", "platform_name", "n_posts", F.col("_kept.platform_id").alias("kept_id"),
+        F.col("_kept.domain").alias("kept_domain"))
+
+
+def flat_posts(posts: DataFrame, platforms: DataFrame, coins: DataFrame) -> DataFrame:
+    """One row per post and coin in the columns of the flat export.
+
+    ``posts`` have a symbol, null for a post without a coin. A domain that ``platforms`` lack is named by itself.
+    """
+    named = platforms.select("domain", "platform_name", F.lit(True).alias("_named"))
+    return (posts.join(named, "domain", "left").join(coins, "symbol", "left")
+            .select(F.when(F.col("_named"), F.col("platform_name")).otherwise(F.col("domain")).alias("platform_name"), "domain",
+                    "title", "url", "content", "timestamp", "name", "symbol", "market_cap", "circulating_supply"))

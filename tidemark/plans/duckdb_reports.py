@@ -84,7 +84,82 @@ SELECT domain, count(*) AS n_posts, count(after / before) AS n_priced, count(*)
 FROM matched GROUP BY domain
 """
 
+MARKET_INDEX = base._with(*base._PRICES, base.PRICE_ROWS, f"versions AS {_inner(ATTRIBUTE_VERSIONS)}") + """,
+closes AS (
+  SELECT symbol, CAST("timestamp" AS DATE) AS day, arg_max(price, "timestamp") AS price
+  FROM price WHERE price > 0 GROUP BY 1, 2
+),
+weighted AS (
+  SELECT c.day, c.price / p.price - 1 AS change, v.market_cap AS cap
+  FROM closes c JOIN closes p ON p.symbol = c.symbol AND p.day = c.day - 1
+  JOIN versions v ON v.symbol = c.symbol AND v.valid_from <= c.day::TIMESTAMP
+                     AND (v.valid_to > c.day::TIMESTAMP OR v.valid_to IS NULL)
+  WHERE v.market_cap > 0
+),
+days AS (
+  SELECT day, count(*) AS n_coins, sum(cap)::DECIMAL(38, 2) AS total_cap,
+         sum(cap::DOUBLE * change) / sum(cap::DOUBLE) AS change
+  FROM weighted GROUP BY day
+)
+SELECT *, 100 * product(1 + change) OVER (ORDER BY day) AS index_value FROM days
+"""
+
+# One post per exported URL, from its first row; none if the export is invalid and so has no links.
+_EXPORTED_POSTS = f"""exported AS (
+  SELECT url, nullif(title, '') AS title, nullif(content, '') AS content, nullif(domain, '') AS domain
+  FROM (SELECT *, row_number() OVER () AS place FROM merged_posts)
+  WHERE url <> '' AND EXISTS (FROM {_inner(base.EXPORT_LINKS)})
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY place) = 1
+)"""
+
+PLATFORM_SPELLINGS = base._with(*base._POSTS, _EXPORTED_POSTS) + r""",
+names AS (
+  SELECT domain, nullif(platform_name, '') AS platform_name
+  FROM (SELECT *, row_number() OVER () AS place FROM merged_posts)
+  WHERE domain <> '' AND EXISTS (FROM exported)
+  QUALIFY row_number() OVER (PARTITION BY domain ORDER BY place) = 1
+),
+platform AS (
+  SELECT * FROM names UNION ALL SELECT DISTINCT domain, domain FROM post WHERE domain NOT IN (SELECT domain FROM names)
+),
+counted AS (
+  SELECT p.*, (SELECT count(*) FROM (SELECT domain FROM exported UNION ALL SELECT domain FROM post) x
+               WHERE x.domain = p.domain) AS n_posts
+  FROM platform p
+)
+SELECT domain, platform_name, n_posts,
+       first_value(domain) OVER (PARTITION BY lower(trim(domain, E' \t\r\n')) ORDER BY n_posts DESC, domain) AS kept_domain
+FROM counted
+"""
+
+# The statistic is 2 * sum(o * ln(o / e)) over the four groups of articles.
+NEWS_KEYWORDS = base._with(*base._POSTS, _EXPORTED_POSTS, f"links AS (SELECT url, symbol FROM {_inner(base.EXPORT_LINKS)} UNION SELECT url, symbol FROM post)") + r""",
+texts AS (SELECT url, title, content FROM exported UNION ALL SELECT url, title, content FROM post),
+found AS (
+  SELECT DISTINCT url, lower(unnest(regexp_extract_all(
+    concat_ws(' ', title, CASE WHEN content <> 'Content not available' THEN content END), '[\p{L}\p{M}]+'))) AS word
+  FROM texts WHERE url IN (SELECT url FROM links)
+),
+k AS (SELECT symbol, count(*) AS k FROM links GROUP BY symbol),
+b AS (SELECT word, count(*) AS b FROM found GROUP BY word),
+a AS (SELECT symbol, word, count(*) AS a FROM found JOIN links USING (url) GROUP BY ALL),
+groups AS (
+  SELECT symbol, word, a, unnest([[a, k, b], [k - a, k, n - b], [b - a, n - k, b], [n - k - b + a, n - k, n - b]]) AS g, n
+  FROM a JOIN k USING (symbol) JOIN b USING (word), (SELECT count(DISTINCT url) AS n FROM links)
+  WHERE a * n > b * k
+),
+scored AS (
+  SELECT symbol, word, a, 2 * sum(CASE WHEN g[1] > 0 THEN g[1] * ln(g[1] / (g[2] * g[3] / n)) ELSE 0 END) AS score
+  FROM groups GROUP BY symbol, word, a
+)
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY round(score, 9) DESC, word)::INT AS rank, word, a AS n_articles, score
+FROM scored QUALIFY rank <= 10
+"""
+
 STATEMENTS: dict[str, str] = {
+    "market_index": MARKET_INDEX,
+    "coin_news_keywords": NEWS_KEYWORDS,
+    "platform_merge": PLATFORM_SPELLINGS,
     "collected_price_load": COLLECTED_PRICES,
     "coin_attribute_history": ATTRIBUTE_VERSIONS,
     "coin_refresh_stream": REFRESHED_COINS,

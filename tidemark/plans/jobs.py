@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import analytics, decode, encode, listings, markets, news, profiles, replay, warehouse
+from tidemark.operators import analytics, decode, encode, keywords, listings, markets, news, profiles, replay, warehouse
 from tidemark.functions.keys import dimension_key
 from tidemark.plans.inputs import Inputs
 from tidemark.session import run_folder
-from tidemark.streaming import collect, views
+from tidemark.sources import files
+from tidemark.streaming import collect, loaders, views
 
 # ---- topics: decode, quarantine, replay --------------------------------------
 
@@ -431,11 +432,26 @@ def coin_attribute_history(spark: SparkSession, root: str) -> DataFrame:
     return listings.coin_attribute_history(Inputs(spark, root).table("listing_responses"))
 
 
+def _coin_links(inp: Inputs) -> DataFrame:
+    return warehouse.backfill_links(inp.valid_export_rows()).union(inp.stored_posts().select("url", "symbol")).distinct()
+
+
 def coin_news_overlap(spark: SparkSession, root: str) -> DataFrame:
     """For each pair of coins in the same news: shared articles, articles of either, and their ratio."""
+    return analytics.coin_news_overlap(_coin_links(Inputs(spark, root)))
+
+
+def coin_news_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Per coin: the ten words that set its articles apart from all other news."""
     inp = Inputs(spark, root)
-    links = warehouse.backfill_links(inp.valid_export_rows()).union(inp.stored_posts().select("url", "symbol")).distinct()
-    return analytics.coin_news_overlap(links)
+    text = ["url", "title", "content"]
+    texts = warehouse.backfill_posts(inp.valid_export_rows()).select(*text).union(inp.stored_posts().select(*text))
+    return keywords.coin_news_keywords(_coin_links(inp), texts)
+
+
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: the whole market's price change, weighted by the market cap known at midnight, and its index."""
+    return analytics.market_index(Inputs(spark, root).stored_prices(), coin_attribute_history(spark, root))
 
 
 def coin_return_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -454,6 +470,24 @@ def news_targets(spark: SparkSession, root: str) -> DataFrame:
     return markets.news_targets(Inputs(spark, root).catalog())
 
 
+def warehouse_flat_export(spark: SparkSession, root: str) -> DataFrame:
+    """All stored posts with their platforms and coins, written as CSV in a new shared folder and read from there."""
+    inp = Inputs(spark, root)
+    rows = inp.valid_export_rows()
+    columns = ["url", "title", "content", "timestamp", "domain", "symbol"]
+    exported = warehouse.backfill_posts(rows).join(warehouse.backfill_links(rows), "url", "left")
+    posts = exported.select(*columns).union(inp.stored_posts().select(*columns))
+    flat = warehouse.flat_posts(posts, warehouse.backfill_platforms(rows), coin_dimension_current(spark, root))
+    folder = run_folder(spark, "flat-export")
+    files.write_merged_posts_csv(flat, folder)
+    return files.export_cells(spark, folder).select(*[F.col(f.name).cast(f.dataType) for f in flat.schema])
+
+
+def platform_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Every platform before the spellings of one domain are merged, with its posts and the platform it belongs to then."""
+    return loaders.merge_platforms(collect.load_posts(spark, root, run_folder(spark, "platform-merge")))
+
+
 # ---- whole collections: publish to a topic and stream it into the tables, in a new shared folder ----
 
 

@@ -53,9 +53,25 @@ def pair_list_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def merged_posts_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The flat post export as text cells with its position; empty cells are read as ''."""
+def export_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The flat post export as text cells; quoted empty cells are empty text, others null."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
-    df = (spark.read.schema(schema).option("header", "true").option("multiLine", "true").option("escape", '"')
-          .option("emptyValue", "").csv(path))
-    return with_scan_position(df)
+    return (spark.read.schema(schema).option("header", "true").option("multiLine", "true").option("escape", '"')
+            .option("emptyValue", "").option("nullValue", "\0").csv(path))
+
+
+def merged_posts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The flat post export as text cells with its position."""
+    return with_scan_position(export_cells(spark, path))
+
+
+def write_merged_posts_csv(rows: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write rows of the post export as CSV files with a header, so that ``export_cells`` reads the same cells.
+
+    Empty text is written as ``""`` and null as nothing. A file with line breaks in its cells can only be
+    read by one task, so files are kept to ``rows_per_file`` rows.
+    """
+    cells = rows.select(*[F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS])
+    (cells.write.option("header", "true").option("escape", '"').option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("maxRecordsPerFile", rows_per_file).csv(path))

@@ -14,6 +14,7 @@ from tidemark.plans.inputs import Inputs
 from tidemark.sources.tables import table_path
 from tidemark.sources.topics import file_stream
 from tidemark.streaming.jobs import start_listing_stream, start_post_stream, start_price_stream, start_user_stream
+from tidemark.streaming.loaders import load_export_backfill, load_post_batch
 from tidemark.streaming.sinks import publish_in_order
 from tidemark.streaming.store import Warehouse
 
@@ -51,6 +52,15 @@ def collect_users(spark: SparkSession, root: str, folder: str) -> Warehouse:
     return _load(spark, start_user_stream, folder, "users")
 
 
+def load_posts(spark: SparkSession, root: str, folder: str) -> Warehouse:
+    """The flat export, then the post topic as one batch -> post tables."""
+    wh = Warehouse(spark, f"{folder}/warehouse")
+    inputs = Inputs(spark, root)
+    load_export_backfill(wh, inputs.export_rows())
+    load_post_batch(wh, inputs.table("post_messages"), "posts")
+    return wh
+
+
 def refresh_traded_coins(spark: SparkSession, root: str, folder: str) -> Warehouse:
     """Landed listings responses as a stream, next to the coins that the price topic has delivered."""
     wh = Warehouse(spark, f"{folder}/warehouse")

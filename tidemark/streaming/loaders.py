@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.keys import dimension_key
 from tidemark.operators import decode, listings, warehouse
 from tidemark.operators.ordering import first_arrivals, first_per_key, last_per_key, partition_firsts
+from tidemark.streaming import views
 from tidemark.streaming.store import Warehouse
 
 ARRIVAL = ["msg_time", "partition", "offset"]
@@ -58,6 +59,21 @@ def compact_prices(wh: Warehouse) -> None:
     wh.compact("price", merge_prices)
 
 
+def merge_platforms(wh: Warehouse) -> DataFrame:
+    """Merge platforms whose domains differ only in case or surrounding white space, and move their posts.
+
+    Posts move first, so a run that stops half-way leaves no post without its platform, and the next run
+    ends the work; merging again changes nothing. Let no post stream write meanwhile. Returns the platforms as
+    they were before, each with its number of posts and the platform it now belongs to.
+    """
+    before = warehouse.same_platforms(views.platforms(wh), wh.read("post"))
+    moved = before.where("kept_id != platform_id").select("platform_id", "kept_id")
+    wh.compact("post", lambda posts, _: posts.join(moved, "platform_id", "left").withColumn(
+        "platform_id", F.coalesce("kept_id", "platform_id")))
+    wh.compact("platform", lambda platforms, _: platforms.join(moved, "platform_id", "left_anti"))
+    return before.select("domain", "platform_name", "n_posts", "kept_domain")
+
+
 def apply_listings(wh: Warehouse, responses: DataFrame, batch: str) -> None:
     """Take in the listings responses that were not applied before; others are not parsed again.
 
