@@ -9,7 +9,7 @@ age text is readable.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import INTEGER_PATTERN
@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 
 from tidemark.operators import pages as _pages
 from tidemark.operators.pages import ARTICLE_SCHEMA, INDEX_LINK_SCHEMA, article_batches, index_links_batches
+from tidemark.session import checkpoint_root
 
 # The page parser depends only on the standard library and pandas; shipping it
 # by value lets Python workers run it without this package installed on them.
@@ -65,13 +66,18 @@ def _with_time(fields: DataFrame) -> DataFrame:
     return fields.withColumn("time", time).withColumn("time_ok", F.coalesce(readable, F.lit(False)))
 
 
+def article_id() -> Column:
+    """Tells the stored fetches of one URL apart; equal for rows that were stored twice."""
+    return F.xxhash64("url", "fetched_at", "html")
+
+
 def articles(article_pages: DataFrame) -> DataFrame:
     """Every stored article page with its extracted title, age, source, content and post time.
 
     The HTML is parsed once per page; the page text never leaves the task that
     parsed it.
     """
-    pages = article_pages.select(F.xxhash64("url", "fetched_at", "html").alias("article_id"), "url", "fetched_at", "html")
+    pages = article_pages.select(article_id().alias("article_id"), "url", "fetched_at", "html")
     joined = pages.mapInPandas(article_batches, ARTICLE_SCHEMA)
     return _with_time(joined).withColumn(
         "fields_ok", F.col("title").isNotNull() & F.col("age").isNotNull() & F.col("source").isNotNull())
@@ -105,26 +111,33 @@ def post_records(index_pages: DataFrame, article_pages: DataFrame) -> DataFrame:
     crawl time (an as-of join on the URL).  A link fails when there is no such
     fetch or the article lacks a field or has an unreadable age.
     """
-    links = crawl_links(crawls(index_pages)).select(
-        "crawl_id", F.col("symbol").alias("crawl_symbol"), F.col("fetched_at").alias("crawl_fetched_at"), "pos", "link")
-    art = articles(article_pages).select("url", "fetched_at", "article_id", "title", "source", "content", "time",
-                                         (F.col("fields_ok") & F.col("time_ok")).alias("ok"))
-    matched = asof_join(links, art.withColumnRenamed("url", "link"), key="link", left_time="crawl_fetched_at", right_time="fetched_at",
-                        right_values=["title", "source", "content", "time", "ok"], direction="forward",
-                        tiebreak=["article_id"], bucket_seconds=86400, match="a")
-    successes = matched.where(F.col("a.ok"))
+    return crawled_posts(crawls(index_pages), article_pages)
+
+
+def crawled_posts(crawl_rows: DataFrame, article_pages: DataFrame) -> DataFrame:
+    """``post_records`` of the given crawls. Each page is parsed once: links are matched to fetches before articles are read."""
+    checkpoint_root(crawl_rows.sparkSession)
+    links = crawl_links(crawl_rows).select(
+        "crawl_id", F.col("symbol").alias("crawl_symbol"), F.col("fetched_at").alias("crawl_fetched_at"), "pos", "link").checkpoint()
+    fetches = article_pages.select(F.col("url").alias("link"), "fetched_at", article_id().alias("article_id"))
+    matched = asof_join(links, fetches, key="link", left_time="crawl_fetched_at", right_time="fetched_at",
+                        right_values=["article_id"], direction="forward", tiebreak=["article_id"], bucket_seconds=86400, match="a")
+    # Pages stored twice give the same article.
+    read = articles(article_pages).where("fields_ok AND time_ok").select(
+        "article_id", F.col("url").alias("link"), F.struct("title", "source", "content", "time").alias("post"))
+    successes = matched.withColumn("article_id", F.col("a.article_id")).join(
+        read.dropDuplicates(["article_id", "link"]), ["article_id", "link"])
     ranked = successes.withColumn(
         "post_rank", F.row_number().over(Window.partitionBy("crawl_id").orderBy("pos")).cast("int"))
     return ranked.select(
         "crawl_id", "crawl_symbol", "crawl_fetched_at", "pos", "post_rank",
-        F.upper(F.col("crawl_symbol")).alias("symbol"),
-        F.col("a.title").alias("title"), F.col("link").alias("url"), F.col("a.content").alias("content"),
-        F.col("a.time").alias("time"), F.col("a.source").alias("source"))
+        F.upper(F.col("crawl_symbol")).alias("symbol"), "post.title", F.col("link").alias("url"), "post.content", "post.time",
+        "post.source")
 
 
-def latest_crawls(catalog: DataFrame, index_pages: DataFrame) -> DataFrame:
+def latest_crawls(catalog: DataFrame, crawl_rows: DataFrame) -> DataFrame:
     """Per catalog row, the latest stored crawl of its exact symbol (``crawl_id`` null when none)."""
-    c = crawls(index_pages).select("crawl_id", "symbol", "fetched_at")
+    c = crawl_rows.select("crawl_id", "symbol", "fetched_at")
     latest = last_per_key(c, ["symbol"], ["fetched_at", "crawl_id"], [])
     return catalog.join(latest.select("symbol", "crawl_id"), "symbol", "left")
 
@@ -135,11 +148,14 @@ def posts_by_coin(catalog: DataFrame, index_pages: DataFrame, article_pages: Dat
 
     Lists are collected per catalog row and hold at most ``limit`` posts.
     """
-    posts = (post_records(index_pages, article_pages).where(F.col("post_rank") <= limit)
+    crawl_rows = crawls(index_pages)
+    rows = latest_crawls(catalog, crawl_rows)
+    # At most one crawl per catalog row, so the list is small; older crawls aren't parsed.
+    latest = crawl_rows.join(F.broadcast(rows.select("crawl_id")), "crawl_id", "left_semi")
+    posts = (crawled_posts(latest, article_pages).where(F.col("post_rank") <= limit)
              .select("crawl_id", "post_rank", F.struct(*POST_FIELDS).alias("post")))
     per_crawl = posts.groupBy("crawl_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("post_rank", "post"))), lambda x: x["post"]).alias("posts"))
-    rows = latest_crawls(catalog, index_pages)
     empty = F.array().cast(per_crawl.schema["posts"].dataType)
     return (rows.join(per_crawl, "crawl_id", "left")
             .select("position", "symbol", F.coalesce(F.col("posts"), empty).alias("posts")))

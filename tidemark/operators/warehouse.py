@@ -172,11 +172,11 @@ def backfill_coins(rows: DataFrame) -> DataFrame:
 
 def backfill_posts(rows: DataFrame) -> DataFrame:
     """One post per URL from its first row, with the platform name of its domain and its coin count."""
-    r = rows.where(F.col("url").isNotNull())
-    firsts = first_per_key(r, ["url"], ["position"], ["title", "content", "timestamp", "domain"])
-    coins = r.groupBy("url").agg(F.count_distinct("symbol").alias("n_coins"))
-    platforms = backfill_platforms(rows)
-    return (firsts.join(coins, "url").join(platforms, "domain", "left")
+    first = F.min(F.struct("position", "title", "content", "timestamp", "domain"))
+    # A set of symbols is small, and counting it here saves a second pass over the rows.
+    posts = rows.where(F.col("url").isNotNull()).groupBy("url").agg(
+        first.alias("_first"), F.size(F.collect_set("symbol")).cast("long").alias("n_coins"))
+    return (posts.select("url", "_first.*", "n_coins").join(backfill_platforms(rows), "domain", "left")
             .select("url", "title", "content", "timestamp", "domain", "platform_name", "n_coins"))
 
 

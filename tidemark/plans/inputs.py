@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import decode, markets, warehouse
 from tidemark.session import use_utc
-from tidemark.sources.tables import read_table, with_file_position
+from tidemark.sources.tables import read_table, with_file_order, with_file_position
 
 
 class Inputs:
@@ -47,7 +47,8 @@ class Inputs:
         return warehouse.typed_export_rows(with_file_position(self.table("merged_posts")))
 
     def valid_export_rows(self) -> DataFrame:
-        return warehouse.validated(self.export_rows())
+        """Typed rows of the export, or none if any is invalid; ``position`` tells their order, not their number."""
+        return warehouse.validated(warehouse.typed_export_rows(with_file_order(self.table("merged_posts"))))
 
     def stored_prices(self) -> DataFrame:
         return warehouse.price_rows(self.prices())

@@ -47,6 +47,11 @@ def with_file_position(df: DataFrame, name: str = "position") -> DataFrame:
     )
 
 
+def with_file_order(df: DataFrame, name: str = "position") -> DataFrame:
+    """Add each row's place in file order for comparisons, as (file path, row index); cheaper than a row number."""
+    return df.withColumn(name, F.struct("_metadata.file_path", "_metadata.row_index"))
+
+
 def once_per_payload(df: DataFrame) -> DataFrame:
     """Landed responses sometimes land twice as identical rows; keep one per payload_id."""
     return df.dropDuplicates(["payload_id"])
