@@ -47,3 +47,14 @@ def test_odd_rows_and_missing_labels(spark, odd_documents):
         assert len(rows) == odd_documents.count()
         assert all(not r.toxic and r.severity == 0 for r in rows if not (r.text or "").strip())
     assert toxicity.score_severity(odd_documents.limit(0), model).count() == 0
+
+
+def test_only_words_that_depend_on_the_label_count():
+    # Made-up rows: the first word marks toxic ones, the second is everywhere, the others are each row's own.
+    hashes = toxicity.WordHashes()
+    toxic = np.arange(60) % 3 == 0
+    rows = [toxicity.word_features(f"{'scum' if bad else 'nice'} the {'abcdefghijklmnopqrstuvwxyz'[i % 26]}{'x' * (i // 26 + 1)}", hashes)
+            for i, bad in enumerate(toxic)]
+    kept = set(np.flatnonzero(toxicity.telling_words(rows, toxic)).tolist())
+    assert kept == set(toxicity.word_features("scum nice", hashes)[0].tolist())
+    assert not toxicity.telling_words(rows, np.ones(60, bool)).any() and not toxicity.telling_words([], np.zeros(0, bool)).any()

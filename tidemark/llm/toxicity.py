@@ -23,6 +23,8 @@ from tidemark.llm.storage import bounded_batches
 N_FEATURES = 1 << 18
 #: Labelled rows used for fitting, chosen by the smallest hashes of their ids.
 SAMPLE_ROWS = 8_000
+#: How strongly a word must depend on the label to get a weight (G-test; chance alone reaches this once in a million words).
+LEAST_ASSOCIATION = 24.0
 
 
 def word_features(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +108,25 @@ def grade_toxic_rows(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarra
     return grades
 
 
+def _surprise(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return np.where(observed > 0, observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-12)), 0)
+
+
+def telling_words(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> np.ndarray:
+    """Which features toxic and clean rows hold to a different extent, beyond chance.
+
+    Without this choice the model learns toxic rows by heart from their rare words, and the typical words get too little weight.
+    """
+    total, bad = len(rows), int(toxic.sum())
+    if bad in (0, total):
+        return np.zeros(N_FEATURES, bool)
+    held = np.bincount(np.concatenate([f for f, _ in rows]), minlength=N_FEATURES).astype(float)
+    both = np.bincount(np.concatenate([f for (f, _), t in zip(rows, toxic) if t]), minlength=N_FEATURES).astype(float)
+    groups = [(both, bad, held), (bad - both, bad, total - held), (held - both, total - bad, held),
+              (total - bad - held + both, total - bad, total - held)]
+    return 2 * sum(_surprise(observed, side * word / total) for observed, side, word in groups) >= LEAST_ASSOCIATION
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int = SAMPLE_ROWS
                     ) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
     """Features and yes/no labels of at most ``limit`` labelled rows, the same ones on every run."""
@@ -132,7 +153,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int =
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = SAMPLE_ROWS) -> SeverityModel:
     rows, toxic = labelled_sample(docs, labels, label, limit)
-    return fit_severity(rows, grade_toxic_rows(rows, toxic))
+    telling = telling_words(rows, toxic)
+    return fit_severity([(f[telling[f]], v[telling[f]]) for f, v in rows], grade_toxic_rows(rows, toxic))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
