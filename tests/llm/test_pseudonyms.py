@@ -61,3 +61,11 @@ def test_odd_rows_and_empty_table(spark, odd_documents):
     rows = pseudonyms.pseudonymise(odd_documents, KEY).collect()
     assert len(rows) == odd_documents.count() and not any(r.private for r in rows)
     assert pseudonyms.pseudonymise(odd_documents.limit(0), KEY).count() == 0
+
+
+def test_new_social_security_numbers_are_valid_and_differ():
+    # Made-up numbers.
+    numbers = [f"{area:03}-{group:02}-6789" for area in range(1, 900, 7) for group in range(1, 100, 9) if area != 666]
+    new = {pseudonyms.pseudonym("ssn", number, b"key") for number in numbers}
+    assert len(new) == len(numbers) and all(pseudonyms.valid_ssn(number) for number in new)
+    assert pseudonyms.pseudonym("ssn", "666-12-3456", b"key") is None

@@ -104,6 +104,12 @@ def _new_date(text: str, key: bytes) -> str | None:
     return f"{first:02}{text[2]}{second:02}{text[5]}{new.year:04}"
 
 
+def valid_ssn(text: str) -> bool:
+    """Whether a social security number of the form 123-45-6789 can have been issued."""
+    area, group, serial = text.split("-")
+    return area not in ("000", "666") and area[0] != "9" and group != "00" and serial != "0000"
+
+
 def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     """The replacement of a value, or null when the value is not valid for its kind."""
     digits = "".join(c for c in text if c.isdigit())
@@ -120,9 +126,15 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
         size = 10 ** (len(digits) - 1)
         new = str(permute(int(digits[:-1]), size, key, b"card")).zfill(len(digits) - 1)
         return _refill(text, new + luhn_digit(new))
-    if kind == "ssn" and (digits[:3] in ("000", "666") or digits[0] == "9" or digits[3:5] == "00" or digits[5:] == "0000"):
+    if kind != "ssn":
+        return permute_characters(text, key, kind.encode())
+    if not valid_ssn(text):
         return None
-    return permute_characters(text, key, kind.encode())
+    # Permuting on until the number is valid again keeps different numbers different.
+    new = permute_characters(text, key, b"ssn")
+    while not valid_ssn(new):
+        new = permute_characters(new, key, b"ssn")
+    return new
 
 
 def private_numbers(text: str, key: bytes) -> Iterator[tuple[int, int, str, str]]:
