@@ -102,7 +102,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Per document: counts and places of secrets found by patterns and by entropy."""
     found = secrets.find_secrets(_table(spark, root, "documents").select("doc_id", "text"))
     base = F.col("pattern_spans")
-    counts = [F.size(F.filter(base, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{name}")
               for kind, name in enumerate(secrets.PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
                         secrets.span_list(F.concat(base, "entropy_spans")).alias("spans"))
