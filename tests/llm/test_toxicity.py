@@ -58,3 +58,11 @@ def test_only_words_that_depend_on_the_label_count():
     kept = set(np.flatnonzero(toxicity.telling_words(rows, toxic)).tolist())
     assert kept == set(toxicity.word_features("scum nice", hashes)[0].tolist())
     assert not toxicity.telling_words(rows, np.ones(60, bool)).any() and not toxicity.telling_words([], np.zeros(0, bool)).any()
+
+
+def test_no_text_is_toxic_if_no_word_tells(spark):
+    # Made-up texts with labels that have nothing to do with them, most of them toxic.
+    docs = spark.createDataFrame(list(enumerate(sentences(6, 60))), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(60)], "doc_id long, toxic int")
+    scored = toxicity.score_severity(docs, toxicity.train_on_labels(docs, labels)).collect()
+    assert len(scored) == 60 and not any(r.toxic for r in scored)

@@ -152,9 +152,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int =
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = SAMPLE_ROWS) -> SeverityModel:
+    """A model of the labels; if no word tells toxic rows from clean ones, it finds no text toxic."""
     rows, toxic = labelled_sample(docs, labels, label, limit)
     telling = telling_words(rows, toxic)
-    return fit_severity([(f[telling[f]], v[telling[f]]) for f, v in rows], grade_toxic_rows(rows, toxic))
+    model = fit_severity([(f[telling[f]], v[telling[f]]) for f, v in rows], grade_toxic_rows(rows, toxic))
+    if not telling.any() and not toxic.all():
+        model.thresholds = np.maximum(model.thresholds, 0.0)
+    return model
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
