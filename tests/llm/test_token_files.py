@@ -1,7 +1,9 @@
+import gc
 import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -43,6 +45,18 @@ def test_round_trip_in_order(spark, definition, scratch):
         start += len(ids) // 4
 
 
+def test_memory_of_the_encoder_is_freed(spark, definition, scratch):
+    docs = spark.createDataFrame(list(enumerate(sentences(6, 100))), "doc_id long, text string")
+    token_files.write_token_files(docs, scratch + "/f", definition, partitions=4)
+
+    def encoders(batches):
+        gc.collect()
+        for _ in batches:
+            yield pa.record_batch([pa.array([sum(type(o).__name__ == "Encoder" for o in gc.get_objects())], pa.int64())], names=["n"])
+
+    assert {r.n for r in spark.range(8, numPartitions=8).mapInArrow(encoders, "n long").collect()} == {0}
+
+
 def test_reads_only_the_frames_of_wanted_documents(spark, definition, scratch):
     docs = spark.createDataFrame(list(enumerate(sentences(4, 100))), "doc_id long, text string")
     files = token_files.write_token_files(docs, scratch + "/b", definition, partitions=1, frame_tokens=50)

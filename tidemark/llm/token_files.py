@@ -14,10 +14,8 @@ from __future__ import annotations
 import os
 import re
 import struct
-import sys
 import uuid
 from collections.abc import Iterator
-from types import ModuleType
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +37,7 @@ CHECKSUM_FLAG = 0x80
 FRAME_TOKENS = 65_536
 
 # Blanks between two other characters: the tokenizer always starts a new piece there.
-_SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
+_SAFE_CUT = re.compile(r" (?<=\S )(?=\S)")
 
 
 class CorruptFrame(ValueError):
@@ -64,13 +62,16 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        # Pieces are remembered without the blank before them; the first one, which has none, gets one as its mark.
         pieces = _SAFE_CUT.split(text)
+        pieces[0] = " " + pieces[0]
         new = [piece for piece in set(pieces) if piece not in self.known]
         if new:
             if len(self.known) > self.limit:
                 self.known.clear()
                 new = list(set(pieces))
-            for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            whole = [piece[1:] if piece[0] == " " else " " + piece for piece in new]
+            for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
                 self.known[piece] = np.array(encoding.ids, "<u4").tobytes()
         ids = b"".join([self.known[piece] for piece in pieces])
         for piece in new:
@@ -79,17 +80,6 @@ class Encoder:
         return ids
 
 
-def worker_encoder(tokenizer: str) -> Encoder:
-    """This process's encoder for ``tokenizer``, with all the pieces that earlier tasks met.
-
-    Code that is sent with a task starts with fresh variables, so the encoder is kept as a module of the process.
-    """
-    kept = sys.modules.setdefault("tidemark_worker_encoder", ModuleType("tidemark_worker_encoder"))
-    if getattr(kept, "tokenizer", None) != tokenizer:
-        kept.encoder, kept.tokenizer = Encoder(tokenizer), tokenizer
-    return kept.encoder
-
-
 class FileWriter:
     """Writes documents' ids into one file; ``close`` adds the document list and the seek table."""
 
@@ -214,7 +204,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 continue
             if writer is None:
                 os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
-                encoder = worker_encoder(tokenizer)
+                encoder = Encoder(tokenizer)  # freed with the task: later work in this process needs the memory
                 system, base = _location(folder)
                 system.create_dir(base, recursive=True)
                 path = f"tokens-{uuid.uuid4().hex}.zst"
