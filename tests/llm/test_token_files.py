@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
 from text_samples import ODD_TEXTS, sentences
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from tidemark.llm import token_files
 
@@ -32,6 +32,45 @@ def test_pieces_encode_like_whole_texts(definition):
     check()
 
 
+@pytest.mark.parametrize("part_bytes", [10, 1_048_576])
+def test_batches_encode_like_whole_texts(definition, monkeypatch, part_bytes):
+    monkeypatch.setattr(token_files, "PART_BYTES", part_bytes)
+    encoders, whole = [token_files.Encoder(definition, limit=n) for n in (20, 65_536)], Tokenizer.from_str(definition)
+    texts = st.text(st.sampled_from(" \n\tab1'sé漢»“ \xa0\u2003\u3000.,!<|>\x1c\x85\0"), max_size=30) | st.sampled_from(["a.<|endoftext|> b", "b a. a"])
+
+    @settings(max_examples=1000, deadline=None)
+    @given(st.lists(texts | st.none(), max_size=8), st.integers(0, 3))
+    def check(batch, skipped):
+        expected = [np.array(whole.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in batch]
+        for encoder in encoders:
+            assert list(encoder.encode_all(pa.array(batch, pa.string())[skipped:])) == expected[skipped:]
+
+    check()
+
+
+def test_new_words_reach_the_tokenizer_together(definition):
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.inputs = tokenizer, 0
+
+        def encode_batch_fast(self, inputs, **options):
+            self.inputs += len(inputs)
+            return self.tokenizer.encode_batch_fast(inputs, **options)
+
+    encoder = token_files.Encoder(definition)
+    encoder.tokenizer = Counting(encoder.tokenizer)
+    encoder.encode(" ".join(f"word{n}" for n in range(1000)))
+    assert encoder.tokenizer.inputs <= 2
+
+
+def test_tokenizers_that_do_not_work_on_bytes():
+    words = Tokenizer(models.WordLevel({"[UNK]": 0, "a": 1, "b": 2, ".": 3, "é": 4}, unk_token="[UNK]"))
+    words.normalizer, words.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.Whitespace()
+    texts = ["A b. a\nc é", "", " b  a.", "É.a"]
+    expected = [np.array(words.encode(text).ids, "<u4").tobytes() for text in texts]
+    assert list(token_files.Encoder(words.to_str()).encode_all(pa.array(texts))) == expected
+
+
 def test_round_trip_in_order(spark, definition, scratch):
     texts = sentences(3, 200) + [t for t in ODD_TEXTS]
     docs = spark.createDataFrame(list(enumerate(texts))[::-1], "doc_id long, text string").repartition(5)

@@ -11,8 +11,10 @@ token count); ordinary zstandard tools skip both and decompress to plain ids.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
+import string
 import struct
 import uuid
 from collections.abc import Iterator
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidemark.llm.storage import bounded_batches, stored
 
@@ -35,9 +38,12 @@ DOCUMENTS_MAGIC = 0x184D2A50
 FOOTER_MAGIC = 0x8F92EAB1
 CHECKSUM_FLAG = 0x80
 FRAME_TOKENS = 65_536
+PART_BYTES = 1_048_576
 
-# Blanks between two other characters: the tokenizer always starts a new piece there.
-_SAFE_CUT = re.compile(r" (?<=\S )(?=\S)")
+GAPS, STOPS = " \n", ".,;:!?"
+_SPACES = bytes([*range(9, 14), *range(28, 33)])
+# The first two bytes of blanks beyond ASCII (and of some other characters, at which texts are then not cut either).
+_WIDE_SPACES = np.array([0xC285, 0xC2A0, 0xE19A, 0xE280, 0xE281, 0xE380], np.uint16)
 
 
 class CorruptFrame(ValueError):
@@ -51,33 +57,120 @@ class Frame(NamedTuple):
     checksum: int
 
 
+def _table(characters: str | bytes) -> np.ndarray:
+    """Which byte values are among the characters."""
+    return np.isin(np.arange(256), list(characters.encode() if isinstance(characters, str) else characters))
+
+
 class Encoder:
-    """Token ids of whole texts as bytes; the ids of short pieces are remembered."""
+    """Token ids of whole texts as bytes; a piece that recurs in a batch of texts is encoded once.
+
+    Texts are cut where the tokenizer always starts a new piece: at a blank between two other characters. A tokenizer
+    that splits words and works on bytes also starts one at such a line end and at a stop after a letter. Its tokens'
+    lengths tell which piece they belong to, so up to ``limit`` bytes of pieces are handed to it in one call.
+    """
 
-    def __init__(self, tokenizer: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer: str, limit: int = 16_384):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.limit = limit
-        self.known: dict[str, bytes] = {}
+        splitter = self.tokenizer.pre_tokenizer
+        self.on_bytes = (isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+                         and self.tokenizer.normalizer is None)
+        added = {number: token.content for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        inside = set("".join(added.values()))
+        self.gaps = _table("".join(c for c in (GAPS if self.on_bytes else " ") if c not in inside))
+        self.stops = _table("".join(c for c in STOPS if self.on_bytes and c not in inside))
+        self.spaces, self.letters = _table(_SPACES), _table(string.ascii_letters)
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int32)
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        for number, content in added.items():
+            self.sizes[number] = len(content.encode())
 
     def encode(self, text: str) -> bytes:
-        # Pieces are remembered without the blank before them; the first one, which has none, gets one as its mark.
-        pieces = _SAFE_CUT.split(text)
-        pieces[0] = " " + pieces[0]
-        new = [piece for piece in set(pieces) if piece not in self.known]
-        if new:
-            if len(self.known) > self.limit:
-                self.known.clear()
-                new = list(set(pieces))
-            whole = [piece[1:] if piece[0] == " " else " " + piece for piece in new]
-            for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-                self.known[piece] = np.array(encoding.ids, "<u4").tobytes()
-        ids = b"".join([self.known[piece] for piece in pieces])
-        for piece in new:
-            if len(piece) > 64:
-                del self.known[piece]
-        return ids
+        return next(self.encode_all(pa.array([text], pa.string())))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; a null text is an empty one."""
+        texts = texts.cast(pa.string()).fill_null("")
+        if len(texts) == 0:
+            return
+        # Part by part, so that only the pieces' ends and numbers are held for all texts at once.
+        groups = _offsets(texts)[:-1] // PART_BYTES
+        heads = np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
+        pieces, firsts = zip(*[self._cut(texts[start:end]) for start, end in itertools.pairwise([*heads, len(texts)])])
+        coded = pa.chunked_array(pieces).dictionary_encode().chunks  # all with the same dictionary
+        del pieces
+        # What starts a text could merge with a piece before it.
+        apart = np.zeros(len(coded[0].dictionary), bool)
+        for part, first in zip(coded, firsts):
+            apart[part.indices.to_numpy()[first]] = True
+        known = self._encode_pieces(coded[0].dictionary, apart)
+        for part, first in zip(coded, firsts):
+            ids = known.take(part.indices)
+            ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)
+            for start, end in itertools.pairwise([*ends[first].tolist(), int(ends[-1])]):
+                yield ids.buffers()[2][start:end].to_pybytes() if end > start else b""
+
+    def _cut(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+        """The pieces of all texts in order, and the number of each text's first one."""
+        offsets, content = _offsets(texts), texts.buffers()[2] or pa.py_buffer(b"")
+        data, starts = np.frombuffer(content, np.uint8)[offsets[0]:offsets[-1]], offsets[:-1] - offsets[0]
+
+        def begins_wide(places: np.ndarray) -> np.ndarray:
+            return np.isin(data[places].astype(np.uint16) << 8 | data[places + 1], _WIDE_SPACES)
+
+        gaps = np.flatnonzero(self.gaps[data])
+        gaps = gaps[(gaps > 2) & (gaps < len(data) - 2)]
+        gaps = gaps[~(self.spaces[data[gaps - 1]] | self.spaces[data[gaps + 1]])]
+        beyond = np.flatnonzero((data[gaps - 1] > 127) | (data[gaps + 1] > 127))
+        near = gaps[beyond]
+        gaps = np.delete(gaps, beyond[begins_wide(near - 3) | begins_wide(near - 2) | begins_wide(near + 1)])
+        stops = np.flatnonzero(self.stops[data])
+        stops = stops[stops > 0]
+        stops = stops[self.letters[data[stops - 1]]]
+        cuts = np.sort(np.concatenate([gaps, stops]))
+        edges = np.zeros(len(data) + 1, bool)
+        edges[starts] = True
+        cuts = cuts[~(edges[cuts] | edges[cuts + 1])]
+        before = np.searchsorted(cuts, starts)
+        places = np.append(np.insert(cuts, before, starts), len(data)) + offsets[0]
+        pieces = pa.StringArray.from_buffers(len(places) - 1, pa.py_buffer(places.astype(np.int32)), content)
+        return pieces, before + np.arange(len(starts))
+
+    def _encode_pieces(self, pieces: pa.StringArray, apart: np.ndarray) -> pa.LargeBinaryArray:
+        """The ids of each piece; those set ``apart``, and those that start with a stop, aren't handed over behind others."""
+        offsets = _offsets(pieces)
+        content = (pieces.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        if self.on_bytes:
+            leading = np.frombuffer(content + b"\0", np.uint8)[offsets[:-1]]
+            heads = apart | self.stops[leading] | (np.diff(offsets[:-1] // self.limit, prepend=-1) > 0)
+            ids, _ = self._call(content, np.append(offsets[:-1][heads], offsets[-1]))
+            ends = np.zeros(len(ids) + 1, np.int32)
+            np.cumsum(self.sizes[ids], out=ends[1:])
+            places = np.searchsorted(ends, offsets)
+            if ends[-1] == offsets[-1] and np.array_equal(ends[places], offsets):
+                return _slices(places * 4, pa.py_buffer(ids))
+        ids, counts = self._call(content, offsets)
+        return _slices(np.append(0, np.cumsum(counts)) * 4, pa.py_buffer(ids))
+
+    def _call(self, content: bytes, offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """The ids of the parts between the offsets, and how many each part has."""
+        found = []
+        for start, end in itertools.pairwise(offsets.tolist()):
+            part = self.tokenizer.encode_batch_fast([content[start:end].decode()], add_special_tokens=False)[0]
+            found.append(np.array(part.ids, "<u4"))
+        return np.concatenate(found), [len(ids) for ids in found]
+
+
+def _offsets(texts: pa.StringArray) -> np.ndarray:
+    return np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)
+
+
+def _slices(offsets: np.ndarray, content: pa.Buffer) -> pa.LargeBinaryArray:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), content])
 
 
 class FileWriter:
@@ -204,16 +297,17 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 continue
             if writer is None:
                 os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
-                encoder = Encoder(tokenizer)  # freed with the task: later work in this process needs the memory
+                encoder = Encoder(tokenizer)  # freed with the task
                 system, base = _location(folder)
                 system.create_dir(base, recursive=True)
                 path = f"tokens-{uuid.uuid4().hex}.zst"
                 writer = FileWriter(system.open_output_stream(f"{base}/{path}", compression=None), batch.column(0).type, frame_tokens)
                 first = batch.column(2)[:1]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                writer.add(doc_id, encoder.encode(text.as_py() or "") + end)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
+                writer.add(doc_id, ids + end)
         if writer is not None:
             writer.close()
+            pa.default_memory_pool().release_unused()  # later work in this process needs the memory
             yield pa.record_batch([first, pa.array([f"{folder}/{path}"]), pa.array([len(writer.ids)], pa.int64()),
                                    pa.array([sum(writer.lengths)], pa.int64())],
                                   names=["first", "path", "n_documents", "n_tokens"])
