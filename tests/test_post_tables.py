@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 from tidemark.operators import analytics, keywords
 from tidemark.operators.warehouse import flat_posts
@@ -99,6 +100,29 @@ def test_keywords_score_by_hand(spark):
     assert keywords.coin_news_keywords(links.limit(0), texts).count() == 0
 
 
+def test_keywords_of_odd_articles(spark):
+    links = spark.createDataFrame([("u1", "X"), ("u1", "Y"), ("u2", "Y"), ("u3", None), (None, "X"), ("silent", "Y")], "url string, symbol string")
+    texts = spark.createDataFrame([("u1", "mint", None), ("u1", "mint", None), ("u2", None, None), ("u2", "", "fork"), ("u3", "mint", "fork"),
+                                   (None, "lost", "lost"), ("silent", "12", None)], "url string, title string, content string")
+    found = {(r.symbol, r.word): (r["rank"], r.n_articles, r.score) for r in keywords.coin_news_keywords(links, texts).collect()}
+    # There are 5 articles: one without url, and one without coin, whose words count all the same.
+    assert {key: row[:2] for key, row in found.items()} == {("X", "mint"): (1, 1)}
+    expected = math.log(1 / (2 * 2 / 5)) + math.log(1 / (2 * 3 / 5)) + math.log(1 / (3 * 2 / 5)) + 2 * math.log(2 / (3 * 3 / 5))
+    assert math.isclose(found["X", "mint"][2], 2 * expected)
+
+
+def test_keywords_shuffle_each_article_once(spark):
+    links = spark.createDataFrame([("u1", "X")], "url string, symbol string")
+    texts = spark.createDataFrame([("u1", "mint", "fork")], "url string, title string, content string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = keywords.coin_news_keywords(links, texts)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    keys = [re.sub(r"#\d+", "", k) for k in re.findall(r"[-:] (?:\*\(\d+\) )?Exchange hashpartitioning\((.*?), \d+\)", plan)]
+    assert "url, word" not in keys and keys.count("symbols, word") == 1
+
+
 def test_market_index_weighs_by_what_was_known_at_midnight(spark):
     def at(day, hour=12):
         return dt.datetime(2026, 1, day, hour)

coin_news_keywords: shuffle each article's words once, as a set

Symptom: coin_news_keywords shuffled many times the size of the news it reads: 131 MB written and 182 MB read for 110,000 input rows.
Evidence: Every word travelled with its article's url, once to drop repeats and again for the join with the coins (45 and 46 MB). The join and the count after it then ran twice, since one of their two uses had a filter pushed below the shuffle.
Fix: Collect the distinct words of each url before the shuffle, join the sets with the coins, and count from there. Both uses of the counts now read one shuffle. One row holds the distinct words of one article, however often it was posted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 470 -> 635 s, shuffle 1.13 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 470 -> 135 MB; at 6 GB of input CPU 2696 -> 1449 s, shuffle 11.64 -> 2.16 GB, spill 0.83 -> 0.00 GB, read 0.80 -> 1.16 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 940 -> 310 MB; with hot keys, at 1 GB of input CPU 835 -> 600 s, shuffle 1.13 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 135 MB.

@@ -33,18 +33,23 @@ def coin_news_keywords(links: DataFrame, texts: DataFrame, keep: int = 10) -> Da
 
     ``links`` are distinct (url, symbol) pairs, ``texts`` rows of url, title and content; an article may have several.
     A word counts once per article, and only where the coin's articles use it more often than all articles do.
-    Words are counted per set of coins first, so an article about many coins isn't repeated for each.
+    An article's words are shuffled as one set, not each with the url. They are counted per set of coins first,
+    so an article about many coins isn't repeated for each.
     """
     about = links.groupBy("url").agg(F.array_sort(F.collect_set("symbol")).alias("symbols"))
     readable = F.when(F.col("content") != NO_CONTENT, F.col("content"))
-    words = texts.select("url", F.explode(words_of(F.concat_ws(" ", "title", readable))).alias("word")).distinct()
-    counts = words.join(about, "url").groupBy("symbols", "word").agg(F.count("*").alias("n"))
+    words = texts.select("url", F.explode(words_of(F.concat_ws(" ", "title", readable))).alias("word"))
+    vocabulary = words.groupBy("url").agg(F.collect_set("word").alias("words"))
+    found = vocabulary.join(about, "url").select("symbols", F.explode("words").alias("word"))
+    counts = found.groupBy("symbols", "word").agg(F.count("*").alias("n"))
     articles = about.groupBy("symbols").agg(F.count("*").alias("n"))
 
     total = articles.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
     per_coin = articles.select(F.explode("symbols").alias("symbol"), "n").groupBy("symbol").agg(F.sum("n").alias("k"))
     per_word = counts.groupBy("word").agg(F.sum("n").alias("b"))
-    both = counts.select(F.explode("symbols").alias("symbol"), "word", "n").groupBy("symbol", "word").agg(F.sum("n").alias("a"))
+    # explode() would filter its input first; without that filter, per_word and both read the same shuffle of counts.
+    by_symbol = counts.select(F.explode_outer("symbols").alias("symbol"), "word", "n")
+    both = by_symbol.groupBy("symbol", "word").agg(F.sum("n").alias("a"))
     joined = both.join(per_coin, "symbol").join(per_word, "word").withColumn("n", total)
     typical = joined.where(F.col("a") * F.col("n") > F.col("b") * F.col("k"))
     scored = typical.withColumn("score", log_likelihood(F.col("a"), F.col("k"), F.col("b"), F.col("n")))
