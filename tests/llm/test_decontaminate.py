@@ -1,10 +1,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from text_samples import sentences
 
-from tidemark.llm import decontaminate
+from tidemark.llm import decontaminate, hashing
 
 
 def words(text):
@@ -47,6 +48,32 @@ def test_winnowing_keeps_one_hash_in_every_stretch():
     assert np.diff(np.r_[-1, kept, 500]).max() <= 6
 
 
+def test_smallest_hashes_are_those_of_winnowing():
+    grams = np.random.default_rng(2).integers(0, 50, 500).astype(np.uint64)
+    for count in (0, 5, 6, 500):
+        part = grams[:count]
+        assert set(decontaminate.smallest(part, 6)) == set(part[decontaminate.winnow(part, 6)])
+
+
+def test_texts_searched_together_stay_apart(monkeypatch):
+    passage = "one two three four five six seven eight nine ten".split()
+    block = decontaminate.BenchmarkBlock([("a", " ".join(passage)), ("b", "short item"), (None, "unnamed")])
+    texts = [" ".join(passage[:6]), " ".join(passage[6:]), None, "short", "item", "", "a short item", "unnamed", " ".join(passage), "short item x"]
+    expected = [(6, [], set()), (4, [], set()), (0, [], set()), (1, [], set()), (1, [], set()), (0, [], set()), (3, [(1, 3)], {"b"}),
+                (1, [(0, 1)], set()), (10, [(0, 10)], {"a"}), (3, [(0, 2)], {"b"})]
+    for words in (1, 8, 10_000):
+        monkeypatch.setattr(decontaminate, "SEARCHED_WORDS", words)
+        assert list(block.search(texts)) == expected
+
+
+def test_only_words_of_the_benchmark_are_hashed(spark, monkeypatch):
+    hashed = []
+    monkeypatch.setattr(hashing, "blake2b", lambda word, digest_size, f=hashing.blake2b: hashed.append(word) or f(word, digest_size=digest_size))
+    scan = decontaminate._clean_rows(spark.sparkContext.broadcast(decontaminate.BenchmarkBlock([("a", "short item")])), 0)
+    kept = list(scan([pa.record_batch([pa.array(["a short item", "words that no item has"])], names=["text"])]))
+    assert kept[0].column(0).to_pylist() == ["words that no item has"] and sorted(hashed) == [b"item", b"short"]
+
+
 def test_odd_rows_and_empty_tables(spark, odd_documents):
     benchmark = spark.createDataFrame([(1, "one two three four"), (None, "a row without an id"), (1, "one")],
                                       "item_id long, text string")

op3_benchmark_decontamination: hash only words that the benchmark has

Symptom: op3_benchmark_decontamination took 220 CPU seconds per GB of documents, 209 of them in Python.
Evidence: A profile put about half of the time into hashing and remembering every word of every document, and most of the rest into array steps repeated for each short text.
Fix: Look words up among those of the benchmark block, since no other word can lie in a shared passage, and search short texts together, about 10,000 words at a time. The winnowed fingerprints and the results are the same.
Effect: at 0.6 GB of input CPU 404 -> 267 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1812 -> 874 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 229 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,6 +5,7 @@ beyond ASCII, A-Z lower-cased. Both sides keep the smallest hash of 5 words in e
 stretch of 10 words, so any 10 words they share hold a common fingerprint. Each hit is
 then extended: the 10-word windows around it are looked up among the benchmark's. An
 item of fewer than 10 words is a single window and is looked up by its whole sequence.
+Words of documents that no item has can't lie in a window and are never hashed.
 
 The benchmark is read in blocks of a bounded number of words, each broadcast in turn, so
 a large benchmark costs more passes and not more memory; the documents are never shuffled.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from tidemark.llm.storage import bounded_batches, stored
 WINDOW = 10
 GRAM = 5
 BLOCK_WORDS = 500_000
+#: Short texts are searched together until they have this many words.
+SEARCHED_WORDS = 10_000
 
 _KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz"
 _WORD_BYTES = bytes(c if c >= 0x80 or c in _KEPT else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
@@ -44,15 +48,27 @@ def winnow(grams: np.ndarray, stretch: int) -> np.ndarray:
     return chosen[np.r_[True, chosen[1:] != chosen[:-1]]]
 
 
+def smallest(grams: np.ndarray, stretch: int) -> np.ndarray:
+    """The smallest hash in every ``stretch`` consecutive hashes."""
+    count = max(0, len(grams) - stretch + 1)
+    lowest = grams[:count]
+    for offset in range(1, stretch):
+        lowest = np.minimum(lowest, grams[offset:offset + count])
+    return lowest
+
+
 class BenchmarkBlock:
-    """Fingerprints and windows of some benchmark items, with the items each window occurs in."""
+    """Words, fingerprints and windows of some benchmark items, with the items each window occurs in."""
 
     def __init__(self, items: Iterable[tuple[str, str | None]]):
         hashes = WordHashes()
         owners: dict[int, dict[int, set[str]]] = defaultdict(lambda: defaultdict(set))
         prints = [np.empty(0, np.uint64)]
+        self.words: dict[bytes, int] = {}
         for item, text in items:
-            words = hashes.array(words_of(text))
+            item_words = words_of(text)
+            words = hashes.array(item_words)
+            self.words.update(zip(item_words, words.tolist()))
             size = min(len(words), WINDOW)
             if size == 0:
                 continue
@@ -65,10 +81,31 @@ class BenchmarkBlock:
         self.windows = {size: np.array(sorted(found), np.uint64) for size, found in owners.items()}
         self.items = {size: [sorted(found[w]) for w in sorted(found)] for size, found in owners.items()}
 
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, set[str]]:
-        """Which words lie in an occurrence of a window, and the items of those windows."""
+    def search(self, texts: Iterable[str | None]) -> Iterator[tuple[int, list[tuple[int, int]], set[str]]]:
+        """Per text: its number of words, the spans of those in an occurrence of a window, and the items of those windows."""
+        held, n_words = [], 0
+        for text in texts:
+            held.append(self._hashes(text))
+            n_words += len(held[-1])
+            if n_words >= SEARCHED_WORDS:
+                yield from self._found(held)
+                held, n_words = [], 0
+        if held:
+            yield from self._found(held)
+
+    def _hashes(self, text: str | None) -> np.ndarray:
+        """The hash of each word, or 0 if no item has it; one more 0 at the end, so that nothing is found across two texts."""
+        words = words_of(text)
+        words.append(b"")
+        return np.fromiter(map(self.words.get, words, repeat(0)), np.uint64, len(words))
+
+    def _found(self, held: list[np.ndarray]) -> Iterator[tuple[int, list[tuple[int, int]], set[str]]]:
+        words = np.concatenate(held)
+        counts = [len(hashes) - 1 for hashes in held]
+        begins = np.cumsum([0] + [len(hashes) for hashes in held[:-1]])
         edges = np.zeros(len(words) + 1, np.int64)
-        items: set[str] = set()
+        spans: list[list[tuple[int, int]]] = [[] for _ in counts]
+        items: list[set[str]] = [set() for _ in counts]
         for size, known in self.windows.items():
             starts = self._candidates(words) if size == WINDOW else np.arange(max(0, len(words) - size + 1))
             if len(starts) == 0:
@@ -78,20 +115,25 @@ class BenchmarkBlock:
             hit = known[at] == found
             np.add.at(edges, starts[hit], 1)
             np.add.at(edges, starts[hit] + size, -1)
-            for window in np.unique(at[hit]).tolist():
-                items.update(self.items[size][window])
-        return np.cumsum(edges[:-1]) > 0, items
+            texts = np.searchsorted(begins, starts[hit], "right") - 1
+            for text, window in set(zip(texts.tolist(), at[hit].tolist())):
+                items[text].update(self.items[size][window])
+        turns = np.flatnonzero(np.diff(np.r_[False, np.cumsum(edges[:-1]) > 0, False])).reshape(-1, 2)
+        texts = np.searchsorted(begins, turns[:, 0], "right") - 1
+        for text, (first, past) in zip(texts.tolist(), (turns - begins[texts, None]).tolist()):
+            spans[text].append((first, past))
+        return zip(counts, spans, items)
 
     def _candidates(self, words: np.ndarray) -> np.ndarray:
-        """Starts of the windows that hold a shared fingerprint."""
-        grams = runs(words, GRAM)
-        chosen = winnow(grams, WINDOW - GRAM + 1)
-        if len(chosen) == 0:
-            return chosen
-        at = np.minimum(np.searchsorted(self.prints, grams[chosen]), len(self.prints) - 1)
-        shared = chosen[self.prints[at] == grams[chosen]]
-        starts = (shared[:, None] - np.arange(WINDOW - GRAM + 1)).ravel()
-        return np.unique(starts[(starts >= 0) & (starts <= len(words) - WINDOW)])
+        """Starts of the windows whose fingerprint the benchmark has."""
+        lowest = smallest(runs(words, GRAM), WINDOW - GRAM + 1)
+        if len(lowest) == 0 or len(self.prints) == 0:
+            return np.empty(0, np.int64)
+        # Neighbouring windows mostly share their fingerprint: look each up once.
+        changes = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1]])
+        at = np.minimum(np.searchsorted(self.prints, lowest[changes]), len(self.prints) - 1)
+        shared = self.prints[at] == lowest[changes]
+        return np.flatnonzero(np.repeat(shared, np.diff(np.r_[changes, len(lowest)])))
 
 
 def benchmark_blocks(benchmark: DataFrame, item_column: str, text_column: str, block_words: int) -> Iterator[list]:
@@ -142,10 +184,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str =
 
 def _clean_rows(block, at: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            yield batch.filter(pa.array([not block.value.hits(hashes.array(words_of(text.as_py())))[0].any()
-                                         for text in batch.column(at)], pa.bool_()))
+            found = block.value.search(text.as_py() for text in batch.column(at))
+            yield batch.filter(pa.array([not spans for _, spans, _ in found], pa.bool_()))
     return keep
 
 
@@ -164,15 +205,11 @@ def _scanner(block):
     span_type = pa.list_(pa.struct([("first", pa.int32()), ("past", pa.int32())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             counts, spans, items = [], [], []
-            for text in batch.column(2):
-                words = hashes.array(words_of(text.as_py()))
-                hit, found = block.value.hits(words)
-                turns = np.flatnonzero(np.diff(np.r_[False, hit, False]))
-                counts.append(len(words))
-                spans.append([{"first": a, "past": b} for a, b in turns.reshape(-1, 2).tolist()])
+            for n_words, hits, found in block.value.search(text.as_py() for text in batch.column(2)):
+                counts.append(n_words)
+                spans.append([{"first": first, "past": past} for first, past in hits])
                 items.append(sorted(found))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(counts, pa.int64()),
                                    pa.array(spans, span_type), pa.array(items, pa.list_(pa.string()))],
