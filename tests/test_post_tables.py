@@ -120,7 +120,7 @@ def test_keywords_shuffle_each_article_once(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     keys = [re.sub(r"#\d+", "", k) for k in re.findall(r"[-:] (?:\*\(\d+\) )?Exchange hashpartitioning\((.*?), \d+\)", plan)]
-    assert "url, word" not in keys and keys.count("symbols, word") == 1
+    assert not {"url, word", "article, word"} & {*keys} and keys.count("article") and keys.count("symbols, word") == 1
 
 
 def test_market_index_weighs_by_what_was_known_at_midnight(spark):

coin_news_keywords: key word sets by a digest of the url, to spill less

Symptom: With word sets collected per url, coin_news_keywords shuffled less but spilled more on large tables: 295 MB with little memory, where counting each word with its url had spilled 151 MB.
Evidence: Collecting the sets sorts every word together with two copies of its key, and urls are long.
Fix: Use the 16-byte MD5 digest of the url as the key of an article, on both sides of the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 470 -> 635 s, shuffle 1.13 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 470 -> 135 MB; at 6 GB of input CPU 2696 -> 1449 s, shuffle 11.64 -> 2.16 GB, spill 0.83 -> 0.00 GB, read 0.80 -> 1.16 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 940 -> 310 MB; with hot keys, at 1 GB of input CPU 835 -> 600 s, shuffle 1.13 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 135 MB.

@@ -36,11 +36,13 @@ def coin_news_keywords(links: DataFrame, texts: DataFrame, keep: int = 10) -> Da
     An article's words are shuffled as one set, not each with the url. They are counted per set of coins first,
     so an article about many coins isn't repeated for each.
     """
-    about = links.groupBy("url").agg(F.array_sort(F.collect_set("symbol")).alias("symbols"))
+    # Collecting the sets sorts all words by article: a digest takes less memory there than the url.
+    article = F.unhex(F.md5("url")).alias("article")
+    about = links.groupBy(article).agg(F.array_sort(F.collect_set("symbol")).alias("symbols"))
     readable = F.when(F.col("content") != NO_CONTENT, F.col("content"))
-    words = texts.select("url", F.explode(words_of(F.concat_ws(" ", "title", readable))).alias("word"))
-    vocabulary = words.groupBy("url").agg(F.collect_set("word").alias("words"))
-    found = vocabulary.join(about, "url").select("symbols", F.explode("words").alias("word"))
+    words = texts.select(article, F.explode(words_of(F.concat_ws(" ", "title", readable))).alias("word"))
+    vocabulary = words.groupBy("article").agg(F.collect_set("word").alias("words"))
+    found = vocabulary.join(about, "article").select("symbols", F.explode("words").alias("word"))
     counts = found.groupBy("symbols", "word").agg(F.count("*").alias("n"))
     articles = about.groupBy("symbols").agg(F.count("*").alias("n"))
 
